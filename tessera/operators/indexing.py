@@ -58,9 +58,13 @@ def running_offsets(
 
     inside = Window.partitionBy(*bucket_names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_inner_offset", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
-    joined = d.join(offsets, on=bucket_names, how="inner")
+    # Bucket columns may be NULL by design (a bucket kind that does not apply), so
+    # the join is null-safe.
+    offsets = offsets.select(*[F.col(b).alias(f"_o{b}") for b in bucket_names], "_bucket_offset")
+    cond = [d[b].eqNullSafe(offsets[f"_o{b}"]) for b in bucket_names]
+    joined = d.join(offsets, on=cond, how="inner")
     return joined.withColumn(out, (F.col("_bucket_offset") + F.col("_inner_offset")).cast("long")).drop(
-        "_w", "_inner_offset", "_bucket_offset", *bucket_names
+        "_w", "_inner_offset", "_bucket_offset", *bucket_names, *[f"_o{b}" for b in bucket_names]
     )
 
 
