@@ -37,12 +37,14 @@ def running_offsets(
     order: Sequence[str],
     weight: Column | None = None,
     out: str = "offset",
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
 
     Rows are ordered by the bucket columns, then by ``order`` within a bucket.
     The bucket expressions must not decrease along that order. With the default
-    weight of 1 the result is the 0-based row position.
+    weight of 1 the result is the 0-based row position. Bucket columns named in
+    ``partition_by`` restart the count (for example per file).
     """
     w = weight if weight is not None else F.lit(1)
     bucket_names = [name for name, _ in buckets]
@@ -50,7 +52,8 @@ def running_offsets(
 
     totals = d.groupBy(*bucket_names).agg(F.sum("_w").alias("_bucket_total"))
     # One row per bucket: a global window over this small table is cheap.
-    before = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
+    ordered = [b for b in bucket_names if b not in partition_by]
+    before = Window.partitionBy(*partition_by).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *bucket_names,
         F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_bucket_offset"),

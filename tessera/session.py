@@ -38,6 +38,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+def local_path(uri: str) -> str:
+    """A ``file:`` URI as a plain path for Python file IO; other paths unchanged."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
+
+
 def run_stamp(now: _dt.datetime | None = None) -> str:
     """Run time as ``yyyy-MM-dd_HH-mm-ss`` in UTC (24-hour clock, month before day)."""
     now = now or _dt.datetime.now(_dt.timezone.utc)

@@ -62,6 +62,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return "nan"
         return round(v, digits)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
