@@ -95,6 +95,30 @@ def probability_of(scored: DataFrame, prob: str = "probability") -> Column:
     return vector_to_array(F.col(prob)).getItem(1)
 
 
+def _logistic_partials(w, label: str, features: str):
+    """Per-partition loss, gradient and Hessian sums for weights ``w`` (numpy in tasks)."""
+    import numpy as np
+    import pandas as pd
+
+    def partials(batches):
+        d = len(w)
+        g, h, n, loss = np.zeros(d), np.zeros((d, d)), 0, 0.0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf[features].to_numpy()).astype(float)
+            y = pdf[label].to_numpy(dtype=float)
+            m = x @ w
+            p = 1.0 / (1.0 + np.exp(-m))
+            loss += float(np.sum(np.logaddexp(0.0, m) - y * m))
+            g += x.T @ (p - y)
+            h += (x * (p * (1.0 - p))[:, None]).T @ x
+            n += len(y)
+        yield pd.DataFrame({"n": [n], "loss": [loss], "g": [g.tolist()], "h": [h.ravel().tolist()]})
+
+    return partials
+
+
 def fit_logistic_l2(train: DataFrame, dim: int, label: str = "label", features: str = "features",
                     reg: float = 0.1, max_iter: int = 20, tol: float = 1e-4):
     """L2 logistic regression on an ``array<double>`` feature column by Newton steps.
@@ -102,38 +126,28 @@ def fit_logistic_l2(train: DataFrame, dim: int, label: str = "label", features:
     Minimises mean log loss plus ``reg/2 * |w|^2`` over every weight, including a
     constant bias feature (Spark ML fixes the weight of a constant feature at
     zero, so it cannot express this objective). Each step is one distributed
-    aggregate of loss, gradient and the ``dim x dim`` Hessian; only that small
-    system is solved on the driver. Stops when the objective changes by less
-    than ``tol`` (relative). Returns ``(weights, objective_history)``.
+    pass: every partition sums its loss, gradient and ``dim x dim`` Hessian with
+    numpy, and only those per-partition sums (a bounded list) reach the driver,
+    which solves the small system. Stops when the objective changes by less than
+    ``tol`` (relative). Returns ``(weights, objective_history)``.
     """
     import numpy as np
 
-    x = [F.col(features).getItem(i) for i in range(dim)]
-    y = F.col(label).cast("double")
+    data = train.select(F.col(label).cast("double").alias(label), features)
+    schema = "n long, loss double, g array<double>, h array<double>"
     w = np.zeros(dim)
     history: list[float] = []
     for _ in range(max_iter):
-        m = F.lit(0.0)
-        for wi, xi in zip(w, x):
-            m = m + F.lit(float(wi)) * xi
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-        loss = F.when(m > 0, m + F.log1p(F.exp(-m))).otherwise(F.log1p(F.exp(m))) - y * m
-        aggs = [F.count("*").alias("n"), F.sum(loss).alias("loss")]
-        aggs += [F.sum((p - y) * x[i]).alias(f"g{i}") for i in range(dim)]
-        aggs += [F.sum(p * (F.lit(1.0) - p) * x[i] * x[j]).alias(f"h{i}_{j}") for i in range(dim) for j in range(i, dim)]
-        r = train.agg(*aggs).first()
-        n = float(r["n"])
+        parts = data.mapInPandas(_logistic_partials(w.copy(), label, features), schema).collect()
+        n = float(sum(r["n"] for r in parts))
         if n == 0:
             raise ValueError("no training rows")
-        obj = r["loss"] / n + reg / 2 * float(w @ w)
+        loss = sum(r["loss"] for r in parts)
+        g = np.sum([np.array(r["g"]) for r in parts if r["n"]], axis=0) / n + reg * w
+        h = np.sum([np.array(r["h"]).reshape(dim, dim) for r in parts if r["n"]], axis=0) / n + reg * np.eye(dim)
+        obj = loss / n + reg / 2 * float(w @ w)
         history.append(obj)
         if len(history) > 1 and abs(history[-2] - obj) <= tol * max(abs(obj), 1e-12):
             break
-        g = np.array([r[f"g{i}"] for i in range(dim)]) / n + reg * w
-        h = np.zeros((dim, dim))
-        for i in range(dim):
-            for j in range(i, dim):
-                h[i, j] = h[j, i] = r[f"h{i}_{j}"] / n
-        h += reg * np.eye(dim)
         w = w - np.linalg.solve(h, g)
     return [float(v) for v in w], history

@@ -196,16 +196,19 @@ def dump_to_value_list(spark: SparkSession, base: str) -> DataFrame:
 def dump_to_segment_csv(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Parse dumps into the typed segment table and write it as CSV under its header.
 
-    Statements of the segment table that do not parse go to a ``quarantine``
-    folder next to the CSV instead of being truncated. Returns the parsed rows
-    with their ``file`` and ``line_no``.
+    The parsed rows (with their ``file`` and ``line_no``) are stored once as
+    Parquet in ``<output>/table``; the CSV export in ``<output>/segments`` is
+    written from that table, and statements of the segment table that do not
+    parse go to ``<output>/quarantine`` instead of being truncated. Returns the
+    stored table.
     """
     output = output or run_dir(spark, "dump_to_segment_csv")
     lines = _dump(spark, base)
-    parsed = dump.parse_segments(lines)
-    write_csv(parsed.select(*[f.name for f in SEGMENT_CSV_SCHEMA.fields]), f"{output}/segments")
+    dump.parse_segments(lines).write.mode("errorifexists").parquet(f"{output}/table")
+    stored = spark.read.parquet(f"{output}/table")
+    write_csv(stored.select(*[f.name for f in SEGMENT_CSV_SCHEMA.fields]), f"{output}/segments")
     dump.quarantine(lines).write.mode("errorifexists").parquet(f"{output}/quarantine")
-    return parsed
+    return stored
 
 
 def read_segment_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -214,10 +217,12 @@ def read_segment_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dump_file_compare(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Common trimmed lines of each dump pair; each copy is also written as ``LINE -> LINE``."""
+    """Common trimmed lines of each dump pair, stored in ``<output>/table``; each copy
+    is also written as a text line ``LINE -> LINE`` in ``<output>/text``."""
     output = output or run_dir(spark, "dump_file_compare")
-    common = dump.common_lines(_dump(spark, base))
-    write_text_lines(dump.common_line_text(common), output)
+    dump.common_lines(_dump(spark, base)).write.mode("errorifexists").parquet(f"{output}/table")
+    common = spark.read.parquet(f"{output}/table")
+    write_text_lines(dump.common_line_text(common), f"{output}/text")
     return common
 
 
@@ -267,15 +272,20 @@ def duplicate_mapdata_keys(spark: SparkSession, base: str) -> DataFrame:
 def segment_speed_enrichment(
     spark: SparkSession, base: str, on_missing: str = "keep", output: str | None = None
 ) -> DataFrame:
-    """Speed limit and road name for each dumped segment's first endpoint, also written as CSV.
+    """Speed limit and road name for each dumped segment's first endpoint.
 
-    The attribute snapshot is built once per run and persisted.
+    The attribute snapshot is built once per run and persisted. The enriched rows
+    are stored in ``<output>/table`` and exported as CSV (header ``mapid, vtx_x,
+    vtx_y, mesh, speedlimit, roadname``) in ``<output>/csv``. Returns the stored table.
     """
     output = output or run_dir(spark, "segment_speed_enrichment")
     snap = mapdata_snapshot(spark, base)
     enriched = lookup.enrich(dump.parse_segments(_dump(spark, base)), snap, on_missing)
-    write_csv(enriched.select("mapid", "vtx_x", "vtx_y", "mesh", "speedlimit", "roadname"), output)
-    return enriched
+    enriched.write.mode("errorifexists").parquet(f"{output}/table")
+    snap.unpersist()
+    stored = spark.read.parquet(f"{output}/table")
+    write_csv(stored.select("mapid", "vtx_x", "vtx_y", "mesh", "speedlimit", "roadname"), f"{output}/csv")
+    return stored
 
 
 def unmatched_segment_links(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -81,20 +83,31 @@ def _svm_examples(spark: SparkSession, base: str, seed: int = 11) -> DataFrame:
 
 def svm_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Linear SVM on the sparse examples; exact ROC area of raw test margins."""
-    ex = _svm_examples(spark, base)
-    train, test = ex.where("split = 'train'"), ex.where("split = 'test'")
-    model = models.fit_linear_svm(train)
-    scored = model.transform(test).select("label", models.margin_of(None).alias("score"))
-    auc = metrics.area_under_roc(scored, "score", "label").first()
-    return spark.createDataFrame([(train.count(), test.count(), auc.auc)],
-                                 "train_rows long, test_rows long, test_auc double")
+    # Parsing and densifying the text is the costly part, and the optimiser passes
+    # over the training rows once per iteration: materialise the examples once.
+    ex = _svm_examples(spark, base).select("label", "fv", "split").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = ex.where("split = 'train'"), ex.where("split = 'test'")
+        n_train = train.count()
+        model = models.fit_linear_svm(train)
+        scored = model.transform(test).select("label", models.margin_of(None).alias("score"))
+        auc = metrics.area_under_roc(scored, "score", "label").first()
+        n_test = auc.positives + auc.negatives
+    finally:
+        ex.unpersist()
+    return spark.createDataFrame([(n_train, n_test, auc.auc)], "train_rows long, test_rows long, test_auc double")
 
 
 def _passenger_tree(spark: SparkSession, base: str, seed: int = 11):
     ex = models.with_vector(passenger_examples(read_table(spark, base, "passengers"))).withColumn(
         "split", hash_split("row_no", seed))
     train, test = ex.where("split = 'train'"), ex.where("split = 'test'")
-    return models.fit_tree(train), train, test
+    cached = train.select("label", "fv").persist()
+    try:
+        model = models.fit_tree(cached)
+    finally:
+        cached.unpersist()
+    return model, train, test
 
 
 def passenger_survival_tree(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -128,6 +141,7 @@ def point_clustering(spark: SparkSession, base: str, output: str | None = None)
     output = output or run_dir(spark, "point_clustering")
     fit, lab = _points_halves(spark, base)
     parts, centre_rows = [], []
+    fit = fit.select("fv").persist()
     for k in CLUSTER_KS:
         model = models.fit_kmeans(fit, k)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
@@ -143,6 +157,7 @@ def point_clustering(spark: SparkSession, base: str, output: str | None = None)
         labelled.write.mode("errorifexists").parquet(f"{output}/k={k}")
         parts.append(spark.read.parquet(f"{output}/k={k}").select(F.lit(k).cast("int").alias("k"), "point_id",
                                                                  "cluster", "centre_x", "centre_y"))
+    fit.unpersist()
     spark.createDataFrame(centre_rows, "k int, cluster int, centre_x double, centre_y double").write.mode(
         "errorifexists").parquet(f"{output}/centres")
     out = parts[0]
@@ -164,12 +179,13 @@ def movie_rating_als(spark: SparkSession, base: str, output: str | None = None)
     rating_profile(spark, base).write.mode("errorifexists").parquet(f"{output}/profile")
     r = read_table(spark, base, "ratings").select(
         "user_id", "movie_id", F.col("rating").cast("float").alias("rating"), time_bucket_split("ts").alias("split"))
-    train, valid = r.where("split = 'train'"), r.where("split = 'validation'")
+    train, valid = r.where("split = 'train'").persist(), r.where("split = 'validation'")
     model = models.fit_als(train)
     pred = model.transform(valid).select(F.col("rating").cast("double").alias("label"),
                                          F.col("prediction").cast("double").alias("prediction"))
     err = metrics.regression_error(pred).first()
     counts = r.agg(*[F.count(F.when(F.col("split") == s, 1)).alias(s) for s in ("train", "validation", "test")]).first()
+    train.unpersist()
     schema = ("train_rows long, validation_rows long, test_rows long, scored_rows long, "
               "validation_mse double, validation_rmse double")
     return spark.createDataFrame(
@@ -199,8 +215,9 @@ def model_report(spark: SparkSession, base: str) -> DataFrame:
     rows.append(("logistic_regression", "intercept", 0, float(lw[-1]), "bias feature weight"))
     rows += [("logistic_regression", "loss", i, float(v), None) for i, v in enumerate(history)]
 
-    svm_ex = _svm_examples(spark, base).where("split = 'train'")
+    svm_ex = _svm_examples(spark, base).where("split = 'train'").select("label", "fv").persist()
     svm = models.fit_linear_svm(svm_ex)
+    svm_ex.unpersist()
     rows += [("linear_svm", "loss", i, float(v), None) for i, v in enumerate(svm.summary().objectiveHistory)]
 
     tree, _, _ = _passenger_tree(spark, base)
@@ -209,8 +226,10 @@ def model_report(spark: SparkSession, base: str) -> DataFrame:
     rows.append(("decision_tree", "rules", 0, None, tree.toDebugString))
 
     fit, _ = _points_halves(spark, base)
+    fit = fit.select("fv").persist()
     for k in CLUSTER_KS:
         km = models.fit_kmeans(fit, k)
         for i, c in enumerate(km.clusterCenters()):
             rows.append((f"kmeans_k{k}", "centre", i, None, json.dumps([float(c[0]), float(c[1])])))
+    fit.unpersist()
     return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -28,12 +28,20 @@ def parse_libsvm(lines: DataFrame, num_features: int, line: str = "line", keep:
 
 
 def dense_features(parsed: DataFrame, out: str = "features") -> DataFrame:
-    """A dense ``array<double>`` of length ``num_features`` from ``indices``/``vals``."""
-    m = F.map_from_arrays("indices", "vals")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.col("num_features") - 1),
-        lambda i: F.coalesce(F.element_at(m, i), F.lit(0.0)),
+    """A dense ``array<double>`` of length ``num_features`` from ``indices``/``vals``.
+
+    Linear in the vector length: for each stored index the zeros since the
+    previous index and then its value are emitted, and the tail is padded.
+    Indices must be ascending, 0-based and below ``num_features``.
+    """
+    idx, vals, n = F.col("indices"), F.col("vals"), F.col("num_features")
+    prev = F.slice(F.concat(F.array(F.lit(-1)), idx), 1, F.size(idx))
+    pieces = F.transform(
+        F.arrays_zip(idx.alias("i"), prev.alias("p"), vals.alias("v")),
+        lambda s: F.concat(F.array_repeat(F.lit(0.0), s["i"] - s["p"] - 1), F.array(s["v"])),
     )
+    last = F.coalesce(F.try_element_at(idx, F.lit(-1)), F.lit(-1))
+    dense = F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), n - last - 1))
     return parsed.withColumn(out, dense)
 
 

@@ -110,3 +110,14 @@ def test_double_colon_keeps_commas_and_quotes(spark, tmp_path):
     got = [tuple(r) for r in read_double_colon(spark, str(d), scans.MOVIE_TEXT_SCHEMA).orderBy("movie_id").collect()]
     assert got == [(1, 'Toy, "Story" (1995)', "Animation|Comedy"), (2, "Café - Noir (2001)", "Drama")]
     assert os.path.exists(d)
+
+
+def test_dense_features_from_sparse(spark):
+    from tessera.sources.libsvm import dense_features
+
+    e = spark.createDataFrame(
+        [(0, 1.0, 5, [], []), (1, 0.0, 5, [0, 4], [1.0, 2.0]), (2, 1.0, 4, [1, 2], [3.0, -1.0])],
+        "line_no long, label double, num_features int, indices array<int>, vals array<double>",
+    )
+    got = {r.line_no: r.features for r in dense_features(e).collect()}
+    assert got == {0: [0.0] * 5, 1: [1.0, 0.0, 0.0, 0.0, 2.0], 2: [0.0, 3.0, -1.0, 0.0]}
