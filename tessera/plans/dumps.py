@@ -64,6 +64,33 @@ seg AS (
 # DuckDB reference: parsed segment rows.
 DUMP_TO_SEGMENT_CSV_SQL = _PARSED_CTE + "SELECT * FROM seg"
 
+_PARSED_NUMBERED_CTE = _PARSED_CTE.replace(
+    "SELECT file, line_no, unnest(regexp_extract_all(body, " + _TUPLE + ", 0)) AS tp FROM v",
+    "SELECT file, line_no, unnest(regexp_extract_all(body, " + _TUPLE + ", 0)) AS tp, "
+    "unnest(range(len(regexp_extract_all(body, " + _TUPLE + ", 0)))) AS tuple_no FROM v",
+).replace("  SELECT file, line_no,\n    CAST(regexp_extract(tp", "  SELECT file, line_no, tuple_no,\n    CAST(regexp_extract(tp")
+
+# DuckDB reference: upsert of each pair's second dump into its first.
+SEGMENT_DUMP_MERGE_SQL = _PARSED_NUMBERED_CTE + """,
+s AS (
+  SELECT regexp_replace(file, '_[ab]\\.sql$', '') AS pair, regexp_extract(file, '_([ab])\\.sql$', 1) AS side, *,
+         row_number() OVER (PARTITION BY file, segment_id ORDER BY line_no DESC, tuple_no DESC) AS rn
+  FROM seg WHERE regexp_matches(file, '_[ab]\\.sql$')
+),
+a AS (SELECT * FROM s WHERE side = 'a' AND rn = 1),
+b AS (SELECT * FROM s WHERE side = 'b' AND rn = 1)
+SELECT coalesce(b.pair, a.pair) AS pair, coalesce(b.segment_id, a.segment_id) AS segment_id,
+       CASE WHEN b.pair IS NOT NULL THEN b.link_id ELSE a.link_id END AS link_id,
+       CASE WHEN b.pair IS NOT NULL THEN b.vtx_1 ELSE a.vtx_1 END AS vtx_1,
+       CASE WHEN b.pair IS NOT NULL THEN b.vty_1 ELSE a.vty_1 END AS vty_1,
+       CASE WHEN b.pair IS NOT NULL THEN b.vtx_2 ELSE a.vtx_2 END AS vtx_2,
+       CASE WHEN b.pair IS NOT NULL THEN b.vty_2 ELSE a.vty_2 END AS vty_2,
+       CASE WHEN b.pair IS NOT NULL THEN b.mesh1 ELSE a.mesh1 END AS mesh1,
+       CASE WHEN b.pair IS NOT NULL THEN b.mesh2 ELSE a.mesh2 END AS mesh2,
+       CASE WHEN b.pair IS NOT NULL THEN 'b' ELSE 'a' END AS source
+FROM a FULL OUTER JOIN b ON a.pair = b.pair AND a.segment_id = b.segment_id
+"""
+
 # DuckDB reference: multiset of common trimmed lines per pair.
 DUMP_FILE_COMPARE_SQL = f"""
 WITH t AS (

@@ -44,6 +44,15 @@ SELECT CAST(row_number() OVER (ORDER BY record_no, i) AS BIGINT) AS segment_id,
 FROM p
 """
 
+# DuckDB reference for the text export: header as line 0, then one line per segment.
+SEGMENT_TEXT_EXPORT_SQL = f"""
+SELECT CAST(0 AS BIGINT) AS line_no, 'segment_id,link_id,vtx_1,vty_1,vtx_2,vty_2,mesh1,mesh2' AS text
+UNION ALL
+SELECT segment_id, printf('%d,%s,%.6f,%.6f,%.6f,%.6f,%d,%d', segment_id, link_id, vtx_1, vty_1, vtx_2, vty_2,
+                          mesh1, mesh2)
+FROM ({SEGMENT_INDEX_SQL})
+"""
+
 # DuckDB reference for locally keyed segments.
 LINK_SEGMENTS_SQL = """
 WITH l AS (

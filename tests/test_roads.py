@@ -127,3 +127,8 @@ def test_length_quantiles(spark, odd):
         lo = lengths[max(0, int(r.p * n - 0.01 * n) - 1)]
         hi = lengths[min(n - 1, int(r.p * n + 0.01 * n))]
         assert lo <= r.length_at <= hi
+
+
+def test_segment_text_export_matches_reference(spark, odd, tmp_path):
+    out = roads.segment_text_export(spark, odd, parent=str(tmp_path))
+    assert_same(out, odd, roads.SEGMENT_TEXT_EXPORT_SQL)
