@@ -82,17 +82,21 @@ def parse_segments(lines: DataFrame, keep_tuple_no: bool = False) -> DataFrame:
         "file", "line_no",
         F.posexplode(F.regexp_extract_all("_body", F.lit(TUPLE_PATTERN), 0)).alias("tuple_no", "_t"),
     )
-    g = lambda i: F.regexp_extract("_t", TUPLE_PATTERN, i)
+    # Each tuple already matched the full pattern, so its layout is known: the
+    # quoted link id is the only quoted text, and with it, blanks and brackets
+    # removed the rest splits on commas into the seven numbers.
+    link = F.regexp_extract("_t", _STR, 1)
+    nums = F.split(F.regexp_replace("_t", _STR + r"|[\s()]", ""), ",")
     cols = [
         "file", "line_no",
-        g(1).cast("long").alias("segment_id"),
-        _unquote(g(2)).alias("link_id"),
-        g(3).cast("double").alias("vtx_1"),
-        g(4).cast("double").alias("vty_1"),
-        g(5).cast("double").alias("vtx_2"),
-        g(6).cast("double").alias("vty_2"),
-        g(7).cast("long").alias("mesh1"),
-        g(8).cast("long").alias("mesh2"),
+        nums.getItem(0).cast("long").alias("segment_id"),
+        _unquote(link).alias("link_id"),
+        nums.getItem(2).cast("double").alias("vtx_1"),
+        nums.getItem(3).cast("double").alias("vty_1"),
+        nums.getItem(4).cast("double").alias("vtx_2"),
+        nums.getItem(5).cast("double").alias("vty_2"),
+        nums.getItem(6).cast("long").alias("mesh1"),
+        nums.getItem(7).cast("long").alias("mesh2"),
     ]
     if keep_tuple_no:
         cols.append(F.col("tuple_no").cast("int").alias("tuple_no"))

@@ -18,9 +18,10 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    On a cluster this is the shared checkpoint folder configured for the
-    session. Only when none is configured (a local test session) a fresh
-    folder is created and registered as the checkpoint folder.
+    On a cluster this must be configured (a shared file system); without it the
+    call fails rather than fall back to a machine-local folder. Only a local
+    session (``local[...]`` master) without a setting gets a fresh folder, which
+    is registered as its checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tessera-work-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
