@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import to_double_or_null
 from tessera.operators import relational as rel
 from tessera.session import read_table, run_dir
+from tessera.sources.csv import read_csv_header
 
 ORDER_COLUMNS = ["order_id", "customer_id", "employee_id", "order_date", "ship_country"]
 
@@ -83,6 +84,15 @@ def order_report(spark: SparkSession, base: str, employee: int = 5, country: str
                              {"employee": float(employee), "country": country})
 
 
+def order_report_csv(spark: SparkSession, path: str, employee: int = 5, country: str = "USA",
+                     null_value: str | None = None) -> DataFrame:
+    """The order report over an orders CSV folder: read with its header, every column
+    as text, cached for several queries, registered as a session view and queried with SQL."""
+    orders = read_csv_header(spark, path, null_value).select(*ORDER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    return rel.sql_over_view(spark, orders, "order_rows", ORDER_REPORT_QUERY,
+                             {"employee": float(employee), "country": country})
+
+
 def select_order_ids(spark: SparkSession, base: str) -> DataFrame:
     """Order and customer ids of every row."""
     return _orders(spark, base).select("order_id", "customer_id")

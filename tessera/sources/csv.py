@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line; every column is text (no type inference)."""
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+def read_csv_header(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """CSV with a header line; every column is text (no type inference).
+
+    Blanks around values are kept. By default an empty field reads as NULL; with
+    ``null_value`` (for example ``"\\N"``) only that text is NULL, so a quoted
+    empty value stays ''.
+    """
+    reader = (spark.read.option("header", "true").option("inferSchema", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -57,3 +57,16 @@ def test_orders_sorted_written_in_order(spark, odd, tmp_path):
     assert_same(got, odd, orders.ORDERS_SORTED_SQL)
     positions = [r.position for r in spark.read.parquet(out).collect()]
     assert positions == sorted(positions)
+
+
+def test_order_report_over_csv(spark, tmp_path):
+    d = tmp_path / "csv"
+    d.mkdir()
+    (d / "orders.csv").write_text(
+        "order_id,customer_id,employee_id,order_date,ship_country\n"
+        "1,A,5,1/1/19,USA\n2,B, 5,1/2/19,USA\n3,C,5,1/2/19,USA \n4,D,,1/3/19,USA\n5,E,n/a,1/3/19,USA\n"
+        "6,F,5.0,1/4/19,USA\n7,G,4.5,1/4/19,USA\n"
+    )
+    got = orders.order_report_csv(spark, str(d)).collect()
+    assert sorted(r.order_id for r in got) == ["1", "2", "6"]
+    assert {r.employee_id for r in got} == {"5", " 5", "5.0"}
