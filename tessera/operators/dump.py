@@ -133,6 +133,24 @@ def common_lines(lines: DataFrame) -> DataFrame:
     return a.join(b, ["pair", "line"]).select("pair", "line", F.least("m", "k").alias("copies"))
 
 
+def line_differences(lines: DataFrame) -> DataFrame:
+    """Multiset difference of trimmed lines per file pair: a line ``m`` times in one
+    file and ``k`` times in its partner is extra ``m - k`` times on the side with more.
+
+    Files without a partner count against an empty file.
+    """
+    t = lines.select(pair_name().alias("pair"), pair_side().alias("side"), java_trim("line").alias("line"))
+    t = t.where(F.col("pair").isNotNull())
+    counts = t.groupBy("pair", "line").agg(
+        F.count(F.when(F.col("side") == "a", 1)).alias("m"), F.count(F.when(F.col("side") == "b", 1)).alias("k")
+    )
+    a = counts.where(F.col("m") > F.col("k")).select("pair", F.lit("a").alias("side"), "line",
+                                                     (F.col("m") - F.col("k")).alias("copies"))
+    b = counts.where(F.col("k") > F.col("m")).select("pair", F.lit("b").alias("side"), "line",
+                                                     (F.col("k") - F.col("m")).alias("copies"))
+    return a.unionByName(b)
+
+
 def common_line_text(common: DataFrame) -> DataFrame:
     """Each common copy as the text line ``LINE -> LINE``."""
     return common.select(

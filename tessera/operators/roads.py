@@ -66,19 +66,22 @@ def link_segments(links: DataFrame) -> DataFrame:
     )
 
 
-def segment_index(links: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+def segment_index(links: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE, file_col: str | None = None) -> DataFrame:
     """The numbered segment table: ``segment_id`` from 1 without gaps.
 
-    Ids follow ``record_no`` and then vertex position. Each record contributes
+    Ids follow ``record_no`` (or, with ``file_col``, the file and then its
+    record number) and then vertex position. Each record contributes
     ``max(n - 1, 0)`` ids; a running offset per record is computed with the
     bucketed scheme of :mod:`tessera.operators.indexing`, then the pairs are
     exploded locally and numbered ``offset + seq + 1``.
     """
-    recs = line_records(links).select("record_no", "link_id", "coords")
+    keep = ["record_no", "link_id", "coords"] + ([file_col] if file_col else [])
+    recs = line_records(links).select(*keep)
     nseg = F.greatest(F.size("coords") - 1, F.lit(0))
+    buckets = ([("_file", F.col(file_col))] if file_col else []) + [("_bucket", bucket_of("record_no", bucket_size))]
     with_offset = running_offsets(
         recs,
-        buckets=[("_bucket", bucket_of("record_no", bucket_size))],
+        buckets=buckets,
         order=["record_no"],
         weight=nseg,
         out="_first_id",
@@ -129,6 +132,12 @@ def mesh_segment_counts(segments: DataFrame) -> DataFrame:
     )
 
 
+def mesh_link_coverage(segments: DataFrame) -> DataFrame:
+    """Per mesh id: segment ends falling in it and distinct records touching it."""
+    ends = segments.select("record_no", F.explode(F.array("mesh1", "mesh2")).alias("mesh"))
+    return ends.groupBy("mesh").agg(F.count("*").alias("segment_ends"), F.count_distinct("record_no").alias("links"))
+
+
 def cross_mesh_segments(segments: DataFrame) -> DataFrame:
     """Segments whose ends fall in different mesh ids, counted per ordered pair."""
     return (

@@ -102,6 +102,21 @@ SELECT a.pair, a.line, least(a.n, b.n) AS copies
 FROM c a JOIN c b ON a.pair = b.pair AND a.line = b.line AND a.side = 'a' AND b.side = 'b'
 """
 
+# DuckDB reference: multiset difference of trimmed lines per pair.
+DUMP_PAIR_DIFFERENCE_SQL = f"""
+WITH t AS (
+  SELECT regexp_replace(file, '_[ab]\\.sql$', '') AS pair, regexp_extract(file, '_([ab])\\.sql$', 1) AS side,
+         regexp_replace(line, {_TRIM}, '', 'g') AS line
+  FROM segment_dump WHERE regexp_matches(file, '_[ab]\\.sql$')
+), c AS (
+  SELECT pair, line, count(*) FILTER (WHERE side = 'a') AS m, count(*) FILTER (WHERE side = 'b') AS k
+  FROM t GROUP BY pair, line
+)
+SELECT pair, 'a' AS side, line, m - k AS copies FROM c WHERE m > k
+UNION ALL
+SELECT pair, 'b', line, k - m FROM c WHERE k > m
+"""
+
 # DuckDB reference: global line index.
 DUMP_LINE_INDEX_SQL = """
 SELECT file, line_no, CAST(row_number() OVER (ORDER BY file, line_no) - 1 AS BIGINT) AS row_index
@@ -253,6 +268,11 @@ def dump_file_compare(spark: SparkSession, base: str, output: str | None = None)
     return common
 
 
+def dump_pair_difference(spark: SparkSession, base: str) -> DataFrame:
+    """Trimmed lines that one dump of a pair holds more often than the other, with the surplus."""
+    return dump.line_differences(_dump(spark, base))
+
+
 def dump_line_index(spark: SparkSession, base: str) -> DataFrame:
     """Gap-free 0-based index of every dump line in file, then line order."""
     return dump.line_index(_dump(spark, base))

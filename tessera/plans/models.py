@@ -90,7 +90,7 @@ def svm_classifier(spark: SparkSession, base: str) -> DataFrame:
         train, test = ex.where("split = 'train'"), ex.where("split = 'test'")
         n_train = train.count()
         model = models.fit_linear_svm(train)
-        scored = model.transform(test).select("label", models.margin_of(None).alias("score"))
+        scored = model.transform(test).select("label", models.margin_of().alias("score"))
         auc = metrics.area_under_roc(scored, "score", "label").first()
         n_test = auc.positives + auc.negatives
     finally:

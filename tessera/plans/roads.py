@@ -111,6 +111,16 @@ FROM s GROUP BY mesh1
 """
 )
 
+# DuckDB reference for mesh coverage by segment ends.
+MESH_LINK_COVERAGE_SQL = (
+    _SEGMENTS_WITH_RECORD
+    + """
+SELECT mesh, count(*) AS segment_ends, count(DISTINCT record_no) AS links
+FROM (SELECT record_no, mesh1 AS mesh FROM s UNION ALL SELECT record_no, mesh2 FROM s)
+GROUP BY mesh
+"""
+)
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -224,6 +234,28 @@ def mesh_segment_counts(spark: SparkSession, base: str) -> DataFrame:
     return roads.mesh_segment_counts(roads.link_segments(_links(spark, base)))
 
 
+def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Segment ends and distinct links per mesh id, counting both ends of every segment."""
+    return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))
+
+
+def segment_index_from_shapefiles(spark: SparkSession, folder: str, records_per_partition: int = 20000,
+                                  output: str | None = None) -> DataFrame:
+    """The segment table read straight from a folder of polyline shapefile sets.
+
+    Records are numbered by file name, then record number within the file; the
+    link id comes from the ``LINK_ID`` attribute ('' when absent). Written as
+    CSV under its header, like :func:`segment_index`.
+    """
+    from tessera.sources.shapefile import read_shapefiles, road_link_records
+
+    output = output or run_dir(spark, "segment_index_from_shapefiles")
+    shapes = road_link_records(read_shapefiles(spark, folder, records_per_partition))
+    seg = roads.segment_index(shapes, file_col="file").select(*roads.SEGMENT_COLUMNS)
+    write_csv(seg, output)
+    return read_csv_back(spark, output, SEGMENT_SCHEMA)
+
+
 def cross_mesh_segments(spark: SparkSession, base: str) -> DataFrame:
     """Segments whose ends lie in different mesh ids, by ordered pair."""
     return roads.cross_mesh_segments(roads.link_segments(_links(spark, base)))

@@ -58,6 +58,13 @@ def test_common_lines_multiset(spark):
     assert text == ["L -> L", "L -> L", "M -> M"]
 
 
+def test_line_differences(spark):
+    rows = [("p_a.sql", i, v) for i, v in enumerate(["L", "L", "L", "Aa", " M "])] + \
+           [("p_b.sql", i, v) for i, v in enumerate(["L", "BB", "M", "M"])]
+    got = {(r.side, r.line): r.copies for r in dump.line_differences(_lines(spark, rows)).collect()}
+    assert got == {("a", "L"): 2, ("a", "Aa"): 1, ("b", "BB"): 1, ("b", "M"): 1}
+
+
 def test_line_index_independent_of_partitioning(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/segment_dump.parquet")
     a = dump.line_index(lines)
@@ -122,7 +129,7 @@ def test_segment_csv_round_trip(spark, odd, tmp_path):
     "trim_lines", "drop_short_lines", "skip_preamble", "dump_to_value_list", "dump_to_segment_csv",
     "dump_file_compare", "dump_line_index", "pair_dump_lines_by_position", "mapdata_snapshot",
     "duplicate_mapdata_keys", "segment_speed_enrichment", "unmatched_segment_links", "mesh_speed_profile",
-    "segment_dump_merge",
+    "segment_dump_merge", "dump_pair_difference",
 ])
 def test_matches_reference(spark, odd, name):
     sql = getattr(dumps, {

@@ -90,6 +90,10 @@ def test_mesh_counts_match_reference(spark, odd):
     assert_same(roads.cross_mesh_segments(spark, odd), odd, roads.CROSS_MESH_SEGMENTS_SQL)
 
 
+def test_mesh_link_coverage(spark, odd):
+    assert_same(roads.mesh_link_coverage(spark, odd), odd, roads.MESH_LINK_COVERAGE_SQL)
+
+
 def test_link_shape_audit_matches_reference(spark, odd):
     assert_same(roads.link_shape_audit(spark, odd), odd, roads.LINK_SHAPE_AUDIT_SQL)
 

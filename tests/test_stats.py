@@ -11,7 +11,7 @@ from tessera.operators import features, metrics, stats
 from tessera.plans import cars, passengers, points, ratings
 from tests.conftest import assert_same
 
-ORACLE = [
+WITH_SQL = [
     (ratings, "rating_profile"), (ratings, "rating_split"), (ratings, "rating_split_counts"),
     (ratings, "movie_top_rated"), (ratings, "genre_rating_counts"), (ratings, "user_activity"),
     (ratings, "rating_histogram"), (cars, "car_profile"), (cars, "car_correlations"),
@@ -24,7 +24,7 @@ ORACLE = [
 ]
 
 
-@pytest.mark.parametrize("module,name", ORACLE, ids=[n for _, n in ORACLE])
+@pytest.mark.parametrize("module,name", WITH_SQL, ids=[n for _, n in WITH_SQL])
 def test_matches_reference(spark, odd, module, name):
     assert_same(getattr(module, name)(spark, odd), odd, getattr(module, name.upper() + "_SQL"))
 
