@@ -3,6 +3,7 @@ attribute table (``mapdata``)."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -292,13 +293,15 @@ def segment_dump_merge(spark: SparkSession, base: str, output: str | None = None
     """
     output = output or run_dir(spark, "segment_dump_merge")
     segments = dump.parse_segments(_dump(spark, base), keep_tuple_no=True)
-    latest = dump.latest_per_segment(segments)
+    # Both sides come from one parse: keep the reduced rows for the two uses.
+    latest = dump.latest_per_segment(segments).persist(StorageLevel.MEMORY_AND_DISK)
     stored = latest.where("side = 'a'").drop("side").withColumn("source", F.lit("a"))
     stored.write.mode("errorifexists").parquet(f"{output}/v0")
     target = spark.read.parquet(f"{output}/v0")
     updates = latest.where("side = 'b'").drop("side")
     merged = dump.upsert(target, updates, ["pair", "segment_id"], dump.SEGMENT_VALUE_COLUMNS, "b")
     merged.write.mode("errorifexists").parquet(f"{output}/v1")
+    latest.unpersist()
     return spark.read.parquet(f"{output}/v1")
 
 
