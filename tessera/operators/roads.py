@@ -147,6 +147,16 @@ def cross_mesh_segments(segments: DataFrame) -> DataFrame:
     )
 
 
+def link_lengths(segments: DataFrame) -> DataFrame:
+    """Per link record: segments, total planar length in degrees and zero-length segments."""
+    zero = (F.col("vtx_1") == F.col("vtx_2")) & (F.col("vty_1") == F.col("vty_2"))
+    return segments.groupBy("record_no", "link_id").agg(
+        F.count("*").alias("segments"),
+        F.sum(planar_length("vtx_1", "vty_1", "vtx_2", "vty_2")).alias("length"),
+        F.sum(zero.cast("long")).alias("zero_length"),
+    )
+
+
 def segment_lengths(segments: DataFrame) -> DataFrame:
     """Planar segment length in degrees."""
     return segments.select(planar_length("vtx_1", "vty_1", "vtx_2", "vty_2").alias("length"))

@@ -121,6 +121,19 @@ GROUP BY mesh
 """
 )
 
+# DuckDB reference for per-link lengths.
+SEGMENT_LINK_LENGTHS_SQL = """
+WITH l AS (
+  SELECT record_no, coalesce(link_id, '') AS link_id, coords FROM road_links
+  WHERE shape_type = 3 AND coords IS NOT NULL AND len(coords) > 1
+), p AS (SELECT *, unnest(range(1, len(coords))) AS i FROM l)
+SELECT record_no, link_id, count(*) AS segments,
+       sum(sqrt(pow(coords[i + 1].x - coords[i].x, 2) + pow(coords[i + 1].y - coords[i].y, 2))) AS length,
+       CAST(sum(CASE WHEN coords[i].x = coords[i + 1].x AND coords[i].y = coords[i + 1].y THEN 1 ELSE 0 END)
+            AS BIGINT) AS zero_length
+FROM p GROUP BY record_no, link_id
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -234,6 +247,11 @@ def mesh_segment_counts(spark: SparkSession, base: str) -> DataFrame:
     return roads.mesh_segment_counts(roads.link_segments(_links(spark, base)))
 
 
+def segment_link_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Segments, total planar length and zero-length segments of every link record."""
+    return roads.link_lengths(roads.link_segments(_links(spark, base)))
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

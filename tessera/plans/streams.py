@@ -46,6 +46,19 @@ def rating_stream_latest(spark: SparkSession, base: str, work: str | None = None
     return rating_latest_from(spark, _source(base, "ratings"), work or run_dir(spark, "rating_stream_latest"))
 
 
+def user_activity_from(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Run the user-activity stream over ``source`` and return the merged activity table."""
+    q = rating_streams.start_user_activity(rating_streams.rating_stream(spark, source, files_per_batch),
+                                           f"{work}/activity", f"{work}/checkpoint")
+    q.awaitTermination()
+    return rating_streams.user_activity_table(spark, f"{work}/activity")
+
+
+def rating_stream_user_activity(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """Each user's rating activity kept up to date from the ratings stream."""
+    return user_activity_from(spark, _source(base, "ratings"), work or run_dir(spark, "rating_stream_user_activity"))
+
+
 def rating_daily_from(spark: SparkSession, source: str, work: str, files_per_batch: int | None = 1,
                       delay: str = "1 day") -> DataFrame:
     """Run the per-day count stream over ``source``; returns the days closed so far."""
@@ -92,3 +105,10 @@ RATING_STREAM_LATEST_SQL = """
 SELECT user_id, movie_id, arg_max(rating, ts * 10 + rating) AS rating, max(ts) AS ts, count(*) AS ratings
 FROM ratings GROUP BY user_id, movie_id
 """
+
+# DuckDB reference: per-user activity after all rows have arrived.
+RATING_STREAM_USER_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies, avg(rating) AS mean_rating,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings GROUP BY user_id
+"""

@@ -62,6 +62,36 @@ def latest_table(spark: SparkSession, target: str) -> DataFrame:
     return merged.select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"), "ratings")
 
 
+ACTIVITY_SCHEMA = "user_id long, movie_id long, n long, rating_sum long, first_ts long, last_ts long"
+
+
+def start_user_activity(stream: DataFrame, target: str, checkpoint: str):
+    """Each batch is reduced to per-(user, movie) counts, sums and time range and
+    committed; the activity table merges all batches, so it is exact and does not
+    depend on batching or arrival order."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduced = batch.groupBy("user_id", "movie_id").agg(
+            F.count("*").alias("n"), F.sum(F.col("rating").cast("long")).alias("rating_sum"),
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        )
+        commit_batch(reduced.withColumn("batch", F.lit(batch_id).cast("long")), target, batch_id)
+
+    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
+def user_activity_table(spark: SparkSession, target: str) -> DataFrame:
+    """Per user: rows, distinct movies, mean rating, first and last timestamp."""
+    rows = read_batches(spark, target, ACTIVITY_SCHEMA)
+    pairs = rows.groupBy("user_id", "movie_id").agg(
+        F.sum("n").alias("n"), F.sum("rating_sum").alias("s"), F.min("first_ts").alias("f"), F.max("last_ts").alias("l"))
+    return pairs.groupBy("user_id").agg(
+        F.sum("n").alias("ratings"), F.count("*").alias("movies"), (F.sum("s") / F.sum("n")).alias("mean_rating"),
+        F.min("f").alias("first_ts"), F.max("l").alias("last_ts"),
+    )
+
+
 def start_daily_counts(stream: DataFrame, target: str, checkpoint: str, delay: str = "1 day"):
     """Ratings per UTC day of event time. A day is emitted once the watermark
     (latest event time minus ``delay``) passes its end; rows older than the

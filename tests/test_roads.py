@@ -136,3 +136,7 @@ def test_length_quantiles(spark, odd):
 def test_segment_text_export_matches_reference(spark, odd, tmp_path):
     out = roads.segment_text_export(spark, odd, parent=str(tmp_path))
     assert_same(out, odd, roads.SEGMENT_TEXT_EXPORT_SQL)
+
+
+def test_segment_link_lengths(spark, odd):
+    assert_same(roads.segment_link_lengths(spark, odd), odd, roads.SEGMENT_LINK_LENGTHS_SQL)

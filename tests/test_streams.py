@@ -97,3 +97,13 @@ def test_daily_window_drops_late_rows(spark, tmp_path):
     out = streams.rating_daily_from(spark, flat, str(tmp_path / "w"), files_per_batch=1)
     got = {str(r.day): r.ratings for r in out.collect()}
     assert got.get("1970-01-01") == 2
+
+
+def test_user_activity_stream_restart(spark, odd, tmp_path):
+    files = _split_copy(spark, f"{odd}/ratings.parquet", str(tmp_path / "all"), 4, "movie_id")
+    src, work = str(tmp_path / "src"), str(tmp_path / "w")
+    _stage(str(tmp_path / "all"), files, src, 1)
+    streams.user_activity_from(spark, src, work)
+    _stage(str(tmp_path / "all"), files, src, len(files))
+    got = streams.user_activity_from(spark, src, work, files_per_batch=1)
+    assert_same(got, odd, streams.RATING_STREAM_USER_ACTIVITY_SQL)
