@@ -90,3 +90,27 @@ def test_model_report(spark, sf001):
     items = {(r.model, r.item) for r in rep.collect()}
     assert ("decision_tree", "rules") in items and ("kmeans_k4", "centre") in items
     assert ("logistic_regression", "loss") in items and ("linear_regression", "weight") in items
+
+
+def test_kmeans_recovers_planted_centres(spark):
+    rng = np.random.default_rng(3)
+    centres = np.array([[10.0, 10.0], [80.0, 20.0], [40.0, 90.0]])
+    pts = np.vstack([c + rng.normal(scale=1.5, size=(150, 2)) for c in centres])
+    df = spark.createDataFrame([([float(a), float(b)],) for a, b in pts], "features array<double>")
+    model = ops.fit_kmeans(ops.with_vector(df), 3)
+    found = sorted(tuple(round(v) for v in c) for c in model.clusterCenters())
+    want = sorted(tuple(round(v) for v in c) for c in centres)
+    assert all(abs(a[0] - b[0]) <= 1 and abs(a[1] - b[1]) <= 1 for a, b in zip(found, want))
+
+
+def test_svm_separates_planted_classes(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 5))
+    y = (x @ np.array([2.0, -1.0, 0.0, 0.5, 0.0]) > 0).astype(float)
+    df = spark.createDataFrame([(float(v), [float(a) for a in row]) for v, row in zip(y, x)], "label double, features array<double>")
+    model = ops.fit_linear_svm(ops.with_vector(df).persist())
+    w = model.coefficients.toArray()
+    assert w[0] > 0 and w[1] < 0 and abs(w[2]) < abs(w[0]) / 4
+    from tessera.operators import metrics
+    scored = model.transform(ops.with_vector(df)).select("label", ops.margin_of().alias("score"))
+    assert metrics.area_under_roc(scored).first().auc > 0.95
