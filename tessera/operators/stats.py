@@ -45,21 +45,29 @@ def pearson(x: Column, y: Column) -> Column:
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
 
-def _splits(counts: DataFrame, value: str, buckets: int) -> list[float]:
+def _split_points(counts: DataFrame, values: Sequence[str], buckets: int) -> dict[str, list[float]]:
+    """Bucketizer splits for each value column: approximate quantiles of its values,
+    one small aggregate for all columns (at most ``buckets`` numbers each)."""
     probs = [i / buckets for i in range(1, buckets)]
-    row = counts.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10 * buckets).alias("q")).first()
-    inner = sorted(set(v for v in (row["q"] or []) if v is not None))
-    return [float("-inf"), *inner, float("inf")]
+    row = counts.agg(*[
+        F.percentile_approx(F.col(v).cast("double"), probs, 10 * buckets).alias(v) for v in values
+    ]).first()
+    out = {}
+    for v in values:
+        inner = sorted(set(q for q in (row[v] or []) if q is not None))
+        out[v] = [float("-inf"), *inner, float("inf")]
+    return out
 
 
-def average_ranks(counts: DataFrame, value: str, count: str = "n", buckets: int = RANK_BUCKETS) -> DataFrame:
+def average_ranks(counts: DataFrame, value: str, count: str = "n", buckets: int = RANK_BUCKETS,
+                  splits: list[float] | None = None) -> DataFrame:
     """Add ``below`` (rows with a smaller value) and ``avg_rank`` to a table of
     distinct non-null values with their row counts.
 
     The bucket boundaries are a bounded list (at most ``buckets`` numbers) read
-    from an approximate-quantile aggregate.
+    from an approximate-quantile aggregate unless given.
     """
-    splits = _splits(counts, value, buckets)
+    splits = splits or _split_points(counts, [value], buckets)[value]
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_bkt", handleInvalid="keep").transform(
         counts.withColumn("_v", F.col(value).cast("double"))
     )
@@ -76,8 +84,11 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     """
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(F.col(x).alias("_x"), F.col(y).alias("_y"))
     pairs = rows.groupBy("_x", "_y").agg(F.count("*").alias("_c"))
-    rx = average_ranks(pairs.groupBy("_x").agg(F.sum("_c").alias("n")), "_x").select("_x", F.col("avg_rank").alias("_rx"))
-    ry = average_ranks(pairs.groupBy("_y").agg(F.sum("_c").alias("n")), "_y").select("_y", F.col("avg_rank").alias("_ry"))
+    splits = _split_points(pairs, ["_x", "_y"], RANK_BUCKETS)
+    rx = average_ranks(pairs.groupBy("_x").agg(F.sum("_c").alias("n")), "_x", splits=splits["_x"]).select(
+        "_x", F.col("avg_rank").alias("_rx"))
+    ry = average_ranks(pairs.groupBy("_y").agg(F.sum("_c").alias("n")), "_y", splits=splits["_y"]).select(
+        "_y", F.col("avg_rank").alias("_ry"))
     p = pairs.join(rx, "_x").join(ry, "_y")
     c = F.col("_c").cast("double")
     s = p.agg(
@@ -96,15 +107,25 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson and Spearman correlation for each ``(x, y)`` pair."""
-    out = None
+    """Pearson and Spearman correlation for each ``(x, y)`` pair.
+
+    All Pearson values come from one aggregate (each pair over its rows where
+    both values are present); each Spearman value from the rank pipeline.
+    """
+    both = lambda x, y: F.col(x).isNotNull() & F.col(y).isNotNull()
+    p_aggs = [
+        pearson(F.when(both(x, y), F.col(x).cast("double")), F.when(both(x, y), F.col(y).cast("double"))).alias(f"p{i}")
+        for i, (x, y) in enumerate(pairs)
+    ]
+    wide = df.agg(*p_aggs)
+    rows = F.array(*[
+        F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.lit("pearson").alias("method"), F.col(f"p{i}").alias("corr"))
+        for i, (x, y) in enumerate(pairs)
+    ])
+    out = wide.select(F.inline(rows))
     for x, y in pairs:
-        both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        p = both.agg(pearson(F.col(x).cast("double"), F.col(y).cast("double")).alias("corr"))
-        p = p.select(F.lit(x).alias("x"), F.lit(y).alias("y"), F.lit("pearson").alias("method"), "corr")
         s = spearman(df, x, y).select(F.lit(x).alias("x"), F.lit(y).alias("y"), F.lit("spearman").alias("method"), "corr")
-        part = p.unionByName(s)
-        out = part if out is None else out.unionByName(part)
+        out = out.unionByName(s)
     return out
 
 
