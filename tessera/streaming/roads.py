@@ -42,3 +42,8 @@ def segments_table(spark: SparkSession, target: str) -> DataFrame:
 
 def rejects_table(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, REJECT_SCHEMA).drop("batch")
+
+
+def reject_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Rejected records counted per reason."""
+    return rejects_table(spark, target).groupBy("reason").agg(F.count("*").alias("records"))

@@ -54,10 +54,12 @@ def test_link_and_dump_streams_restart(spark, odd, tmp_path):
     _stage(str(tmp_path / "l"), files, src, len(files))
     got = streams.link_segments_from(spark, src, str(tmp_path / "lw"), files_per_batch=1)
     assert_same(got, odd, roads.LINK_SEGMENTS_SQL)
-    from tessera.streaming.roads import rejects_table
+    from tessera.streaming.roads import reject_counts, rejects_table
     rej = rejects_table(spark, str(tmp_path / "lw" / "rejects"))
     links = spark.read.parquet(f"{odd}/road_links.parquet")
     assert rej.count() == links.where("coords IS NULL OR shape_type <> 3").count()
+    counts = {r.reason: r.records for r in reject_counts(spark, str(tmp_path / "lw" / "rejects")).collect()}
+    assert sum(counts.values()) == rej.count()
 
     dfiles = _split_copy(spark, f"{odd}/segment_dump.parquet", str(tmp_path / "d"), 3, "line_no")
     dsrc = str(tmp_path / "ds")
