@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tessera.functions.geo import planar_length
 from tessera.operators import roads
 from tessera.session import read_table, run_dir, run_stamp, shared_dir
 from tessera.sources.sinks import read_csv_back, write_csv, write_text_lines
@@ -134,6 +135,17 @@ SELECT record_no, link_id, count(*) AS segments,
 FROM p GROUP BY record_no, link_id
 """
 
+# DuckDB reference for the segments that bridge parts.
+LINK_PART_GAPS_SQL = """
+WITH l AS (
+  SELECT record_no, coalesce(link_id, '') AS link_id, coords, parts FROM road_links
+  WHERE shape_type = 3 AND coords IS NOT NULL
+), p AS (SELECT *, unnest(range(1, len(coords))) AS i FROM l)
+SELECT record_no, CAST(i - 1 AS INTEGER) AS seq, link_id,
+       sqrt(pow(coords[i + 1].x - coords[i].x, 2) + pow(coords[i + 1].y - coords[i].y, 2)) AS gap_length
+FROM p WHERE coalesce(list_contains(parts, CAST(i AS INTEGER)), false)
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -252,6 +264,17 @@ def segment_link_lengths(spark: SparkSession, base: str) -> DataFrame:
     return roads.link_lengths(roads.link_segments(_links(spark, base)))
 
 
+def link_part_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """The segments that bridge two parts of a multi-part link, with their planar length.
+
+    Flattening multi-part lines joins the last vertex of one part to the first of
+    the next; these rows let a user find (and drop) such bridges.
+    """
+    seg = roads.link_segments(_links(spark, base)).where("part_break")
+    return seg.select("record_no", "seq", "link_id",
+                      planar_length("vtx_1", "vty_1", "vtx_2", "vty_2").alias("gap_length"))
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

@@ -140,3 +140,7 @@ def test_segment_text_export_matches_reference(spark, odd, tmp_path):
 
 def test_segment_link_lengths(spark, odd):
     assert_same(roads.segment_link_lengths(spark, odd), odd, roads.SEGMENT_LINK_LENGTHS_SQL)
+
+
+def test_link_part_gaps(spark, odd):
+    assert_same(roads.link_part_gaps(spark, odd), odd, roads.LINK_PART_GAPS_SQL)
