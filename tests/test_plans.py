@@ -32,6 +32,8 @@ def test_no_python_udf(spark, odd, module, name):
 
 
 def test_scan_prunes_and_pushes(spark, odd):
+    # Jobs that keep a table cached (the order report) would make plans read the cache.
+    spark.catalog.clearCache()
     plan = _plan(roads.segment_index_table(spark, odd))
     assert "PushedFilters: [IsNotNull(shape_type), EqualTo(shape_type,3), IsNotNull(coords)]" in plan
     assert "road_rank" not in plan and "road_name" not in plan
