@@ -43,3 +43,32 @@ def test_segment_numbering_laws(spark, recs, gap, bucket):
         else:
             assert a.record_no < b.record_no
     assert all(r.link_id is not None for r in got)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    keys=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 500), st.integers(0, 9)),
+                  max_size=60, unique_by=lambda t: (t[0], t[1])),
+    size=st.integers(1, 64),
+    parts=st.integers(1, 6),
+    restart=st.booleans(),
+)
+def test_running_offsets_match_brute_force(spark, keys, size, parts, restart):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.indexing import bucket_of, running_offsets
+
+    df = spark.createDataFrame(keys, "f string, k long, w long").repartition(parts)
+    got = running_offsets(
+        df, [("_f", F.col("f")), ("_b", bucket_of("k", size))], ["k"], weight=F.col("w"), out="off",
+        partition_by=["_f"] if restart else (),
+    ).collect()
+    ordered = sorted(keys)
+    want, acc, prev_f = {}, 0, None
+    for f, k, w in ordered:
+        if restart and f != prev_f:
+            acc = 0
+        want[(f, k)] = acc
+        acc += w
+        prev_f = f
+    assert {(r.f, r.k): r.off for r in got} == want
