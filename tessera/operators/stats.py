@@ -112,7 +112,9 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     All Pearson values come from one aggregate (each pair over its rows where
     both values are present); each Spearman value from the rank pipeline.
     """
-    both = lambda x, y: F.col(x).isNotNull() & F.col(y).isNotNull()
+    def both(x: str, y: str) -> Column:
+        return F.col(x).isNotNull() & F.col(y).isNotNull()
+
     p_aggs = [
         pearson(F.when(both(x, y), F.col(x).cast("double")), F.when(both(x, y), F.col(y).cast("double"))).alias(f"p{i}")
         for i, (x, y) in enumerate(pairs)

@@ -23,7 +23,9 @@ LINK_SCHEMA = StructType([
 
 
 def _links(spark):
-    p = lambda x, y: (x, y)
+    def p(x, y):
+        return (x, y)
+
     rows = [
         (0, "a.shp", 3, "11", [p(126.0, 34.0), p(126.1, 34.1), p(126.2, 34.2)], [0]),
         (1, "a.shp", 0, "12", None, None),  # null shape
