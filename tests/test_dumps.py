@@ -17,6 +17,7 @@ def _lines(spark, rows):
 
 
 def test_parse_edge_cases(spark):
+    # Made-up dump lines for the test, including deliberately malformed statements.
     rows = [
         ("x_a.sql", 0, "-- preamble"),
         ("x_a.sql", 1, f"{P} (1,'10',126.1,34.1,126.2,34.2,5,6);"),
@@ -84,6 +85,7 @@ def test_merge_is_idempotent(spark, sf001, tmp_path):
 
 
 def test_merge_rules(spark):
+    # Made-up dump lines for the test.
     rows = [
         ("t_a.sql", 1, f"{P} (1,'a',1,1,1,1,1,1);"),
         ("t_a.sql", 2, f"{P} (2,'a',1,1,1,1,1,1);"),
@@ -97,6 +99,7 @@ def test_merge_rules(spark):
 
 
 def test_enrich_on_missing(spark):
+    # Made-up segments and road attributes for the test.
     seg = spark.createDataFrame(
         [("f", 1, 1, " 7 ", 1.0, 2.0, 3.0, 4.0, 5, 6), ("f", 2, 2, "8", 1.0, 2.0, 3.0, 4.0, 5, 6),
          ("f", 3, 3, "x9", 1.0, 2.0, 3.0, 4.0, 5, 6)],

@@ -16,6 +16,7 @@ def _rows(spark, rows):
 
 
 def test_text_number_filters(spark, tmp_path):
+    # Made-up order rows for the test, with deliberately dirty employee numbers.
     rows = [("1", "A", "5", "1/1/19", "USA"), ("2", "B", " 5", "1/2/19", "USA"), ("3", "C", "5.0", "1/2/19", "usa"),
             ("4", "D", "4.5", "2/2/19", "USA "), ("5", "E", "n/a", "2/2/19", "USA"), ("6", None, "", "x", None),
             ("7", "F", None, "12/31/22", "USA")]
@@ -60,6 +61,7 @@ def test_orders_sorted_written_in_order(spark, odd, tmp_path):
 
 
 def test_order_report_over_csv(spark, tmp_path):
+    # A made-up orders CSV for the test.
     d = tmp_path / "csv"
     d.mkdir()
     (d / "orders.csv").write_text(

@@ -88,6 +88,7 @@ def test_text_lines_across_blocks(spark, tmp_path):
 
 
 def test_typed_csv_fails_on_bad_values(spark, tmp_path):
+    # Made-up CSV files for the test, two of them deliberately broken.
     from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
     schema = StructType([StructField("a", DoubleType()), StructField("b", IntegerType())])
@@ -104,6 +105,7 @@ def test_typed_csv_fails_on_bad_values(spark, tmp_path):
 
 
 def test_double_colon_keeps_commas_and_quotes(spark, tmp_path):
+    # A made-up movie file for the test.
     d = tmp_path / "m"
     d.mkdir()
     (d / "movies.dat").write_text('1::Toy, "Story" (1995)::Animation|Comedy\n2::Café - Noir (2001)::Drama\n')
