@@ -151,11 +151,21 @@ def line_differences(lines: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def common_line_text(common: DataFrame) -> DataFrame:
-    """Each common copy as the text line ``LINE -> LINE``."""
-    return common.select(
-        F.explode(F.array_repeat(F.concat_ws(" -> ", "line", "line"), F.col("copies").cast("int"))).alias("value")
+def common_line_text(common: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+    """Each common copy as the text line ``LINE -> LINE``.
+
+    A line common more than ``chunk`` times is cut into chunks spread over tasks
+    before its copies are written out.
+    """
+    text = F.concat_ws(" -> ", "line", "line").alias("_text")
+    light = common.where(F.col("copies") <= chunk).select(text, F.col("copies").alias("_n"))
+    heavy = common.where(F.col("copies") > chunk).select(
+        text, "copies", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(chunk).cast("long"))).alias("_c0")
     )
+    heavy = heavy.repartition("_text", "_c0").select(
+        "_text", F.least(F.lit(chunk).cast("long"), F.col("copies") - F.col("_c0")).alias("_n"))
+    rows = light.unionByName(heavy)
+    return rows.select(F.explode(F.array_repeat(F.col("_text"), F.col("_n").cast("int"))).alias("value"))
 
 
 def line_index(lines: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:

@@ -42,7 +42,8 @@ def total_order(df: DataFrame, id_col: str, id_bucket: int = 1 << 16, chunk: int
     Identical rows are counted first (combined map-side), so heavy repetition
     costs nothing in the numbering. Positions come from bucketed running
     offsets: numeric ids by ``id div id_bucket``, other ids by their first two
-    characters, both order-preserving. Copies are then expanded in chunks.
+    characters, both order-preserving. A row with more than ``chunk`` copies is
+    cut into chunks that are spread over tasks before they are expanded.
     """
     cols = df.columns
     others = [c for c in cols if c != id_col]
@@ -59,15 +60,21 @@ def total_order(df: DataFrame, id_col: str, id_bucket: int = 1 << 16, chunk: int
     ]
     within = [F.col("_num").asc(), F.col(id_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]]
     numbered = running_offsets(keyed, buckets, within, weight=F.col("_copies"), out="_start")
-    chunks = numbered.select(
+
+    def expand(rows: DataFrame) -> DataFrame:
+        inner = F.sequence(F.col("_c0"), F.least(F.col("_c0") + chunk, F.col("_copies")) - 1)
+        out = rows.select(*cols, "_start", F.explode(inner).alias("_i"))
+        return out.select((F.col("_start") + F.col("_i") + 1).cast("long").alias("position"), *cols)
+
+    # Rows with at most one chunk of copies expand where they are; heavier rows
+    # are cut into chunks that are spread over tasks before expanding.
+    light = numbered.where(F.col("_copies") <= chunk).withColumn("_c0", F.lit(0).cast("long"))
+    heavy = numbered.where(F.col("_copies") > chunk).select(
         *cols, "_start", "_copies",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(chunk).cast("long"))).alias("_c0"),
     )
-    rows = chunks.select(
-        *cols, "_start",
-        F.explode(F.sequence(F.col("_c0"), F.least(F.col("_c0") + chunk, F.col("_copies")) - 1)).alias("_i"),
-    )
-    return rows.select((F.col("_start") + F.col("_i") + 1).cast("long").alias("position"), *cols)
+    heavy = heavy.repartition(F.col("_start"), F.col("_c0"))
+    return expand(light.select(*cols, "_start", "_copies", "_c0")).unionByName(expand(heavy))
 
 
 def numeric_text_filter(df: DataFrame, col: str, op: str, value: float) -> DataFrame:

@@ -57,6 +57,8 @@ def test_common_lines_multiset(spark):
     assert got == {("p", "L"): 2, ("p", "M"): 1}
     text = sorted(r.value for r in dump.common_line_text(dump.common_lines(_lines(spark, rows))).collect())
     assert text == ["L -> L", "L -> L", "M -> M"]
+    chunked = sorted(r.value for r in dump.common_line_text(dump.common_lines(_lines(spark, rows)), chunk=1).collect())
+    assert chunked == text
 
 
 def test_line_differences(spark):
