@@ -13,6 +13,8 @@ from tessera.operators.indexing import running_offsets
 # Rows of identical content are numbered in chunks of this many positions, so a
 # row repeated millions of times is expanded by many tasks, not one.
 EXPAND_CHUNK = 1 << 16
+# Non-numeric ids are bucketed by this many leading characters (order-preserving).
+TEXT_BUCKET_CHARS = 4
 
 
 def text_sort_key(df: DataFrame, id_col: str, others: Sequence[str]) -> list[Column]:
@@ -41,8 +43,8 @@ def total_order(df: DataFrame, id_col: str, id_bucket: int = 1 << 16, chunk: int
 
     Identical rows are counted first (combined map-side), so heavy repetition
     costs nothing in the numbering. Positions come from bucketed running
-    offsets: numeric ids by ``id div id_bucket``, other ids by their first two
-    characters, both order-preserving. A row with more than ``chunk`` copies is
+    offsets: numeric ids by ``id div id_bucket``, other ids by their first
+    ``TEXT_BUCKET_CHARS`` characters, both order-preserving. A row with more than ``chunk`` copies is
     cut into chunks that are spread over tasks before they are expanded.
     """
     cols = df.columns
@@ -56,7 +58,7 @@ def total_order(df: DataFrame, id_col: str, id_bucket: int = 1 << 16, chunk: int
     buckets = [
         ("_nn", F.col("_num").isNull().cast("int")),
         ("_nb", F.floor(F.col("_num") / F.lit(id_bucket)).cast("long")),
-        ("_tb", F.when(F.col("_num").isNull(), F.substring(F.col(id_col), 1, 2))),
+        ("_tb", F.when(F.col("_num").isNull(), F.substring(F.col(id_col), 1, TEXT_BUCKET_CHARS))),
     ]
     within = [F.col("_num").asc(), F.col(id_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]]
     numbered = running_offsets(keyed, buckets, within, weight=F.col("_copies"), out="_start")
