@@ -34,3 +34,13 @@ def planar_length(x1: Column | str, y1: Column | str, x2: Column | str, y2: Colu
     """Euclidean length in degrees, without projection."""
     cols = [F.col(c) if isinstance(c, str) else c for c in (x1, y1, x2, y2)]
     return F.sqrt(F.pow(cols[2] - cols[0], 2) + F.pow(cols[3] - cols[1], 2))
+
+
+def grid_cell(x: Column | str, y: Column | str) -> Column:
+    """The true 0.01 degree cell of a point as ``struct(row, col)`` counted from the
+    grid origin (negative south or west of it). Unlike the mesh id it is unique per cell."""
+    x = F.col(x) if isinstance(x, str) else x
+    y = F.col(y) if isinstance(y, str) else y
+    row = F.floor(y * F.lit(100.0)) - F.lit(int(MESH_ORIGIN_Y * 100))
+    col = F.floor(x * F.lit(100.0)) - F.lit(int(round(MESH_ORIGIN_X * 100)))
+    return F.struct(row.cast("long").alias("row"), col.cast("long").alias("col"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.geo import mesh_id, planar_length
+from tessera.functions.geo import grid_cell, mesh_id, planar_length
 from tessera.functions.text import java_trim
 from tessera.operators.indexing import DEFAULT_BUCKET_SIZE, bucket_of, running_offsets
 
@@ -138,6 +138,19 @@ def mesh_link_coverage(segments: DataFrame) -> DataFrame:
     return ends.groupBy("mesh").agg(F.count("*").alias("segment_ends"), F.count_distinct("record_no").alias("links"))
 
 
+def cell_flows(segments: DataFrame) -> DataFrame:
+    """Segments whose ends lie in different grid cells, counted per ordered cell pair,
+    with whether the two cells touch (including diagonally)."""
+    c1, c2 = grid_cell("vtx_1", "vty_1"), grid_cell("vtx_2", "vty_2")
+    ends = segments.select(c1.alias("a"), c2.alias("b")).where(F.col("a") != F.col("b"))
+    flows = ends.groupBy(
+        F.col("a.row").alias("row_from"), F.col("a.col").alias("col_from"),
+        F.col("b.row").alias("row_to"), F.col("b.col").alias("col_to"),
+    ).agg(F.count("*").alias("segments"))
+    adjacent = (F.abs(F.col("row_to") - F.col("row_from")) <= 1) & (F.abs(F.col("col_to") - F.col("col_from")) <= 1)
+    return flows.withColumn("adjacent", adjacent)
+
+
 def cross_mesh_segments(segments: DataFrame) -> DataFrame:
     """Segments whose ends fall in different mesh ids, counted per ordered pair."""
     return (

@@ -146,6 +146,24 @@ SELECT record_no, CAST(i - 1 AS INTEGER) AS seq, link_id,
 FROM p WHERE coalesce(list_contains(parts, CAST(i AS INTEGER)), false)
 """
 
+# DuckDB reference for segments crossing grid cells.
+MESH_NEIGHBOUR_FLOWS_SQL = """
+WITH l AS (
+  SELECT coords FROM road_links WHERE shape_type = 3 AND coords IS NOT NULL
+), p AS (SELECT coords, unnest(range(1, len(coords))) AS i FROM l),
+c AS (
+  SELECT CAST(floor(coords[i].y * 100) - 3300 AS BIGINT) AS row_from,
+         CAST(floor(coords[i].x * 100) - 12580 AS BIGINT) AS col_from,
+         CAST(floor(coords[i + 1].y * 100) - 3300 AS BIGINT) AS row_to,
+         CAST(floor(coords[i + 1].x * 100) - 12580 AS BIGINT) AS col_to
+  FROM p
+)
+SELECT row_from, col_from, row_to, col_to, count(*) AS segments,
+       abs(row_to - row_from) <= 1 AND abs(col_to - col_from) <= 1 AS adjacent
+FROM c WHERE row_from <> row_to OR col_from <> col_to
+GROUP BY ALL
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -275,6 +293,12 @@ def link_part_gaps(spark: SparkSession, base: str) -> DataFrame:
                       planar_length("vtx_1", "vty_1", "vtx_2", "vty_2").alias("gap_length"))
 
 
+def mesh_neighbour_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Segments crossing between grid cells, per ordered pair of true cell rows and
+    columns, flagged when the cells touch."""
+    return roads.cell_flows(roads.link_segments(_links(spark, base)))
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

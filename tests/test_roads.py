@@ -146,3 +146,15 @@ def test_segment_link_lengths(spark, odd):
 
 def test_link_part_gaps(spark, odd):
     assert_same(roads.link_part_gaps(spark, odd), odd, roads.LINK_PART_GAPS_SQL)
+
+
+def test_mesh_neighbour_flows(spark, odd):
+    assert_same(roads.mesh_neighbour_flows(spark, odd), odd, roads.MESH_NEIGHBOUR_FLOWS_SQL)
+
+
+def test_grid_cell_edges(spark):
+    from tessera.functions.geo import grid_cell
+
+    df = spark.createDataFrame([(125.805, 33.005), (125.795, 32.995), (126.975, 37.565)], "x double, y double")
+    got = [tuple(r[0]) for r in df.select(grid_cell("x", "y")).collect()]
+    assert got == [(0, 0), (-1, -1), (456, 117)]
