@@ -46,3 +46,30 @@ def test_no_broadcast_hints(spark, odd):
     for module, name in JOBS:
         logical = getattr(module, name)(spark, odd)._jdf.queryExecution().logical().toString()
         assert "broadcast" not in logical.lower()
+
+
+NUMBERING_JOBS = [(roads, "segment_index_table"), (dumps, "dump_line_index"), (points, "shuffle_points"),
+                  (cars, "car_correlations"), (passengers, "fare_survival_auc")]
+
+
+@pytest.mark.parametrize("module,name", NUMBERING_JOBS, ids=[n for _, n in NUMBERING_JOBS])
+def test_single_partition_only_over_aggregates(spark, odd, module, name):
+    """Every single-partition exchange sits on an aggregate (a small per-bucket or
+    one-row table), never directly on full-size rows."""
+    lines = [ln.strip(" +-:") for ln in _plan(getattr(module, name)(spark, odd)).splitlines()]
+    assert any(ln.startswith("Exchange SinglePartition") for ln in lines)
+    for i, ln in enumerate(lines):
+        if ln.startswith("Exchange SinglePartition"):
+            child = next(c for c in lines[i + 1:] if c)
+            assert child.startswith("HashAggregate") or child.startswith("ObjectHashAggregate"), (name, child)
+
+
+def test_total_order_single_partition_only_over_aggregates(spark):
+    from tessera.operators.relational import total_order
+
+    df = spark.createDataFrame([(str(i % 50), "c") for i in range(200)], "order_id string, other string")
+    lines = [ln.strip(" +-:") for ln in _plan(total_order(df, "order_id")).splitlines()]
+    for i, ln in enumerate(lines):
+        if ln.startswith("Exchange SinglePartition"):
+            child = next(c for c in lines[i + 1:] if c)
+            assert child.startswith("HashAggregate"), child
