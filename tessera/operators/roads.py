@@ -100,6 +100,25 @@ def segment_index(links: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE, file
     )
 
 
+def turn_angles(links: DataFrame) -> DataFrame:
+    """Signed turn at every interior vertex, in degrees (left turns positive).
+
+    ``atan2(cross, dot)`` of the incoming and outgoing segment directions; NULL
+    when either segment has zero length. Parts are flattened like the segments.
+    """
+    recs = line_records(links).where(F.size("coords") > 2).select("record_no", "link_id", "coords")
+    n = F.size("coords")
+    trip = F.arrays_zip(F.slice("coords", 1, n - 2).alias("a"), F.slice("coords", 2, n - 2).alias("b"),
+                        F.slice("coords", 3, n - 2).alias("c"))
+    v = recs.select("record_no", "link_id", F.posexplode(trip).alias("i", "t"))
+    ux, uy = F.col("t.b.x") - F.col("t.a.x"), F.col("t.b.y") - F.col("t.a.y")
+    wx, wy = F.col("t.c.x") - F.col("t.b.x"), F.col("t.c.y") - F.col("t.b.y")
+    degenerate = ((ux == 0) & (uy == 0)) | ((wx == 0) & (wy == 0))
+    angle = F.degrees(F.atan2(ux * wy - uy * wx, ux * wx + uy * wy))
+    return v.select("record_no", (F.col("i") + 1).cast("int").alias("vertex_no"), link_id_text().alias("link_id"),
+                    F.when(~degenerate, angle).alias("turn_deg"))
+
+
 def vertex_mesh(links: DataFrame) -> DataFrame:
     """Every vertex of every polyline with its 0-based position and grid id."""
     recs = line_records(links).select("record_no", "link_id", F.posexplode("coords").alias("vertex_no", "p"))

@@ -164,6 +164,24 @@ FROM c WHERE row_from <> row_to OR col_from <> col_to
 GROUP BY ALL
 """
 
+# DuckDB reference for turning angles at interior vertices.
+LINK_TURN_ANGLES_SQL = """
+WITH l AS (
+  SELECT record_no, coalesce(link_id, '') AS link_id, coords FROM road_links
+  WHERE shape_type = 3 AND coords IS NOT NULL AND len(coords) > 2
+), p AS (SELECT *, unnest(range(2, len(coords))) AS i FROM l),
+d AS (
+  SELECT record_no, link_id, i,
+         coords[i].x - coords[i - 1].x AS ux, coords[i].y - coords[i - 1].y AS uy,
+         coords[i + 1].x - coords[i].x AS wx, coords[i + 1].y - coords[i].y AS wy
+  FROM p
+)
+SELECT record_no, CAST(i - 1 AS INTEGER) AS vertex_no, link_id,
+       CASE WHEN (ux = 0 AND uy = 0) OR (wx = 0 AND wy = 0) THEN NULL
+            ELSE degrees(atan2(ux * wy - uy * wx, ux * wx + uy * wy)) END AS turn_deg
+FROM d
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -299,6 +317,12 @@ def mesh_neighbour_flows(spark: SparkSession, base: str) -> DataFrame:
     return roads.cell_flows(roads.link_segments(_links(spark, base)))
 
 
+def link_turn_angles(spark: SparkSession, base: str) -> DataFrame:
+    """Signed turning angle at every interior vertex of every polyline, to spot
+    digitising noise (spikes close to +-180 degrees) and zero-length segments."""
+    return roads.turn_angles(_links(spark, base))
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

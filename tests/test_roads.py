@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
@@ -158,3 +159,13 @@ def test_grid_cell_edges(spark):
     df = spark.createDataFrame([(125.805, 33.005), (125.795, 32.995), (126.975, 37.565)], "x double, y double")
     got = [tuple(r[0]) for r in df.select(grid_cell("x", "y")).collect()]
     assert got == [(0, 0), (-1, -1), (456, 117)]
+
+
+def test_link_turn_angles(spark, odd):
+    assert_same(roads.link_turn_angles(spark, odd), odd, roads.LINK_TURN_ANGLES_SQL)
+
+
+def test_turn_angle_edges(spark):
+    rows = [(0, "a.shp", 3, "1", [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (1.0, 1.0), (0.0, 1.0)], [0])]
+    got = [r.turn_deg for r in ops.turn_angles(spark.createDataFrame(rows, LINK_SCHEMA)).orderBy("vertex_no").collect()]
+    assert got[0] == pytest.approx(90.0) and got[1] is None and got[2] is None
