@@ -1,9 +1,10 @@
 """Text in legacy charsets (such as EUC-KR) decoded to Unicode with ``decode``.
 
-Spark 4 accepts only Unicode and Latin charsets in ``decode`` unless
-``spark.sql.legacy.javaCharsets`` is on. The charset is resolved when the plan
-is analysed, so the setting is switched on while the DataFrame is built and
-restored afterwards.
+Spark 4 accepts only Unicode and Latin charsets unless
+``spark.sql.legacy.javaCharsets`` is on. For ``decode`` the charset is resolved
+when the plan is analysed, so the setting is switched on only while the
+DataFrame is built; the CSV reader checks it when the job runs, so
+:func:`read_csv_charset` leaves it on.
 """
 
 from __future__ import annotations
@@ -58,8 +59,10 @@ def _re(sep: str) -> str:
 
 
 def read_csv_charset(spark: SparkSession, path: str, charset: str, **options: str) -> DataFrame:
-    """CSV files in a legacy charset (read with the charset setting on)."""
-    with java_charsets(spark):
-        df = spark.read.options(encoding=charset, **options).csv(path)
-        df.schema
-    return df
+    """CSV files in a legacy charset.
+
+    The CSV reader checks its charset when the job runs, so this switches
+    ``spark.sql.legacy.javaCharsets`` on for the rest of the session.
+    """
+    spark.conf.set(LEGACY_CHARSETS, "true")
+    return spark.read.options(encoding=charset, **options).csv(path)

@@ -123,3 +123,14 @@ def test_dense_features_from_sparse(spark):
     )
     got = {r.line_no: r.features for r in dense_features(e).collect()}
     assert got == {0: [0.0] * 5, 1: [1.0, 0.0, 0.0, 0.0, 2.0], 2: [0.0, 3.0, -1.0, 0.0]}
+
+
+def test_read_csv_charset(spark, tmp_path):
+    from tessera.sources.charset import read_csv_charset
+
+    d = tmp_path / "kr"
+    d.mkdir()
+    # Made-up place rows for the test, encoded in EUC-KR.
+    (d / "places.csv").write_bytes("0,서울역,중구\n1,부산항,동구\n".encode("euc-kr"))
+    got = [tuple(r) for r in read_csv_charset(spark, str(d), "EUC-KR").orderBy("_c0").collect()]
+    assert got == [("0", "서울역", "중구"), ("1", "부산항", "동구")]
