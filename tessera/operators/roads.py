@@ -119,6 +119,25 @@ def turn_angles(links: DataFrame) -> DataFrame:
                     F.when(~degenerate, angle).alias("turn_deg"))
 
 
+def end_headings(links: DataFrame) -> DataFrame:
+    """Heading (degrees counter-clockwise from east) of each link's first and last
+    segment, with the end points; NULL heading for a zero-length end segment."""
+    recs = line_records(links).where(F.size("coords") > 1)
+    n = F.size("coords")
+
+    def heading(p: F.Column, q: F.Column) -> F.Column:
+        dx, dy = q["x"] - p["x"], q["y"] - p["y"]
+        return F.when((dx != 0) | (dy != 0), F.degrees(F.atan2(dy, dx)))
+
+    first_a, first_b = F.element_at("coords", 1), F.element_at("coords", 2)
+    last_a, last_b = F.element_at("coords", n - 1), F.element_at("coords", n)
+    return recs.select(
+        "record_no", link_id_text().alias("link_id"),
+        first_a["x"].alias("start_x"), first_a["y"].alias("start_y"), heading(first_a, first_b).alias("start_heading"),
+        last_b["x"].alias("end_x"), last_b["y"].alias("end_y"), heading(last_a, last_b).alias("end_heading"),
+    )
+
+
 def vertex_mesh(links: DataFrame) -> DataFrame:
     """Every vertex of every polyline with its 0-based position and grid id."""
     recs = line_records(links).select("record_no", "link_id", F.posexplode("coords").alias("vertex_no", "p"))

@@ -182,6 +182,22 @@ SELECT record_no, CAST(i - 1 AS INTEGER) AS vertex_no, link_id,
 FROM d
 """
 
+# DuckDB reference for end headings of links.
+LINK_DIRECTION_PROFILE_SQL = """
+WITH l AS (
+  SELECT record_no, coalesce(link_id, '') AS link_id, coords, len(coords) AS n FROM road_links
+  WHERE shape_type = 3 AND coords IS NOT NULL AND len(coords) > 1
+)
+SELECT record_no, link_id,
+       coords[1].x AS start_x, coords[1].y AS start_y,
+       CASE WHEN coords[2].x <> coords[1].x OR coords[2].y <> coords[1].y
+            THEN degrees(atan2(coords[2].y - coords[1].y, coords[2].x - coords[1].x)) END AS start_heading,
+       coords[n].x AS end_x, coords[n].y AS end_y,
+       CASE WHEN coords[n].x <> coords[n - 1].x OR coords[n].y <> coords[n - 1].y
+            THEN degrees(atan2(coords[n].y - coords[n - 1].y, coords[n].x - coords[n - 1].x)) END AS end_heading
+FROM l
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -323,6 +339,12 @@ def link_turn_angles(spark: SparkSession, base: str) -> DataFrame:
     return roads.turn_angles(_links(spark, base))
 
 
+def link_direction_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Start and end point and heading of every link, for matching links that
+    continue each other."""
+    return roads.end_headings(_links(spark, base))
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

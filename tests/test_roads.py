@@ -169,3 +169,7 @@ def test_turn_angle_edges(spark):
     rows = [(0, "a.shp", 3, "1", [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (1.0, 1.0), (0.0, 1.0)], [0])]
     got = [r.turn_deg for r in ops.turn_angles(spark.createDataFrame(rows, LINK_SCHEMA)).orderBy("vertex_no").collect()]
     assert got[0] == pytest.approx(90.0) and got[1] is None and got[2] is None
+
+
+def test_link_direction_profile(spark, odd):
+    assert_same(roads.link_direction_profile(spark, odd), odd, roads.LINK_DIRECTION_PROFILE_SQL)
