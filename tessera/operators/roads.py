@@ -138,6 +138,25 @@ def end_headings(links: DataFrame) -> DataFrame:
     )
 
 
+def node_degrees(links: DataFrame, digits: int = 6) -> DataFrame:
+    """Per link end point (rounded to ``digits`` decimals): links starting there,
+    links ending there, and its grid mesh id. An aggregate only; no link pairs are
+    formed."""
+    recs = line_records(links).where(F.size("coords") > 1)
+    first, last = F.element_at("coords", 1), F.element_at("coords", -1)
+    ends = recs.select(
+        F.explode(F.array(
+            F.struct(F.round(first["x"], digits).alias("x"), F.round(first["y"], digits).alias("y"),
+                     F.lit(1).alias("s"), F.lit(0).alias("e")),
+            F.struct(F.round(last["x"], digits).alias("x"), F.round(last["y"], digits).alias("y"),
+                     F.lit(0).alias("s"), F.lit(1).alias("e")),
+        )).alias("p")
+    )
+    nodes = ends.groupBy(F.col("p.x").alias("x"), F.col("p.y").alias("y")).agg(
+        F.sum("p.s").cast("long").alias("starts"), F.sum("p.e").cast("long").alias("ends"))
+    return nodes.withColumn("mesh", mesh_id("x", "y"))
+
+
 def vertex_mesh(links: DataFrame) -> DataFrame:
     """Every vertex of every polyline with its 0-based position and grid id."""
     recs = line_records(links).select("record_no", "link_id", F.posexplode("coords").alias("vertex_no", "p"))

@@ -198,6 +198,20 @@ SELECT record_no, link_id,
 FROM l
 """
 
+# DuckDB reference for link end point degrees.
+LINK_NODE_DEGREE_SQL = """
+WITH l AS (
+  SELECT coords FROM road_links WHERE shape_type = 3 AND coords IS NOT NULL AND len(coords) > 1
+), e AS (
+  SELECT round(coords[1].x, 6) AS x, round(coords[1].y, 6) AS y, 1 AS s, 0 AS e FROM l
+  UNION ALL
+  SELECT round(coords[len(coords)].x, 6), round(coords[len(coords)].y, 6), 0, 1 FROM l
+)
+SELECT x, y, CAST(sum(s) AS BIGINT) AS starts, CAST(sum(e) AS BIGINT) AS ends,
+       CAST(trunc((floor(y * 100) / 100 - 33.0) * 5300 + (floor(x * 100) / 100 - 125.8) * 100) AS BIGINT) AS mesh
+FROM e GROUP BY x, y
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -345,6 +359,11 @@ def link_direction_profile(spark: SparkSession, base: str) -> DataFrame:
     return roads.end_headings(_links(spark, base))
 
 
+def link_node_degree(spark: SparkSession, base: str) -> DataFrame:
+    """How many links start and end at each link end point (a road node)."""
+    return roads.node_degrees(_links(spark, base))
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

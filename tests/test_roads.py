@@ -173,3 +173,7 @@ def test_turn_angle_edges(spark):
 
 def test_link_direction_profile(spark, odd):
     assert_same(roads.link_direction_profile(spark, odd), odd, roads.LINK_DIRECTION_PROFILE_SQL)
+
+
+def test_link_node_degree(spark, odd):
+    assert_same(roads.link_node_degree(spark, odd), odd, roads.LINK_NODE_DEGREE_SQL)
