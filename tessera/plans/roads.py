@@ -212,6 +212,13 @@ SELECT x, y, CAST(sum(s) AS BIGINT) AS starts, CAST(sum(e) AS BIGINT) AS ends,
 FROM e GROUP BY x, y
 """
 
+# DuckDB reference for dangling link ends per mesh id.
+DANGLING_LINK_ENDS_SQL = f"""
+SELECT mesh, count(*) AS dangling_ends, CAST(sum(starts) AS BIGINT) AS dangling_starts,
+       CAST(sum(ends) AS BIGINT) AS dangling_finishes
+FROM ({LINK_NODE_DEGREE_SQL}) WHERE starts + ends = 1 GROUP BY mesh
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -364,6 +371,15 @@ def link_node_degree(spark: SparkSession, base: str) -> DataFrame:
     return roads.node_degrees(_links(spark, base))
 
 
+def dangling_link_ends(spark: SparkSession, base: str) -> DataFrame:
+    """Link end points that no other link starts or ends at, counted per mesh id:
+    a completeness check of the network (dead ends and digitising gaps)."""
+    nodes = roads.node_degrees(_links(spark, base))
+    return nodes.where((F.col("starts") + F.col("ends")) == 1).groupBy("mesh").agg(
+        F.count("*").alias("dangling_ends"), F.sum("starts").alias("dangling_starts"),
+        F.sum("ends").alias("dangling_finishes"))
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

@@ -177,3 +177,7 @@ def test_link_direction_profile(spark, odd):
 
 def test_link_node_degree(spark, odd):
     assert_same(roads.link_node_degree(spark, odd), odd, roads.LINK_NODE_DEGREE_SQL)
+
+
+def test_dangling_link_ends(spark, odd):
+    assert_same(roads.dangling_link_ends(spark, odd), odd, roads.DANGLING_LINK_ENDS_SQL)
