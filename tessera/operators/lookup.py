@@ -107,3 +107,23 @@ def speed_profile(enriched: DataFrame) -> DataFrame:
             F.count_distinct("roadname").alias("roads"),
         )
     )
+
+
+def speed_coverage(segments: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per start mesh id: total planar segment length, the part with a usable
+    whole-number speed limit, and its share (NULL when the total is 0)."""
+    from tessera.functions.geo import planar_length
+
+    seg = segments.select(
+        link_number().alias("mapid"), F.col("mesh1").alias("mesh"),
+        planar_length("vtx_1", "vty_1", "vtx_2", "vty_2").alias("length"),
+    )
+    limits = snapshot.select("mapid", to_whole_or_null("speedlimit").alias("_limit"))
+    keyed = seg.where(F.col("mapid").isNotNull()).join(limits, "mapid", "left")
+    unkeyed = seg.where(F.col("mapid").isNull()).withColumn("_limit", F.lit(None).cast("long"))
+    rows = keyed.unionByName(unkeyed)
+    out = rows.groupBy("mesh").agg(
+        F.sum("length").alias("length"),
+        F.coalesce(F.sum(F.when(F.col("_limit").isNotNull(), F.col("length"))), F.lit(0.0)).alias("limited_length"),
+    )
+    return out.withColumn("limited_share", F.try_divide(F.col("limited_length"), F.col("length")))

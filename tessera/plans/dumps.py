@@ -198,6 +198,21 @@ SELECT mesh, count(*) AS segments, count(lim) AS with_limit, min(lim) AS min_lim
 FROM l GROUP BY mesh
 """
 
+# DuckDB reference: length share with a usable speed limit per mesh.
+SEGMENT_SPEED_COVERAGE_SQL = _ENRICH_CTE + f""",
+c AS (
+  SELECT k.mesh1 AS mesh,
+         sqrt(pow(k.vtx_2 - k.vtx_1, 2) + pow(k.vty_2 - k.vty_1, 2)) AS length,
+         regexp_full_match(regexp_replace(snap.speedlimit, {_TRIM}, '', 'g'), '[+-]?[0-9]+') AS usable
+  FROM k LEFT JOIN snap ON k.mapid = snap.mapid
+)
+SELECT mesh, sum(length) AS length,
+       coalesce(sum(CASE WHEN usable THEN length END), 0.0) AS limited_length,
+       CASE WHEN sum(length) <> 0 THEN coalesce(sum(CASE WHEN usable THEN length END), 0.0) / sum(length) END
+         AS limited_share
+FROM c GROUP BY mesh
+"""
+
 SEGMENT_CSV_SCHEMA = StructType(
     [
         StructField("segment_id", LongType()),
@@ -344,6 +359,12 @@ def unmatched_segment_links(spark: SparkSession, base: str) -> DataFrame:
     return lookup.unmatched_links(dump.parse_segments(_dump(spark, base)), snap)
 
 
+def segment_speed_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Share of dumped segment length per start mesh id that has a usable speed limit."""
+    snap = lookup.attribute_snapshot(_mapdata(spark, base))
+    return lookup.speed_coverage(dump.parse_segments(_dump(spark, base)), snap)
+
+
 def mesh_speed_profile(spark: SparkSession, base: str) -> DataFrame:
     """Posted speed limits of dumped segments per start mesh id."""
     snap = lookup.attribute_snapshot(_mapdata(spark, base))
