@@ -213,6 +213,21 @@ SELECT mesh, sum(length) AS length,
 FROM c GROUP BY mesh
 """
 
+# DuckDB reference: road names that disagree between link records and the attribute table.
+ROAD_NAME_CONFLICTS_SQL = f"""
+WITH snap AS ({MAPDATA_SNAPSHOT_SQL}),
+l AS (
+  SELECT CASE WHEN regexp_full_match(regexp_replace(link_id, {_TRIM}, '', 'g'), '[+-]?[0-9]+')
+              THEN TRY_CAST(regexp_replace(link_id, {_TRIM}, '', 'g') AS BIGINT) END AS mapid,
+         road_name
+  FROM road_links WHERE road_name IS NOT NULL
+),
+n AS (SELECT mapid, road_name, count(*) AS records FROM l WHERE mapid IS NOT NULL GROUP BY mapid, road_name)
+SELECT n.mapid, n.road_name AS link_road_name, snap.roadname AS table_road_name, n.records
+FROM n JOIN snap ON n.mapid = snap.mapid
+WHERE snap.roadname IS NOT NULL AND snap.roadname <> n.road_name
+"""
+
 SEGMENT_CSV_SCHEMA = StructType(
     [
         StructField("segment_id", LongType()),
@@ -365,6 +380,22 @@ def segment_speed_coverage(spark: SparkSession, base: str) -> DataFrame:
     return lookup.speed_coverage(dump.parse_segments(_dump(spark, base)), snap)
 
 
+def road_name_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Link numbers whose road name on the link records differs from the attribute
+    table's (the value the lookup keeps), with how many records carry that name.
+
+    Link records are first reduced to distinct (number, name) pairs, so a link id
+    repeated on many records meets the table once.
+    """
+    links = read_table(spark, base, "road_links").where(F.col("road_name").isNotNull())
+    names = links.select(lookup.link_number().alias("mapid"), "road_name").where(F.col("mapid").isNotNull()).groupBy(
+        "mapid", "road_name").agg(F.count("*").alias("records"))
+    snap = lookup.attribute_snapshot(_mapdata(spark, base)).where(F.col("roadname").isNotNull())
+    j = names.join(snap.select("mapid", F.col("roadname").alias("table_road_name")), "mapid")
+    return j.where(F.col("table_road_name") != F.col("road_name")).select(
+        "mapid", F.col("road_name").alias("link_road_name"), "table_road_name", "records")
+
+
 def mesh_speed_profile(spark: SparkSession, base: str) -> DataFrame:
     """Posted speed limits of dumped segments per start mesh id."""
     snap = lookup.attribute_snapshot(_mapdata(spark, base))

@@ -134,7 +134,7 @@ def test_segment_csv_round_trip(spark, odd, tmp_path):
     "trim_lines", "drop_short_lines", "skip_preamble", "dump_to_value_list", "dump_to_segment_csv",
     "dump_file_compare", "dump_line_index", "pair_dump_lines_by_position", "mapdata_snapshot",
     "duplicate_mapdata_keys", "segment_speed_enrichment", "unmatched_segment_links", "mesh_speed_profile",
-    "segment_dump_merge", "dump_pair_difference", "segment_speed_coverage",
+    "segment_dump_merge", "dump_pair_difference", "segment_speed_coverage", "road_name_conflicts",
 ])
 def test_matches_reference(spark, odd, name):
     sql = getattr(dumps, {
