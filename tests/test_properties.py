@@ -72,3 +72,41 @@ def test_running_offsets_match_brute_force(spark, keys, size, parts, restart):
         acc += w
         prev_f = f
     assert {(r.f, r.k): r.off for r in got} == want
+
+
+def _java_split(text: str) -> list[str]:
+    if text == "":
+        return [""]
+    parts = text.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def _java_trim(text: str) -> str:
+    start, end = 0, len(text)
+    while start < end and ord(text[start]) <= 0x20:
+        start += 1
+    while end > start and ord(text[end - 1]) <= 0x20:
+        end -= 1
+    return text[start:end]
+
+
+odd_text = st.text(alphabet=st.sampled_from([",", "a", " ", "\t", "\x00", "\x1f", "가", "　", "\r", "\n"]),
+                   max_size=12)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(odd_text, min_size=1, max_size=20))
+def test_split_and_trim_match_jvm_semantics(spark, texts):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.text import java_trim
+    from tessera.sources.charset import split_fields
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.s, r.tr) for r in df.select("i", split_fields(F.col("t")).alias("s"),
+                                                java_trim("t").alias("tr")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i][0] == _java_split(t), (t, got[i][0])
+        assert got[i][1] == _java_trim(t), (t, got[i][1])
