@@ -110,3 +110,34 @@ def test_split_and_trim_match_jvm_semantics(spark, texts):
     for i, t in enumerate(texts):
         assert got[i][0] == _java_split(t), (t, got[i][0])
         assert got[i][1] == _java_trim(t), (t, got[i][1])
+
+
+segment = st.tuples(
+    st.integers(1, 10**9),
+    st.text(alphabet=st.sampled_from(list("0123456789,;' ab")), max_size=10),
+    *[st.integers(-10**9, 10**9).map(lambda v: v / 1e6) for _ in range(4)],
+    st.integers(-10**5, 10**5), st.integers(-10**5, 10**5),
+)
+
+
+def _sql_quote(text: str, doubled: bool) -> str:
+    """Quote as SQL text: quotes doubled, or backslash-escaped (with backslashes escaped)."""
+    if doubled:
+        return "'" + text.replace("'", "''") + "'"
+    return "'" + text.replace(chr(92), chr(92) * 2).replace("'", chr(92) + "'") + "'"
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(segs=st.lists(segment, min_size=1, max_size=12), per_line=st.integers(1, 3), doubled=st.booleans())
+def test_dump_parse_round_trip(spark, segs, per_line, doubled):
+    from tessera.operators.dump import VERTEX_PREFIX, parse_segments
+
+    def tup(s):
+        sid, lid, x1, y1, x2, y2, m1, m2 = s
+        return f"({sid},{_sql_quote(lid, doubled)},{x1!r},{y1!r},{x2!r},{y2!r},{m1},{m2})"
+
+    lines = [f"{VERTEX_PREFIX} " + ",".join(tup(s) for s in segs[i:i + per_line]) + ";"
+             for i in range(0, len(segs), per_line)]
+    df = spark.createDataFrame([("f_a.sql", i, ln) for i, ln in enumerate(lines)], "file string, line_no long, line string")
+    got = sorted(tuple(r)[2:] for r in parse_segments(df).collect())
+    assert got == sorted(segs)
