@@ -219,6 +219,12 @@ SELECT mesh, count(*) AS dangling_ends, CAST(sum(starts) AS BIGINT) AS dangling_
 FROM ({LINK_NODE_DEGREE_SQL}) WHERE starts + ends = 1 GROUP BY mesh
 """
 
+# DuckDB reference for near-reversals at interior vertices.
+LINK_TURN_SPIKES_SQL = f"""
+SELECT record_no, vertex_no, link_id, turn_deg FROM ({LINK_TURN_ANGLES_SQL})
+WHERE abs(turn_deg) >= 170
+"""
+
 # DuckDB reference for segments crossing mesh ids.
 CROSS_MESH_SEGMENTS_SQL = (
     _SEGMENTS_WITH_RECORD
@@ -380,6 +386,12 @@ def dangling_link_ends(spark: SparkSession, base: str) -> DataFrame:
         F.sum("ends").alias("dangling_finishes"))
 
 
+def link_turn_spikes(spark: SparkSession, base: str, min_turn: float = 170.0) -> DataFrame:
+    """Interior vertices where a link almost reverses (|turn| >= ``min_turn`` degrees):
+    a digitising-error report."""
+    return roads.turn_angles(_links(spark, base)).where(F.abs("turn_deg") >= min_turn)
+
+
 def mesh_link_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Segment ends and distinct links per mesh id, counting both ends of every segment."""
     return roads.mesh_link_coverage(roads.link_segments(_links(spark, base)))

@@ -181,3 +181,7 @@ def test_link_node_degree(spark, odd):
 
 def test_dangling_link_ends(spark, odd):
     assert_same(roads.dangling_link_ends(spark, odd), odd, roads.DANGLING_LINK_ENDS_SQL)
+
+
+def test_link_turn_spikes(spark, odd):
+    assert_same(roads.link_turn_spikes(spark, odd), odd, roads.LINK_TURN_SPIKES_SQL)
