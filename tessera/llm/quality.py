@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text import packed, strip_blanks, words
+from tessera.llm.text import packed, settled, strip_blanks, words
 from tessera.session import read_table
 
 #: Frequent function words of English, German, French and Spanish.
@@ -93,7 +93,7 @@ def measured(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFra
     )
     return _repeat_words(rows).select(
         "doc",
-        F.size("words").cast("long").alias("n_words"),
+        settled(F.size("words").cast("long")).alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         F.size("lines").cast("long").alias("n_lines"),

@@ -43,3 +43,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     fields = docs.schema["doc"].dataType.names
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return docs.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in fields])
+
+
+def settled(value: Column) -> Column:
+    """``value``, computed before any filter on it.
+
+    Spark moves filters below projections and copies the expressions there, into loops over
+    arrays too. It doesn't do so where one of them may not be deterministic.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
