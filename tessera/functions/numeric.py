@@ -18,8 +18,9 @@ def _col(c: Column | str) -> Column:
 
 
 def to_double_or_null(c: Column | str) -> Column:
-    """Text read as a double after trimming blanks; anything else gives NULL."""
-    return java_trim(_col(c)).try_cast("double")
+    """Decimal text (trimmed) as a double; anything else, such as ``5d`` or ``inf``, gives NULL."""
+    t = java_trim(_col(c))
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def to_double_or_zero(c: Column | str) -> Column:

@@ -17,19 +17,21 @@ from tessera.operators.indexing import DEFAULT_BUCKET_SIZE, bucket_of, running_o
 # Statement prefix of the segment table rows in a dump.
 VERTEX_PREFIX = "INSERT INTO `vertexdata` VALUES"
 
-_INT = r"[+-]?[0-9]+"
-_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_STR = r"'((?:[^'\\]|\\.|'')*)'"
-_S = r"\s*"
+# Possessive quantifiers keep the matcher from recursing, so neither the number of tuples in a
+# statement nor the length of a quoted text is limited.
+_INT = r"[+-]?[0-9]++"
+_NUM = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
+_STR = r"'([^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+)'"
+_S = r"\s*+"
 # One eight-field tuple: (segment_id,'link_id',vtx_1,vty_1,vtx_2,vty_2,mesh1,mesh2).
 TUPLE_PATTERN = (
-    r"\(" + _S + f"({_INT})" + _S + "," + _S + _STR
+    r"(?s)\(" + _S + f"({_INT})" + _S + "," + _S + _STR
     + "".join(_S + "," + _S + f"({_NUM})" for _ in range(4))
     + "".join(_S + "," + _S + f"({_INT})" for _ in range(2))
     + _S + r"\)"
 )
-# A whole value list: one or more tuples separated by commas.
-VALUES_PATTERN = r"^\s*" + TUPLE_PATTERN + r"(?:\s*,\s*" + TUPLE_PATTERN + r")*\s*$"
+# The whole numbers of a tuple by their group in the pattern.
+_INT_GROUPS = (1, 7, 8)
 
 PAIR_SUFFIX = r"_[ab]\.sql$"
 
@@ -55,7 +57,7 @@ def value_list(lines: DataFrame) -> DataFrame:
     Only lines that start exactly with the prefix count. The statement-ending
     ';' (the last one, possibly followed by blanks) becomes ','.
     """
-    rest = F.substring(F.col("line"), len(VERTEX_PREFIX) + 1, 1 << 30)
+    rest = F.expr(f"substring(line, {len(VERTEX_PREFIX) + 1})")
     return lines.where(F.col("line").startswith(VERTEX_PREFIX)).select(
         "file", "line_no", F.regexp_replace(rest, r";([\x00-\x20]*)$", ",$1").alias("text")
     )
@@ -63,15 +65,27 @@ def value_list(lines: DataFrame) -> DataFrame:
 
 def _unquote(raw: Column) -> Column:
     """Undo SQL quoting inside a quoted value: '' and backslash escapes."""
-    return F.regexp_replace(F.regexp_replace(raw, "''", "'"), r"\\(.)", "$1")
+    return F.regexp_replace(F.regexp_replace(raw, "''", "'"), r"(?s)\\(.)", "$1")
 
 
 def classify_vertex_lines(lines: DataFrame) -> DataFrame:
     """Tag segment-table statements: ``_is_vertex`` and whether the value list parses."""
     t = java_trim("line")
-    body = F.regexp_extract(t, r"^INSERT INTO `vertexdata` VALUES(.*);$", 1)
+    body = F.regexp_extract(t, r"(?s)^INSERT INTO `vertexdata` VALUES(.*);\z", 1)
     is_vertex = t.startswith(VERTEX_PREFIX)
-    ok = is_vertex & t.endswith(";") & body.rlike(VALUES_PATTERN)
+    # With each tuple replaced by x and blanks removed, a value list reads x,x,... and has no other x.
+    outline = F.regexp_replace(F.regexp_replace(body, TUPLE_PATTERN, "x"), r"\s+", "")
+    only_tuples = outline.rlike(r"^x(?:,x)*+\z") & (
+        F.length(outline) == 2 * F.regexp_count(body, F.lit(TUPLE_PATTERN)) - 1
+    )
+    # Only a run of 19 digits or more can exceed a 64-bit number.
+    fits = ~body.rlike("[0-9]{19}")
+    whole = F.lit(True)
+    for group in _INT_GROUPS:
+        whole = whole & F.forall(
+            F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), F.lit(group)), lambda n: n.try_cast("long").isNotNull()
+        )
+    ok = is_vertex & t.endswith(";") & only_tuples & (fits | whole)
     return lines.select("*", is_vertex.alias("_is_vertex"), ok.alias("_parses"), body.alias("_body"))
 
 
@@ -85,8 +99,8 @@ def parse_segments(lines: DataFrame, keep_tuple_no: bool = False) -> DataFrame:
     # Each tuple already matched the full pattern, so its layout is known: the
     # quoted link id is the only quoted text, and with it, blanks and brackets
     # removed the rest splits on commas into the seven numbers.
-    link = F.regexp_extract("_t", _STR, 1)
-    nums = F.split(F.regexp_replace("_t", _STR + r"|[\s()]", ""), ",")
+    link = F.regexp_extract("_t", "(?s)" + _STR, 1)
+    nums = F.split(F.regexp_replace("_t", "(?s)" + _STR + r"|[\s()]", ""), ",")
     cols = [
         "file", "line_no",
         nums.getItem(0).cast("long").alias("segment_id"),

@@ -94,7 +94,7 @@ def unmatched_links(segments: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def speed_profile(enriched: DataFrame) -> DataFrame:
     """Per start mesh id: segments, rows with a usable whole-number limit, its range and mean, roads."""
-    limit = to_whole_or_null("speedlimit").cast("int")
+    limit = to_whole_or_null("speedlimit").try_cast("int")
     return (
         enriched.select("mesh", limit.alias("limit"), "roadname")
         .groupBy("mesh")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import features, metrics, stats
 from tessera.session import read_table
+from tessera.sources.csv import every_value_present
 
 # Columns in the order of the headerless car file.
 CAR_COLUMNS = ["mpg", "displacement", "hp", "torque", "cratio", "raratio", "carb_barrels", "no_of_speed",
@@ -96,10 +97,10 @@ def car_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 def car_examples_with_bias(spark: SparkSession, base: str) -> DataFrame:
     """mpg as label and the eleven features plus a constant 1.0; a NULL fails the job."""
-    cars = _cars(spark, base)
+    cars = _cars(spark, base).where(every_value_present(["mpg", *CAR_FEATURES]))
     return cars.select(
         "car_id",
-        F.coalesce(F.col("mpg").cast("double"), F.raise_error(F.lit("NULL label"))).alias("label"),
+        F.col("mpg").cast("double").alias("label"),
         features.feature_array(CAR_FEATURES, bias=True, strict=True).alias("features"),
     )
 

@@ -3,6 +3,7 @@ attribute table (``mapdata``)."""
 
 from __future__ import annotations
 
+import re
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ def _q(s: str) -> str:
 
 
 _TRIM = _q(r"^[\x00-\x20]+|[\x00-\x20]+$")
-_TUPLE = _q(dump.TUPLE_PATTERN)
-_VALUES = _q(dump.VALUES_PATTERN)
+# DuckDB's patterns never backtrack and know no possessive quantifiers.
+_PLAIN = re.sub(r"(?<=[*+?])\+", "", dump.TUPLE_PATTERN)
+_TUPLE = _q(_PLAIN)
+_VALUES = _q(rf"\s*{_PLAIN}(?:\s*,\s*{_PLAIN})*\s*")
 
 # DuckDB reference: trimmed lines.
 TRIM_LINES_SQL = f"SELECT file, line_no, regexp_replace(line, {_TRIM}, '', 'g') AS line FROM segment_dump"

@@ -20,6 +20,7 @@ ORDER_REPORT_QUERY = """
 SELECT order_id, customer_id, employee_id, order_date, ship_country
 FROM order_rows
 WHERE try_cast(regexp_replace(employee_id, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', '') AS DOUBLE) = :employee
+  AND regexp_replace(employee_id, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', '') RLIKE '^[-+.0-9eE]+$'
   AND ship_country = :country
 """
 

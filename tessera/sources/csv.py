@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,19 +23,25 @@ def read_csv_header(spark: SparkSession, path: str, null_value: str | None = Non
     return reader.csv(path)
 
 
+def every_value_present(columns: Sequence[str]) -> Column:
+    """A filter condition that holds for every row and fails the job at a NULL in ``columns``."""
+    present = F.lit(True)
+    for name in columns:
+        missing = F.raise_error(F.lit(f"empty or missing value in column {name}")).cast("boolean")
+        present = present & F.when(F.col(name).isNotNull(), True).otherwise(missing)
+    return present
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Headerless CSV typed by position; any malformed, missing or empty value fails the job.
 
     ``FAILFAST`` rejects text that does not parse and lines with the wrong
     number of fields; the reader would still turn an empty field into NULL,
-    so every column is guarded with ``raise_error``.
+    so every column is guarded with ``raise_error``. The guard is a filter, which
+    Spark keeps even if a job uses none of the columns.
     """
     df = spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
-    guarded = [
-        F.coalesce(F.col(f.name), F.raise_error(F.lit(f"empty or missing value in column {f.name}"))).alias(f.name)
-        for f in schema.fields
-    ]
-    return df.select(*guarded)
+    return df.where(every_value_present(df.columns))
 
 
 def read_double_colon(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

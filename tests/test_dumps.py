@@ -141,3 +141,26 @@ def test_matches_reference(spark, odd, name):
         "pair_dump_lines_by_position": "PAIR_DUMP_LINES_SQL",
     }.get(name, name.upper() + "_SQL"))
     assert_same(getattr(dumps, name)(spark, odd), odd, sql)
+
+
+def _insert(*tuples: str) -> str:
+    return "INSERT INTO `vertexdata` VALUES" + ",".join(tuples) + ";"
+
+
+def test_long_statements(spark):
+    """Statements made up for the test: many tuples, a long id, escapes, and ones that do not parse."""
+    good = "(1,'7',126.5,37.5,126.6,37.6,1,2)"
+    lines = [
+        _insert(*[good] * 20000),
+        _insert(good.replace("7'", "7" * 100000 + "'")),
+        _insert(good.replace("7'", r"\'" * 5000 + "'")),
+        _insert(good.replace("7'", "7\r8'")),
+        _insert(good, "(1,'7',126.5)", good),
+        _insert(good, "x"),
+        _insert(good.replace("(1,", "(12345678901234567890,")),
+    ]
+    rows = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "file string, line_no long, line string")
+    parsed = {r["line_no"]: (r["n"], r["size"]) for r in dump.parse_segments(rows).groupBy("line_no").agg(
+        F.count("*").alias("n"), F.max(F.length("link_id")).alias("size")).collect()}
+    assert parsed == {0: (20000, 1), 1: (1, 100000), 2: (1, 5000), 3: (1, 3)}
+    assert {r["line_no"] for r in dump.quarantine(rows).collect()} == {4, 5, 6}

@@ -72,3 +72,10 @@ def test_order_report_over_csv(spark, tmp_path):
     got = orders.order_report_csv(spark, str(d)).collect()
     assert sorted(r.order_id for r in got) == ["1", "2", "6"]
     assert {r.employee_id for r in got} == {"5", " 5", "5.0"}
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from tessera.functions.numeric import to_double_or_null
+
+    rows = spark.createDataFrame([(t,) for t in ["5d", "4f", "-inf", "0x1p1", " 4.5 ", "1e2", "", None]], "t string")
+    assert [r[0] for r in rows.select(to_double_or_null("t")).collect()] == [None] * 4 + [4.5, 100.0, None, None]

@@ -134,3 +134,13 @@ def test_read_csv_charset(spark, tmp_path):
     (d / "places.csv").write_bytes("0,서울역,중구\n1,부산항,동구\n".encode("euc-kr"))
     got = [tuple(r) for r in read_csv_charset(spark, str(d), "EUC-KR").orderBy("_c0").collect()]
     assert got == [("0", "서울역", "중구"), ("1", "부산항", "동구")]
+
+
+def test_counting_finds_missing_values(spark, tmp_path):
+    from tessera.sources.csv import read_csv_typed
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    (tmp_path / "t.csv").write_text("1,2\n3,\n")
+    schema = StructType([StructField("a", LongType()), StructField("b", LongType())])
+    with pytest.raises(Exception, match="missing value in column b"):
+        read_csv_typed(spark, str(tmp_path), schema).count()
