@@ -97,7 +97,7 @@ def car_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 def car_examples_with_bias(spark: SparkSession, base: str) -> DataFrame:
     """mpg as label and the eleven features plus a constant 1.0; a NULL fails the job."""
-    cars = _cars(spark, base).where(every_value_present(["mpg", *CAR_FEATURES]))
+    cars = _cars(spark, base).where(every_value_present(["mpg", *CAR_FEATURES], "NULL feature value"))
     return cars.select(
         "car_id",
         F.col("mpg").cast("double").alias("label"),

@@ -23,11 +23,11 @@ def read_csv_header(spark: SparkSession, path: str, null_value: str | None = Non
     return reader.csv(path)
 
 
-def every_value_present(columns: Sequence[str]) -> Column:
+def every_value_present(columns: Sequence[str], fault: str = "empty or missing value") -> Column:
     """A filter condition that holds for every row and fails the job at a NULL in ``columns``."""
     present = F.lit(True)
     for name in columns:
-        missing = F.raise_error(F.lit(f"empty or missing value in column {name}")).cast("boolean")
+        missing = F.raise_error(F.lit(f"{fault} in column {name}")).cast("boolean")
         present = present & F.when(F.col(name).isNotNull(), True).otherwise(missing)
     return present
 

@@ -102,6 +102,8 @@ def test_car_examples_fail_on_null(spark, tmp_path):
     spark.createDataFrame(vals, schema).write.parquet(path)
     with pytest.raises(Exception, match="NULL feature value"):
         cars.car_examples_with_bias(spark, str(tmp_path)).collect()
+    with pytest.raises(Exception, match="NULL feature value"):
+        cars.car_examples_with_bias(spark, str(tmp_path)).count()
     assert row
 
 
