@@ -21,6 +21,8 @@ from tessera.session import read_table, run_dir
 CHUNKS, CHUNK = 12, 5
 #: Bits of a MinHash value; the four values of a key fill 64.
 BITS = 16
+#: 64-bit words of the map on which each shingle of a set marks one place.
+MAP = 32
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, CHUNKS * CHUNK, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -57,9 +59,18 @@ def _profiled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set1", "set2", "keys"])
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    places = np.zeros(MAP * 64, bool)
+    places[shingles % np.uint64(MAP * 64)] = True
+    return np.packbits(places).view(np.int64)
+
+
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch["doc_id"], "shingles": [shingle_hashes(t).view(np.int64) for t in batch["text"]]})
+        found = [shingle_hashes(t) for t in batch["text"]]
+        yield pd.DataFrame({
+            "id": batch["doc_id"], "shingles": [f.view(np.int64) for f in found], "marks": [_marks(f) for f in found],
+        })
 
 
 class _Store:
@@ -132,7 +143,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     A large group is not compared pair by pair. Documents that share a key are compared with the
     most central of them first; only those that this leaves in different groups are compared
-    with each other, and of them only those whose shingles occur elsewhere often enough.
+    with each other, and of them only those whose shingles occur elsewhere often enough and
+    whose maps of shingles don't already differ in too many places.
     """
     store = _Store(docs.sparkSession)
     docs = docs.where("doc_id is not null").select("doc_id", "text")
@@ -150,7 +162,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     met = store(keyed.join(met, "key"))
 
     ids = met.select("id").distinct()
-    sets = store(docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").mapInPandas(_sets, "id long, shingles array<long>"))
+    sets = store(docs.join(ids, docs["doc_id"] == ids["id"], "left_semi").mapInPandas(_sets, "id long, shingles array<long>, marks array<long>"))
     sets = sets.dropDuplicates(["id"])
     central = met.groupBy("id").agg(F.sum("met").alias("central"))
     hubs = met.join(central, "id").groupBy("key").agg(
@@ -164,14 +176,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
     rest = labelled.join(mixed.select("key"), "key")
     common = _common(rest.select("id", "n_shingles").distinct(), sets)
-    rest = rest.join(common.where(100 * F.col("common") >= percent * F.col("n_shingles")).select("id", "common"), "id")
-    sides = [rest.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n_shingles", "label", "common")]) for s in "ab"]
+    likely = common.where(100 * F.col("common") >= percent * F.col("n_shingles")).select("id", "common")
+    rest = rest.join(likely.join(sets.select("id", "marks"), "id"), "id")
+    columns = ("id", "n_shingles", "label", "common", "marks")
+    sides = [rest.select("key", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab"]
+    total = F.col("n_shingles_a") + F.col("n_shingles_b")
     # What two documents share is at most what each shares with any other.
     most = F.least("common_a", "common_b")
+    # Each place marked for one of them only stands for a shingle, or more, that the other lacks.
+    differ = F.aggregate(
+        F.zip_with("marks_a", "marks_b", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x
+    )
     apart = sides[0].join(sides[1], "key").where(
         (F.col("label_a") < F.col("label_b"))
-        & (100 * most >= percent * (F.col("n_shingles_a") + F.col("n_shingles_b") - most))
-        & (100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+        & (100 * most >= percent * (total - most))
+        & ((100 + percent) * differ <= (100 - percent) * total)
     ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     more = store(_confirmed(apart, sets, percent))
     grouped = components(links.unionByName(more), store)
