@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,37 +48,40 @@ def link_number(c: str = "link_id") -> F.Column:
     return to_whole_or_null(c)
 
 
+def _left_join(rows: DataFrame, attrs: DataFrame, spread: Sequence[str], how: str = "left") -> DataFrame:
+    """``rows`` joined to ``attrs`` on ``mapid``, reading ``rows`` once.
+
+    Rows without a link number match nothing. Their join key is a hash of the ``spread``
+    columns, so they don't pile up in one task.
+    """
+    key = F.coalesce("mapid", F.xxhash64(*spread))
+    found = attrs.withColumnRenamed("mapid", "_mapid")
+    return rows.join(found, (key == F.col("_mapid")) & F.col("mapid").isNotNull(), how).drop("_mapid")
+
+
 def enrich(segments: DataFrame, snapshot: DataFrame, on_missing: str = "error") -> DataFrame:
     """Attach speed limit and road name to each segment's first endpoint.
 
-    Rows whose link id is not a number never enter the join (a NULL key would
-    pile every such row into one task); they are handled like misses.
+    Rows whose link id is not a number are handled like misses. ``segments`` may come from
+    dumps or from a segment CSV; ``file`` and ``line_no`` are passed on where they exist.
     ``on_missing``: ``error`` fails the job on the first miss, ``drop`` removes
     misses, ``keep`` keeps them with NULL attributes.
     """
     if on_missing not in ON_MISSING:
         raise ValueError(f"on_missing must be one of {ON_MISSING}, not {on_missing!r}")
+    place = [c for c in ("file", "line_no") if c in segments.columns]
     seg = segments.select(
-        "file", "line_no", "segment_id", link_number().alias("mapid"),
+        *place, "segment_id", link_number().alias("mapid"),
         F.col("vtx_1").alias("vtx_x"), F.col("vty_1").alias("vtx_y"), F.col("mesh1").alias("mesh"),
     )
     attrs = snapshot.select("mapid", "speedlimit", "roadname", F.lit(True).alias("_hit"))
     how = "inner" if on_missing == "drop" else "left"
-    keyed = seg.where(F.col("mapid").isNotNull()).join(attrs, "mapid", how)
-    if on_missing != "drop":
-        unkeyed = seg.where(F.col("mapid").isNull()).select(
-            *seg.columns,
-            F.lit(None).cast("string").alias("speedlimit"),
-            F.lit(None).cast("string").alias("roadname"),
-            F.lit(None).cast("boolean").alias("_hit"),
-        )
-        keyed = keyed.unionByName(unkeyed)
-    out_cols = ["file", "line_no", "segment_id", "mapid", "vtx_x", "vtx_y", "mesh", "speedlimit", "roadname"]
+    keyed = _left_join(seg, attrs, [*place, "segment_id", "vtx_x", "vtx_y"], how)
+    out_cols = [*place, "segment_id", "mapid", "vtx_x", "vtx_y", "mesh", "speedlimit", "roadname"]
     if on_missing == "error":
         # The check sits in a filter so the optimizer cannot prune it away.
         fail = F.raise_error(
-            F.concat(F.lit("no road attributes for segment "), F.col("segment_id").cast("string"),
-                     F.lit(" of "), F.col("file"))
+            F.concat(F.lit("no road attributes for segment "), F.concat_ws(" of ", F.col("segment_id").cast("string"), *place[:1]))
         )
         keyed = keyed.where(F.when(F.col("_hit").isNull(), fail).otherwise(F.col("_hit")))
     return keyed.select(*out_cols)
@@ -115,13 +120,11 @@ def speed_coverage(segments: DataFrame, snapshot: DataFrame) -> DataFrame:
     from tessera.functions.geo import planar_length
 
     seg = segments.select(
-        link_number().alias("mapid"), F.col("mesh1").alias("mesh"),
+        link_number().alias("mapid"), F.col("mesh1").alias("mesh"), "segment_id", "vtx_1", "vty_1",
         planar_length("vtx_1", "vty_1", "vtx_2", "vty_2").alias("length"),
     )
     limits = snapshot.select("mapid", to_whole_or_null("speedlimit").alias("_limit"))
-    keyed = seg.where(F.col("mapid").isNotNull()).join(limits, "mapid", "left")
-    unkeyed = seg.where(F.col("mapid").isNull()).withColumn("_limit", F.lit(None).cast("long"))
-    rows = keyed.unionByName(unkeyed)
+    rows = _left_join(seg, limits, ["segment_id", "vtx_1", "vty_1"])
     out = rows.groupBy("mesh").agg(
         F.sum("length").alias("length"),
         F.coalesce(F.sum(F.when(F.col("_limit").isNotNull(), F.col("length"))), F.lit(0.0)).alias("limited_length"),

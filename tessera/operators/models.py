@@ -17,6 +17,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.indexing import add_row_index
+
 
 def nearest_centre(x: Column, y: Column, centres: Sequence[tuple[float, float]]) -> Column:
     """Struct ``(d2, cluster)`` of the nearest centre by squared Euclidean distance.
@@ -73,14 +75,25 @@ def fit_kmeans(train: DataFrame, k: int, features: str = "fv", max_iter: int = 2
     return KMeans(featuresCol=features, k=k, maxIter=max_iter, seed=seed, distanceMeasure="euclidean").fit(train)
 
 
+def with_dense_ids(rows: DataFrame, key: str, out: str) -> DataFrame:
+    """Add ``out``: the values of the 64-bit ``key`` numbered from 0, as ALS takes 32-bit ids only.
+
+    Rows without a key are left out.
+    """
+    known = rows.where(F.col(key).isNotNull()).select(key).distinct()
+    ids = add_row_index(known, [key], [("_part", F.pmod(F.xxhash64(key), F.lit(1024)))], out)
+    return rows.join(ids.withColumn(out, F.col(out).cast("int")), key)
+
+
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 11,
-            checkpoint_interval: int = 5):
+            checkpoint_interval: int = 5, user: str = "user_id", item: str = "movie_id", blocks: int = 10):
     """Explicit-feedback ALS; unseen users or items get no prediction (rows dropped).
 
     Checkpoints every ``checkpoint_interval`` iterations cut the lineage; the
-    session's checkpoint folder must be set.
+    session's checkpoint folder must be set. Ratings are spread over ``blocks`` tasks.
     """
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="rating",
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user, itemCol=item, ratingCol="rating",
+              numUserBlocks=blocks, numItemBlocks=blocks,
               implicitPrefs=False, coldStartStrategy="drop", seed=seed, checkpointInterval=checkpoint_interval)
     return als.fit(train)
 

@@ -9,6 +9,7 @@ No step moves all rows into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -54,8 +55,9 @@ def _split_points(counts: DataFrame, values: Sequence[str], buckets: int) -> dic
     ]).first()
     out = {}
     for v in values:
-        inner = sorted(set(q for q in (row[v] or []) if q is not None))
-        out[v] = [float("-inf"), *inner, float("inf")]
+        inner = sorted({q for q in row[v] or [] if math.isfinite(q)})
+        # A Bucketizer needs a split between the infinite ones, also for no finite value.
+        out[v] = [float("-inf"), *(inner or [0.0]), float("inf")]
     return out
 
 
@@ -95,14 +97,14 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
         F.sum(c).alias("n"), F.sum(c * F.col("_rx")).alias("sx"), F.sum(c * F.col("_ry")).alias("sy"),
         F.sum(c * F.col("_rx") * F.col("_rx")).alias("sxx"), F.sum(c * F.col("_ry") * F.col("_ry")).alias("syy"),
         F.sum(c * F.col("_rx") * F.col("_ry")).alias("sxy"),
+        ((F.min("_x") < F.max("_x")) & (F.min("_y") < F.max("_y"))).alias("vary"),
     )
     n = F.col("n")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    # Ranks of a constant column are all equal: zero variance gives NULL.
-    eps = F.lit(1e-9) * n * n
-    corr = F.when((n >= 2) & (vx > eps) & (vy > eps), cov / F.sqrt(vx * vy))
+    # A constant column has no correlation; its variance may differ from 0 by rounding.
+    corr = F.when(F.col("vary"), F.try_divide(cov, F.sqrt(vx * vy)))
     return s.select(corr.alias("corr"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark import StorageLevel
-
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -78,7 +78,10 @@ def car_logistic_model(spark: SparkSession, base: str) -> DataFrame:
 
 def _svm_examples(spark: SparkSession, base: str, seed: int = 11) -> DataFrame:
     parsed = parse_libsvm(read_table(spark, base, "svm_examples"), SVM_FEATURES)
-    return models.with_vector(dense_features(parsed)).withColumn("split", hash_split("line_no", seed))
+    dense = models.with_vector(dense_features(parsed), out="dense")
+    # The assembler stores a vector of mostly zeros as a sparse one.
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="fv").transform(dense)
+    return sparse.drop("dense").withColumn("split", hash_split("line_no", seed))
 
 
 def svm_classifier(spark: SparkSession, base: str) -> DataFrame:
@@ -179,8 +182,9 @@ def movie_rating_als(spark: SparkSession, base: str, output: str | None = None)
     rating_profile(spark, base).write.mode("errorifexists").parquet(f"{output}/profile")
     r = read_table(spark, base, "ratings").select(
         "user_id", "movie_id", F.col("rating").cast("float").alias("rating"), time_bucket_split("ts").alias("split"))
-    train, valid = r.where("split = 'train'").persist(), r.where("split = 'validation'")
-    model = models.fit_als(train)
+    rated = models.with_dense_ids(models.with_dense_ids(r, "movie_id", "movie"), "user_id", "user")
+    train, valid = rated.where("split = 'train'").persist(), rated.where("split = 'validation'")
+    model = models.fit_als(train, user="user", item="movie", blocks=int(spark.conf.get("spark.sql.shuffle.partitions")))
     pred = model.transform(valid).select(F.col("rating").cast("double").alias("label"),
                                          F.col("prediction").cast("double").alias("prediction"))
     err = metrics.regression_error(pred).first()

@@ -171,7 +171,9 @@ def approx_user_activity_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def sample_ratings(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    Spark seeds each partition's generator from ``seed`` and the partition
-    index, so the same input files give the same sample on a rerun.
+    A hash of ``seed`` and the row's place in its file decides, so the same input files give
+    the same sample however the reader cuts them.
     """
-    return _ratings(spark, base).sample(withReplacement=False, fraction=fraction, seed=seed)
+    rows = _ratings(spark, base)
+    chance = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 40))
+    return rows.where(chance < int(fraction * (1 << 40)))

@@ -279,13 +279,16 @@ def segment_index_table(spark: SparkSession, base: str) -> DataFrame:
 def segment_index(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Build the segment table, write it as CSV under its header and return it.
 
-    The returned DataFrame reads the written CSV back with the fixed schema, so
-    later actions do not recompute the numbering.
+    The table is stored as Parquet first, so that the numbering is computed once and every
+    link id comes back as it was, line breaks and ``\\N`` included.
     """
     output = output or run_dir(spark, "segment_index")
     seg = segment_index_table(spark, base).select(*roads.SEGMENT_COLUMNS)
+    stored = run_dir(spark, "segment_table")
+    seg.write.parquet(stored)
+    seg = spark.read.schema(SEGMENT_SCHEMA).parquet(stored)
     write_csv(seg, output)
-    return read_csv_back(spark, output, SEGMENT_SCHEMA)
+    return seg
 
 
 def link_segments(spark: SparkSession, base: str) -> DataFrame:

@@ -164,3 +164,17 @@ def test_long_statements(spark):
         F.count("*").alias("n"), F.max(F.length("link_id")).alias("size")).collect()}
     assert parsed == {0: (20000, 1), 1: (1, 100000), 2: (1, 5000), 3: (1, 3)}
     assert {r["line_no"] for r in dump.quarantine(rows).collect()} == {4, 5, 6}
+
+
+def test_enrich_reads_a_segment_csv(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("segment_id,link_id,vtx_1,vty_1,mesh1\n1,10,1.0,2.0,7\n2,none,1.0,2.0,7\n")
+    seg = spark.read.csv(str(tmp_path), header=True, schema="segment_id long, link_id string, vtx_1 double, vty_1 double, mesh1 long")
+    snap = spark.createDataFrame([(10, "50", "a")], "mapid long, speedlimit string, roadname string")
+    got = lookup.enrich(seg, snap, "keep")
+    assert "file" not in got.columns
+    assert {(r["segment_id"], r["speedlimit"]) for r in got.collect()} == {(1, "50"), (2, None)}
+
+
+def test_enrichment_scans_segments_once(spark, odd):
+    plan = dumps.segment_speed_coverage(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("line#") and plan.count("Join LeftOuter") == 1 and "Union" not in plan

@@ -114,3 +114,9 @@ def test_svm_separates_planted_classes(spark):
     from tessera.operators import metrics
     scored = model.transform(ops.with_vector(df)).select("label", ops.margin_of().alias("score"))
     assert metrics.area_under_roc(scored).first().auc > 0.95
+
+
+def test_dense_ids_of_large_keys(spark):
+    rows = spark.createDataFrame([(k,) for k in (1 << 40, 5, 5, -(1 << 50), None)], "k long")
+    got = {(r["k"], r["id"]) for r in ops.with_dense_ids(rows, "k", "id").collect()}
+    assert {k for k, _ in got} == {1 << 40, 5, -(1 << 50)} and {i for _, i in got} == {0, 1, 2}

@@ -149,3 +149,23 @@ def test_sample_ratings_bounds_and_repeatable(spark, sf001):
     assert abs(k - 0.1 * n) <= 4 * math.sqrt(0.1 * 0.9 * n)
     b = ratings.sample_ratings(spark, sf001, fraction=0.1, seed=5)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ranks_without_finite_values(spark):
+    none = spark.createDataFrame([], "a double, b double")
+    assert stats.spearman(none, "a", "b").first()["corr"] is None
+    flat = spark.createDataFrame([(1.0, float(i)) for i in range(50)], "a double, b double")
+    assert stats.spearman(flat, "a", "b").first()["corr"] is None
+    assert metrics.area_under_roc(spark.createDataFrame([], "score double, label int")).first()["auc"] is None
+    endless = spark.createDataFrame([(float("inf"), 1), (float("-inf"), 0), (0.5, 0)], "score double, label int")
+    assert metrics.area_under_roc(endless).first()["auc"] == 1.0
+
+
+def test_sample_does_not_depend_on_split_size(spark, sf001):
+    first = {tuple(r) for r in ratings.sample_ratings(spark, sf001).collect()}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert {tuple(r) for r in ratings.sample_ratings(spark, sf001).collect()} == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
