@@ -1,9 +1,9 @@
 """Removal of long strings that occur earlier in the corpus, wherever they begin.
 
-Every string of ``WIDTH`` bytes has an anchor: the smallest hash among its shorter grams. Equal
-strings have equal anchors, so only neighbours that share one need comparing. Neighbouring
-strings with the same anchor form a run, and equal runs are settled as a whole; only where runs
-of one anchor differ are their single strings compared.
+Every string of ``WIDTH`` bytes has an anchor: the gram with the smallest hash in it. Equal
+strings have it in the same place, so neighbouring strings with one anchor form a run that can
+only repeat strings of runs with the same anchor and surroundings. Equal runs are settled as a
+whole; only where such runs differ are their single strings compared.
 """
 
 from __future__ import annotations
@@ -15,34 +15,32 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shingles import mix
+from tessera.llm.shingles import DOWN, UP, mix
 from tessera.session import read_table, run_dir
 
 #: Bytes of a string that may stand only once, and of the grams whose hashes compete in it.
-WIDTH, GRAM = 100, 32
-#: Start positions handled at a time.
-PIECE = 1 << 19
+WIDTH, GRAM = 100, 8
+#: Strings in a run at most. All of a run have ``WIDTH - RUN + 1`` bytes in common.
+RUN = 47
+#: Start positions handled at a time; they fit in the bits that a gram's hash leaves free.
+PIECE, PLACE_BITS = 1 << 19, 20
 
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, (2, 256), np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashes(data: np.ndarray, width: int, which: int = 0) -> np.ndarray:
-    """The hash of every string of ``width`` bytes, built from those of its halves."""
-    if len(data) < width:
-        return np.zeros(0, np.uint64)
-    total, done, part, size = None, 0, _BYTES[which][data], 1
-    rest = width
-    while rest:
-        if rest & 1:
-            piece = part[done:done + len(data) - width + 1]
-            total = piece.copy() if total is None else mix(total * _FACTOR + piece)
-            done += size
-        rest >>= 1
-        if rest:
-            part = mix(part[:-size] * _FACTOR + part[size:])
-            size *= 2
-    return total
+class _Hashes:
+    """Hashes of the strings of a piece of text, of any width, from one running sum."""
+
+    def __init__(self, data: np.ndarray, which: int = 0):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTES[which][data] * UP.first(len(data)), out=self.sums[1:])
+
+    def every(self, width: int) -> np.ndarray:
+        return mix((self.sums[width:] - self.sums[:-width]) * DOWN.first(len(self.sums) - width))
+
+    def at(self, starts: np.ndarray, width: int) -> np.ndarray:
+        return mix((self.sums[starts + width] - self.sums[starts]) * DOWN.first(len(self.sums))[starts])
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -64,7 +62,7 @@ def _together(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
     rows = 0
     for part in parts:
         held.append(part)
-        rows += len(part["start"])
+        rows += len(part["doc_id"])
         if rows > 300_000:
             yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in part})
             held, rows = [], 0
@@ -73,20 +71,25 @@ def _together(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
 
 
 def _document_runs(doc: int, data: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+    bits = np.uint64(PLACE_BITS)
     for at in range(0, len(data) - WIDTH + 1, PIECE):
-        piece = data[at:at + PIECE + WIDTH - 1]
-        anchors = _least(_hashes(piece, GRAM), WIDTH - GRAM + 1)
-        starts = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
+        hashes = _Hashes(data[at:at + PIECE + WIDTH - 1])
+        grams = hashes.every(GRAM)
+        # With its place in the low bits, the first of equal grams is the smallest.
+        placed = ((grams >> bits) << bits) | np.arange(len(grams), dtype=np.uint64)
+        anchors = (_least(placed, WIDTH - GRAM + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+        part = (anchors - np.arange(len(anchors))) // RUN
+        edge = (anchors[1:] != anchors[:-1]) | (part[1:] != part[:-1])
+        starts = np.flatnonzero(np.concatenate([[True], edge]))
         sizes = np.diff(np.append(starts, len(anchors)))
+        part = part[starts]
+        common = hashes.at(anchors[starts] - part * RUN, WIDTH - RUN + 1)
         # The strings of a run overlap, so the first and the last tell it from others.
-        strings = _hashes(piece, WIDTH)
-        content = mix(strings[starts] * _FACTOR + strings[starts + sizes - 1] + sizes.astype(np.uint64))
-        ordered = np.sort(strings)
-        twice = ordered[1:][ordered[1:] == ordered[:-1]]
-        again = np.maximum.reduceat(np.isin(strings, twice), starts) if len(twice) else np.zeros(len(starts), bool)
+        first, last = hashes.at(starts, WIDTH), hashes.at(starts + sizes - 1, WIDTH)
         yield {
-            "doc_id": np.full(len(starts), doc), "start": starts + at, "size": sizes,
-            "anchor": anchors[starts].view(np.int64), "content": content.view(np.int64), "again": again,
+            "doc_id": np.full(len(starts), doc), "run": (starts + at) * WIDTH + sizes,
+            "common": mix(common + part.astype(np.uint64)).view(np.int64),
+            "content": mix(first * _FACTOR + last + sizes.astype(np.uint64)).view(np.int64),
         }
 
 
@@ -97,19 +100,22 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     )
 
 
-def _run_strings(doc: int, data: np.ndarray, start: int, size: int) -> dict[str, np.ndarray]:
-    piece = data[start:start + size + WIDTH - 1]
-    return {
-        "h1": _hashes(piece, WIDTH).view(np.int64), "h2": _hashes(piece, WIDTH, 1).view(np.int64),
-        "doc_id": np.full(size, doc), "start": np.arange(start, start + size),
-    }
+def _run_strings(doc: int, data: np.ndarray, runs: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+    starts, sizes = np.divmod(np.sort(runs), WIDTH)
+    for at in range(0, len(data), PIECE):
+        inside = slice(*np.searchsorted(starts, [at, at + PIECE]))
+        size = sizes[inside]
+        if len(size):
+            places = np.repeat(starts[inside] - at - np.cumsum(size) + size, size) + np.arange(size.sum())
+            piece = data[at:at + PIECE + RUN + WIDTH]
+            h1, h2 = (_Hashes(piece, which).at(places, WIDTH).view(np.int64) for which in (0, 1))
+            yield {"h1": h1, "h2": h2, "doc_id": np.full(len(places), doc), "run": (places + at) * WIDTH + 1}
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return _together(
-        _run_strings(doc, data, run["start"], run["size"])
-        for batch in batches for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True)
-        for data in [_bytes(text)] for run in runs
+        part for batch in batches for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True)
+        for part in _run_strings(doc, _bytes(text), runs)
     )
 
 
@@ -118,11 +124,9 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
             data = _bytes(text)
-            edges = np.zeros(len(data) + 1, np.int32)
-            for run in (runs if runs is not None else []):
-                edges[run["start"]] += 1
-                edges[run["start"] + run["size"] + WIDTH - 1] -= 1
-            gone = np.cumsum(edges[:-1]) > 0
+            starts, sizes = np.divmod(np.array([] if runs is None else runs, np.int64), WIDTH)
+            begun, ended = (np.bincount(x, minlength=len(data) + 1) for x in (starts, starts + sizes + WIDTH - 1))
+            gone = np.cumsum(begun - ended)[:-1] > 0
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             rows.append((doc, len(data), int(gone.sum()), spans, data[~gone].tobytes()))
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -135,31 +139,34 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     with a smaller ``doc_id``, or earlier in the same one. Strings are judged on the whole
     input. A NULL text is empty. Each ``doc_id`` must stand for one text; rows without one are
     left out.
+
+    Tables of runs hold start and size as one number, ``start * WIDTH + size``.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    docs.mapInPandas(_runs, "doc_id long, start long, size int, anchor long, content long, again boolean").write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
 
-    same = ["anchor", "content"]
-    contents = runs.groupBy(*same).agg(
-        F.min(F.struct("doc_id", "start", "size")).alias("first"), F.count("*").alias("copies"), F.max("again").alias("again")
-    )
-    several = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("again"))
-    repeated = contents.where("copies > 1").select(*same, F.col("first.doc_id").alias("d"), F.col("first.start").alias("s"))
-    later = runs.join(repeated, same).where("doc_id != d or start != s").select("doc_id", "start", "size")
-
-    # Strings of one run may repeat each other, as in a text of one word over and over.
-    unsure = several.where((F.col("kinds") > 1) | F.col("again")).select("anchor")
-    firsts = contents.join(unsure, "anchor", "left_semi").select("first.*")
-    listed = F.collect_list(F.struct("start", "size")).alias("runs")
-    firsts.groupBy("doc_id").agg(listed).join(docs, "doc_id").mapInPandas(
-        _strings, "h1 long, h2 long, doc_id long, start long"
-    ).write.parquet(f"{folder}/strings")
-    strings = spark.read.parquet(f"{folder}/strings")
-    known = strings.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    known = known.where("n > 1").select("h1", "h2", F.col("first.doc_id").alias("d"), F.col("first.start").alias("s"))
-    single = strings.join(known, ["h1", "h2"]).where("doc_id != d or start != s").select("doc_id", "start", F.lit(1).alias("size"))
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    runs = stored(docs.mapInPandas(_runs, "doc_id long, run long, common long, content long"), "runs")
+    # Most runs have nothing in common with any other; the steps after this one do without them.
+    several = runs.groupBy("common").agg(F.count("*").alias("n")).where("n > 1")
+    runs = stored(runs.join(several, "common", "left_semi"), "related")
+
+    same = ["common", "content"]
+    first = F.min(F.struct("doc_id", "run"))
+    contents = stored(runs.groupBy(*same).agg(first.alias("first"), F.count("*").alias("copies")), "contents")
+    repeated = contents.where("copies > 1").select(*same, F.col("first.doc_id").alias("d"), F.col("first.run").alias("r"))
+    later = runs.join(repeated, same).where("doc_id != d or run != r").select("doc_id", "run")
+
+    unsure = contents.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    listed = F.collect_list("run").alias("runs")
+    firsts = contents.join(unsure, "common", "left_semi").select("first.*").groupBy("doc_id").agg(listed)
+    strings = stored(firsts.join(docs, "doc_id").mapInPandas(_strings, "h1 long, h2 long, doc_id long, run long"), "strings")
+    known = strings.groupBy("h1", "h2").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    known = known.select("h1", "h2", F.col("first.doc_id").alias("d"), F.col("first.run").alias("r"))
+    single = strings.join(known, ["h1", "h2"]).where("doc_id != d or run != r").select("doc_id", "run")
     gone = later.unionByName(single).groupBy("doc_id").agg(listed)
     return docs.join(gone, "doc_id", "left").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

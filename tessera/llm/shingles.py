@@ -43,7 +43,8 @@ class _Powers:
         return self.known[:n]
 
 
-_UP, _DOWN = _Powers(_BASE), _Powers(_INVERSE)
+#: Powers of an odd number and of its inverse: they turn running sums into hashes of any stretch.
+UP, DOWN = _Powers(_BASE), _Powers(_INVERSE)
 
 
 def _piece_words(data: np.ndarray) -> np.ndarray:
@@ -52,8 +53,8 @@ def _piece_words(data: np.ndarray) -> np.ndarray:
     edges = np.flatnonzero(np.diff(blank))
     starts, ends = edges[0::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _UP.first(len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _DOWN.first(len(data))[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(_BYTE[data] * UP.first(len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * DOWN.first(len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
 def word_hashes(text: str | None) -> np.ndarray:
