@@ -11,9 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,30 @@ def with_vector(df: DataFrame, features: str = "features", out: str = "fv") -> D
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
-def fit_least_squares(train: DataFrame, label: str = "label", features: str = "fv"):
-    """Exact least squares without intercept or regularisation (normal equations)."""
-    lr = LinearRegression(featuresCol=features, labelCol=label, fitIntercept=False, regParam=0.0,
-                          elasticNetParam=0.0, solver="normal", standardization=False)
-    return lr.fit(train)
+def fit_least_squares(train: DataFrame, label: str = "label", features: str = "fv") -> list[float]:
+    """Exact least-squares weights without an intercept of their own or regularisation (normal equations).
+
+    Spark ML gives a constant feature no weight. The first constant other than 0 is therefore
+    fitted as an intercept and the rest of them get 0, which predicts the same.
+    """
+    limits = train.agg(Summarizer.metrics("min", "max").summary(F.col(features)).alias("s")).select("s.*").first()
+    varying = [i for i, (low, high) in enumerate(zip(limits["min"], limits["max"])) if low != high]
+    constant = [i for i, low in enumerate(limits["min"]) if i not in varying and low != 0]
+    used = varying or list(range(len(limits["min"])))
+    rows = VectorSlicer(inputCol=features, outputCol="_used", indices=used).transform(train)
+    model = LinearRegression(featuresCol="_used", labelCol=label, fitIntercept=bool(constant), regParam=0.0,
+                             elasticNetParam=0.0, solver="normal", standardization=False).fit(rows)
+    weights = [0.0] * len(limits["min"])
+    for i, weight in zip(used, model.coefficients):
+        weights[i] = float(weight)
+    if constant:
+        weights[constant[0]] = model.intercept / float(limits["min"][constant[0]])
+    return weights
+
+
+def linear_prediction(weights: Sequence[float], features: str = "features") -> Column:
+    """The weighted sum of an ``array<double>`` column."""
+    return sum((F.get(features, F.lit(i)) * w for i, w in enumerate(weights)), F.lit(0.0))
 
 
 def fit_logistic(train: DataFrame, label: str = "label", features: str = "fv", reg: float = 0.1,

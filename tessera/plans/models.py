@@ -31,9 +31,8 @@ def car_mileage_regression(spark: SparkSession, base: str, threshold: float = 40
     ))
     train = ex.where("split = 'train'")
     test = ex.where("split = 'test'")
-    model = models.fit_least_squares(train)
-    w = [float(v) for v in model.coefficients]
-    err = metrics.regression_error(model.transform(test).select("label", "prediction"))
+    w = models.fit_least_squares(train)
+    err = metrics.regression_error(test.select("label", models.linear_prediction(w).alias("prediction")))
     counts = ex.agg(F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
                     F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"))
     row = err.first()
@@ -210,8 +209,8 @@ def model_report(spark: SparkSession, base: str) -> DataFrame:
     ex = models.with_vector(cars.where(F.col("weight") <= 4000).select(
         F.col("mpg").cast("double").alias("label"), features.feature_array(CAR_FEATURES).alias("features")))
     lin = models.fit_least_squares(ex)
-    rows += [("linear_regression", "weight", i, float(v), CAR_FEATURES[i]) for i, v in enumerate(lin.coefficients)]
-    rows.append(("linear_regression", "intercept", 0, float(lin.intercept), None))
+    rows += [("linear_regression", "weight", i, v, CAR_FEATURES[i]) for i, v in enumerate(lin)]
+    rows.append(("linear_regression", "intercept", 0, 0.0, None))
 
     lw, history, ltrain, _ = _car_logistic(spark, base)
     ltrain.unpersist()

@@ -15,8 +15,14 @@ def test_least_squares_recovers_planted_weights(spark):
     x = rng.normal(size=(500, 3))
     y = x @ np.array([2.0, -1.0, 0.5])
     df = spark.createDataFrame([(float(v), [float(a) for a in row]) for v, row in zip(y, x)], "label double, features array<double>")
-    m = ops.fit_least_squares(ops.with_vector(df))
-    assert np.allclose(m.coefficients.toArray(), [2.0, -1.0, 0.5], atol=1e-8)
+    assert np.allclose(ops.fit_least_squares(ops.with_vector(df)), [2.0, -1.0, 0.5], atol=1e-8)
+
+
+def test_least_squares_weighs_a_constant_feature(spark):
+    df = spark.createDataFrame([(3.0 * x + 8, [float(x), 2.0, 0.0]) for x in range(20)], "label double, features array<double>")
+    assert np.allclose(ops.fit_least_squares(ops.with_vector(df)), [3.0, 4.0, 0.0], atol=1e-8)
+    alone = df.selectExpr("8.0D AS label", "slice(features, 2, 1) AS features")
+    assert np.allclose(ops.fit_least_squares(ops.with_vector(alone)), [4.0], atol=1e-8)
 
 
 def test_logistic_newton_is_stationary(spark):
