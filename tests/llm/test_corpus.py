@@ -61,6 +61,9 @@ def test_contained_items(spark):
 def test_repeated_strings(spark):
     shared = " ".join(_words(60, 6))
     texts = [f"a {shared} b", f"c{shared[7:]}é", "ab" * 300, None, "", shared[:99], "x" * 99]
+    # Long texts are read in pieces; the second repeats the first across the end of a piece.
+    long = " ".join(_words(75_000, 9))
+    texts += [long, long[repeats.PIECE - 300:repeats.PIECE + 300]]
     seen, expected = set(), {}
     for i, text in enumerate(texts):
         data = (text or "").encode()
