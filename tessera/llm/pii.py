@@ -32,6 +32,19 @@ class Kind:
     lift: float = 0.4
 
 
+#: Countries by the length of their IBANs, blanks not counted.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# The length fixes where a match ends, so words and numbers that follow an IBAN stay out of it.
+IBAN = r"\b(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})(?:\x20?+[A-Z0-9]){{{length - 2}}}" for length, countries in IBAN_LENGTHS.items()
+) + ")(?![A-Za-z0-9])"
+
 # Possessive quantifiers keep the matcher from recursing or retrying in long runs of digits or
 # letters. A match begins where its run of characters does, or where the last match ended.
 #: Kinds that are always reported once their checks hold.
@@ -44,7 +57,7 @@ BASE_KINDS = (
 )
 #: Kinds that need a checksum or a context word to reach the threshold.
 MORE_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.8, r"(?i)\b(iban|account|bank)\b"),
+    Kind("iban", IBAN, 0.8, r"(?i)\b(iban|account|bank)\b"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, r"(?i)\b(ssn|social security)\b"),
     Kind("local_phone", r"(?<![0-9+(-])\(?[0-9]{3}\)?[\x20-][0-9]{3}-[0-9]{4}(?![0-9-])", 0.3,
          r"(?i)\b(phone|tel|call|mobile|fax)\b"),
