@@ -12,7 +12,7 @@ from tessera.llm.spans import joined, tagged, with_spans
 from tessera.llm.text import packed
 from tessera.session import read_table
 
-#: Characters before a span in which context words count.
+#: Characters on each side of a span in which context words count.
 CONTEXT = 48
 
 
@@ -20,8 +20,8 @@ CONTEXT = 48
 class Kind:
     """How spans of one kind are proposed and weighed.
 
-    ``score`` is what a confirmed span has by itself; a word that matches ``context`` just
-    before it adds ``lift``. Every match contains something that matches ``needs``.
+    ``score`` is what a confirmed span has by itself; a word that matches ``context`` near
+    it, on either side, adds ``lift``. Every match contains something that matches ``needs``.
     """
 
     name: str
@@ -92,7 +92,7 @@ def _confirmed(kind: str, span: Column) -> Column:
 
 
 def _score(kind: Kind, span: Column) -> Column:
-    return kind.score + F.when(span["before"].rlike(kind.context), kind.lift).otherwise(0.0)
+    return kind.score + F.when(span["before"].rlike(kind.context) | span["after"].rlike(kind.context), kind.lift).otherwise(0.0)
 
 
 def _free_and_likely(kind: Kind, threshold: float, span: Column) -> Column:

@@ -11,19 +11,40 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "array<struct<start:int,end:int,hit:string,before:string>>"
+SPAN = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
 #: Matches are numbered in chunks, so that a text with a million of them takes no quadratic time.
 CHUNK = 1024
 
 
+def _around(hits: Column, gaps: Column, i: Column, context: int) -> tuple[Column, Column]:
+    """Up to ``context`` characters of the text before match ``i`` and after it, other matches included."""
+    if not context:
+        return F.lit(""), F.lit("")
+    size = F.lit(context)
+    # Every match has a character or more, so the nearest ``context`` matches and gaps are enough.
+    before = F.transform(F.sequence(F.greatest(i - context, F.lit(0)), i), lambda k: F.concat(
+        F.right(F.get(gaps, k), size), F.when(k < i, F.right(F.get(hits, k), size)).otherwise(""),
+    ))
+    after = F.transform(F.sequence(i + 1, F.least(i + 1 + context, F.size(hits))), lambda k: F.concat(
+        F.left(F.get(gaps, k), size), F.coalesce(F.left(F.get(hits, k), size), F.lit("")),
+    ))
+    near, next_ = F.get(gaps, i), F.get(gaps, i + 1)
+    return (
+        F.right(F.when(F.char_length(near) >= context, near).otherwise(F.array_join(before, "")), size),
+        F.left(F.when(F.char_length(next_) >= context, next_).otherwise(F.array_join(after, "")), size),
+    )
+
+
 def _located(hits: Column, gaps: Column, context: int) -> Column:
     def span(i: Column, at: Column) -> Column:
         start = at + F.char_length(F.get(gaps, i))
+        before, after = _around(hits, gaps, i, context)
         return F.struct(
             start.alias("start"),
             (start + F.char_length(F.get(hits, i))).alias("end"),
             F.get(hits, i).alias("hit"),
-            F.right(F.get(gaps, i), F.lit(context)).alias("before"),
+            before.alias("before"),
+            after.alias("after"),
         )
 
     def chunk(done: Column, first: Column) -> Column:
@@ -48,7 +69,7 @@ def with_spans(
     """``rows`` with one array of spans per pattern, named as in ``patterns``, in place of ``text``.
 
     A span has its start and end in code points (end exclusive), the matched text and up to
-    ``context`` characters that stand before it. Matches are leftmost and don't overlap.
+    ``context`` characters that stand before it and after it. Matches are leftmost and don't overlap.
     A NULL text has none. ``needs`` may give a simple pattern that every match of a kind
     contains; a text without it is not searched for that kind.
     """
