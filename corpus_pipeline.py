@@ -2,6 +2,9 @@
 
 Each stage is written as Parquet below the session's shared folder and read again by the next
 one, so a failure costs one stage and no plan grows over several.
+
+A ``doc_id`` may be missing or occur more than once, so the first stage numbers the rows. Later
+stages tell them apart by that number, and the last one drops it.
 """
 
 from __future__ import annotations
@@ -11,15 +14,24 @@ from pyspark.sql import functions as F
 
 from tessera.llm.contamination import contained_items
 from tessera.llm.lines import cleaned
-from tessera.llm.mixing import label_domains, mixed
+from tessera.llm.mixing import label_domains, mixed, whole_copies
 from tessera.llm.near import near_duplicates
 from tessera.llm.quality import judged
 from tessera.session import read_table, run_dir
 
 
+#: The column with the number of a row.
+ROW = "corpus_row"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with the number of their row as ``doc_id``."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a quality rule rejects."""
-    return judged(docs).where("kept").select("doc.*")
+    """Drop documents that a quality rule rejects, and number the others."""
+    return judged(docs).where("kept").select("doc.*", F.monotonically_increasing_id().alias(ROW))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,22 +40,26 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    surplus = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; one without an id comes last."""
+    groups = near_duplicates(_by_row(docs)).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = docs.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return docs.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaked = contained_items(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    found = contained_items(_by_row(docs), read_table(spark, sf_dir, "benchmark"))
+    leaked = found.select(F.col("doc_id").alias(ROW)).distinct()
+    return docs.join(leaked, ROW, "left_anti").select(*docs.columns)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that enter the mixture, with their rate and the number of copies to use."""
-    rates = mixed(docs, label_domains(read_table(spark, sf_dir, "labels")))
-    used = rates.where("copies > 0").select(F.col("doc_id").alias("id"), "rate", "copies")
-    return docs.join(used, docs["doc_id"].eqNullSafe(used["id"])).select(*[docs[c] for c in docs.columns], "rate", "copies")
+    rates = mixed(docs, label_domains(read_table(spark, sf_dir, "labels")), key=ROW).select(ROW, "rate")
+    # Row numbers depend on how the input was split; ids and texts don't.
+    used = docs.join(rates, ROW).withColumn("copies", whole_copies("doc_id", "text")).where("copies > 0")
+    return used.drop(ROW)
 
 
 STAGES = [

@@ -29,8 +29,8 @@ def label_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", domain.alias("domain")).where("doc_id is not null and domain is not null")
 
 
-def memberships(docs: DataFrame, domains: DataFrame, names: list[str], most_labelled: int = 5000) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``degrees``: how far each document belongs to each of ``names``.
+def memberships(docs: DataFrame, domains: DataFrame, names: list[str], most_labelled: int = 5000, key: str = "doc_id") -> DataFrame:
+    """``key``, ``n_tokens`` and ``degrees``: how far each document belongs to each of ``names``.
 
     A multinomial logistic regression on the words of the whole text learns from
     ``most_labelled`` documents at most, chosen by hash of their id. Where the labelled
@@ -44,7 +44,7 @@ def memberships(docs: DataFrame, domains: DataFrame, names: list[str], most_labe
     train = tf.transform(labelled.select(tokens.alias("words"), known.cast("double").alias("label")))
     train = train.select("features", "label").persist()
     present = sorted(int(r["label"]) for r in train.select("label").distinct().collect())
-    rows = docs.select("doc_id", tokens.alias("words")).withColumn("n_tokens", F.size("words").cast("long"))
+    rows = docs.select(key, tokens.alias("words")).withColumn("n_tokens", F.size("words").cast("long"))
     if len(present) > 1:
         model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=30).fit(train)
         rows = model.transform(tf.transform(rows)).withColumn("p", vector_to_array("probability"))
@@ -52,7 +52,7 @@ def memberships(docs: DataFrame, domains: DataFrame, names: list[str], most_labe
     else:
         degrees = F.array(*[F.lit(float(present[:1] == [k])) for k in range(len(names))])
     train.unpersist()
-    return rows.select("doc_id", "n_tokens", degrees.alias("degrees"))
+    return rows.select(key, "n_tokens", degrees.alias("degrees"))
 
 
 def fit_rates(members: DataFrame, targets: Mapping[str, float], steps: int = 20, close: float = 1e-3) -> Column:
@@ -86,18 +86,23 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float], steps: int = 20,
     return rate
 
 
-def mixed(docs: DataFrame, domains: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``degrees`` (in the order of ``targets``), ``rate`` and ``copies`` of every document.
+def whole_copies(*names: str) -> Column:
+    """``rate`` rounded up or down by a hash of the columns ``names``: right on average and the same in every run."""
+    chance = F.pmod(F.xxhash64(*names), F.lit(1 << 30)) / float(1 << 30)
+    return F.floor(F.col("rate") + chance).cast("long")
 
-    ``copies`` is the rate rounded up or down by a hash of the id, so that it is right on
-    average and the same in every run. A NULL or empty text has no tokens and still gets a rate.
+
+def mixed(docs: DataFrame, domains: DataFrame, targets: Mapping[str, float] = TARGETS, key: str = "doc_id") -> DataFrame:
+    """``key``, ``n_tokens``, ``degrees`` (in the order of ``targets``), ``rate`` and ``copies`` of every document.
+
+    ``key`` names the column that tells documents apart; ``domains`` always go by ``doc_id``.
+    ``copies`` are :func:`whole_copies` by ``key``. A NULL or empty text has no tokens and still
+    gets a rate.
     """
     folder = run_dir(docs.sparkSession, "domain-degrees")
-    memberships(docs, domains, list(targets)).write.parquet(folder)
+    memberships(docs, domains, list(targets), key=key).write.parquet(folder)
     members = docs.sparkSession.read.parquet(folder)
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    rows = members.withColumn("rate", fit_rates(members, targets))
-    return rows.withColumn("copies", F.floor(F.col("rate") + chance).cast("long"))
+    return members.withColumn("rate", fit_rates(members, targets)).withColumn("copies", whole_copies(key))
 
 
 def document_mixture(spark: SparkSession, base: str) -> DataFrame:

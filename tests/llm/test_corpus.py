@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tessera.llm import contamination, lines, mixing, near, repeats
 
 LONG = "this line is long enough to be counted among shared ones"
@@ -43,6 +44,23 @@ def test_near_duplicates(spark):
     assert got == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10}
 
 
+def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
+    def prose(seed):
+        return " ".join(f"the {w} of" for w in _words(60, seed))
+
+    # Ids are missing or repeated: two copies without an id, two rows with one id, and leaked benchmark text.
+    rows = [(None, prose(1)), (None, prose(1)), (None, prose(2)), (5, prose(3)), (5, prose(3)), (5, prose(4)),
+            (None, prose(5)), (7, prose(6)), (6, prose(6)), (None, prose(6))]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, prose(5))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(5, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.columns == ["doc_id", "text", "rate", "copies"]
+    key = lambda r: (r[0] or 0, r[1])
+    assert sorted(((r["doc_id"], r["text"]) for r in out.collect()), key=key) == sorted(
+        [(None, prose(1)), (None, prose(2)), (5, prose(3)), (5, prose(4)), (6, prose(6))], key=key)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r["id"]: r["label"] for r in near.components(links, near._Store(spark)).collect()}
