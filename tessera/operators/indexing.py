@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import run_dir
+
 DEFAULT_BUCKET_SIZE = 1 << 16
 
 
@@ -79,3 +81,28 @@ def add_row_index(
 ) -> DataFrame:
     """Gap-free 0-based index in ``order``; ``buckets`` must follow that order."""
     return running_offsets(df, buckets, order, None, out)
+
+
+def stored_in_order(df: DataFrame, order: Sequence[Column | str], out: str = "position") -> DataFrame:
+    """``df`` with the 0-based position of every row in ``order`` as ``out``.
+
+    The rows are sorted into files once; a position is then the number of rows in earlier files
+    plus the row's place in its own. No key decides where rows go, so neither common values nor
+    common prefixes pile up, and nothing is shuffled a second time. Equal rows stand in any order.
+    The files stay in the session's shared folder, as the result reads them.
+    """
+    spark, folder = df.sparkSession, run_dir(df.sparkSession, "ordered")
+    # The last key deals rows that are equal in all others to several tasks.
+    df.orderBy(*order, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{folder}/rows").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place")
+    )
+    part, piece = (F.regexp_extract("_file", p, 1).cast("int") for p in (r"^part-(\d+)", r"-c(\d+)\."))
+    before = Window.orderBy(part, piece).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("_n"))
+    sizes = sizes.select(F.col("_file").alias("_of"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # One row per file. Once it is stored, Spark knows its size and broadcasts it if it is small.
+    sizes.write.parquet(f"{folder}/files")
+    sizes = spark.read.schema(sizes.schema).parquet(f"{folder}/files")
+    found = rows.join(sizes, F.col("_file") == F.col("_of"))
+    return found.select(*[found[c] for c in df.columns], (F.col("_before") + F.col("_place")).alias(out))
