@@ -39,10 +39,12 @@ def memberships(docs: DataFrame, domains: DataFrame, names: list[str], most_labe
     tf = HashingTF(numFeatures=1 << 14, binary=True, inputCol="words", outputCol="features")
     tokens = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D.,;:!?]+", -1), lambda w: w != "")
     known = F.array_position(F.array(*map(F.lit, names)), F.col("domain")) - 1
-    labelled = smallest_by_hash(domains.dropDuplicates(["doc_id"]), "doc_id", most_labelled)
+    # At most ``most_labelled`` ids are sent to where the texts are.
+    labelled = F.broadcast(smallest_by_hash(domains.dropDuplicates(["doc_id"]), "doc_id", most_labelled))
     labelled = docs.select("doc_id", "text").join(labelled, "doc_id").where(known >= 0)
     train = tf.transform(labelled.select(tokens.alias("words"), known.cast("double").alias("label")))
-    train = train.select("features", "label").persist()
+    # Every partition makes a full gradient in each step of the fit, so a few are enough.
+    train = train.select("features", "label").repartition(4).persist()
     present = sorted(int(r["label"]) for r in train.select("label").distinct().collect())
     rows = docs.select(key, tokens.alias("words")).withColumn("n_tokens", F.size("words").cast("long"))
     if len(present) > 1:

@@ -26,4 +26,5 @@ def smallest_by_hash(rows: DataFrame, key: str, most: int, by: str | None = None
         needed = counts.withColumn("_before", before).where(F.col("_before") < most).select("_by", "_range")
         rank = F.row_number().over(Window.partitionBy("_by").orderBy("_order", "_key"))
         chosen = keys.join(needed, ["_by", "_range"], "left_semi").withColumn("_rank", rank).where(F.col("_rank") <= most)
-    return rows.join(chosen.select("_key"), F.col(key) == F.col("_key"), "left_semi")
+    # The sample's size bounds the chosen keys, so they are sent to the rows and not the rows to them.
+    return rows.join(F.broadcast(chosen.select("_key")), F.col(key) == F.col("_key"), "left_semi")
