@@ -92,10 +92,10 @@ def weighed(docs: DataFrame, gains: np.ndarray) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weight = weigher(gains)
         for batch in batches:
-            counts = [bucket_counts(text) for text in batch["text"]]
+            # One text's counts at a time: those of a whole batch are far larger than its texts.
+            found = [(int(counts.sum()), weight(counts)) for counts in map(bucket_counts, batch["text"])]
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "n_features": [int(c.sum()) for c in counts],
-                "weight": [weight(c) for c in counts],
+                "doc_id": batch["doc_id"].astype("Int64"), "n_features": [n for n, _ in found], "weight": [w for _, w in found],
             })
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
