@@ -48,7 +48,7 @@ def link_number(c: str = "link_id") -> F.Column:
     return to_whole_or_null(c)
 
 
-def _left_join(rows: DataFrame, attrs: DataFrame, spread: Sequence[str], how: str = "left") -> DataFrame:
+def join_attributes(rows: DataFrame, attrs: DataFrame, spread: Sequence[str], how: str = "left") -> DataFrame:
     """``rows`` joined to ``attrs`` on ``mapid``, reading ``rows`` once.
 
     Rows without a link number match nothing. Their join key is a hash of the ``spread``
@@ -76,7 +76,7 @@ def enrich(segments: DataFrame, snapshot: DataFrame, on_missing: str = "error")
     )
     attrs = snapshot.select("mapid", "speedlimit", "roadname", F.lit(True).alias("_hit"))
     how = "inner" if on_missing == "drop" else "left"
-    keyed = _left_join(seg, attrs, [*place, "segment_id", "vtx_x", "vtx_y"], how)
+    keyed = join_attributes(seg, attrs, [*place, "segment_id", "vtx_x", "vtx_y"], how)
     out_cols = [*place, "segment_id", "mapid", "vtx_x", "vtx_y", "mesh", "speedlimit", "roadname"]
     if on_missing == "error":
         # The check sits in a filter so the optimizer cannot prune it away.
@@ -124,7 +124,7 @@ def speed_coverage(segments: DataFrame, snapshot: DataFrame) -> DataFrame:
         planar_length("vtx_1", "vty_1", "vtx_2", "vty_2").alias("length"),
     )
     limits = snapshot.select("mapid", to_whole_or_null("speedlimit").alias("_limit"))
-    rows = _left_join(seg, limits, ["segment_id", "vtx_1", "vty_1"])
+    rows = join_attributes(seg, limits, ["segment_id", "vtx_1", "vty_1"])
     out = rows.groupBy("mesh").agg(
         F.sum("length").alias("length"),
         F.coalesce(F.sum(F.when(F.col("_limit").isNotNull(), F.col("length"))), F.lit(0.0)).alias("limited_length"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "road_links", "mapdata", "segment_dump", "order_rows", "cars", "points",
+    "road_links", "segment_limits", "mapdata", "segment_dump", "order_rows", "cars", "points",
     "passengers", "movies", "ratings", "svm_examples", "place_lines",
 ]
 
