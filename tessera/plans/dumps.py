@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from tessera.functions.text import java_trim
 from tessera.operators import dump, lookup
+from tessera.plans.roads import SEGMENT_SCHEMA
 from tessera.session import read_table, run_dir
 from tessera.sources.sinks import read_csv_back, write_csv, write_text_lines
 
@@ -371,6 +373,43 @@ def segment_speed_enrichment(
     return stored
 
 
+def segment_csv_enrichment(spark: SparkSession, path: str, mapdata: DataFrame, on_missing: str = "keep",
+                           output: str | None = None) -> DataFrame:
+    """Speed limit and road name for the segments of CSV files, each with its header line.
+
+    ``path`` names a file or a folder of part files with the columns of the segment table. Stores
+    the enriched rows in ``<output>/table``, exports them as CSV (header ``mapid, vtx_x, vtx_y,
+    mesh, speedlimit, roadname``) in ``<output>/csv`` and returns the stored table. Link ids that
+    are no whole numbers have no match; see :func:`tessera.operators.lookup.enrich`.
+    """
+    output = output or run_dir(spark, "segment_csv_enrichment")
+    segments = read_csv_back(spark, path, SEGMENT_SCHEMA)
+    lookup.enrich(segments, lookup.attribute_snapshot(mapdata), on_missing).write.mode("errorifexists").parquet(f"{output}/table")
+    stored = spark.read.parquet(f"{output}/table")
+    write_csv(stored.select("mapid", "vtx_x", "vtx_y", "mesh", "speedlimit", "roadname"), f"{output}/csv")
+    return stored
+
+
+def text_file_compare(spark: SparkSession, first: str, second: str, output: str | None = None) -> DataFrame:
+    """How often each trimmed line stands in two texts, whatever the order of lines.
+
+    ``first`` and ``second`` name text files or folders of part files. Every copy that both have is
+    written to ``output`` as a line ``LINE -> LINE``. Two files without lines give no rows.
+    """
+    output = output or run_dir(spark, "text_file_compare")
+
+    def lines(path: str, *counts: int) -> DataFrame:
+        return spark.read.text(path).select(java_trim("value").alias("line"), *[F.lit(n).alias(f"n{k}") for k, n in enumerate(counts, 1)])
+
+    counts = lines(first, 1, 0).unionByName(lines(second, 0, 1)).groupBy("line").agg(
+        F.sum("n1").alias("copies_1"), F.sum("n2").alias("copies_2"))
+    counts.withColumn("common", F.least("copies_1", "copies_2")).write.parquet(f"{output}/counts")
+    stored = spark.read.parquet(f"{output}/counts")
+    both = stored.where("common > 0").select("line", F.col("common").alias("copies"))
+    dump.common_line_text(both).write.mode("errorifexists").text(f"{output}/common")
+    return stored
+
+
 def unmatched_segment_links(spark: SparkSession, base: str) -> DataFrame:
     """Dumped link ids that find no attribute row."""
     snap = lookup.attribute_snapshot(_mapdata(spark, base))

@@ -14,6 +14,7 @@ from tessera.operators import features, metrics, models
 from tessera.operators.features import hash_split, time_bucket_split
 from tessera.plans.cars import CAR_COLUMNS, CAR_FEATURES
 from tessera.plans.passengers import examples as passenger_examples
+from tessera.operators.recommend import best_unrated
 from tessera.session import read_table, run_dir, shared_dir
 from tessera.sources.libsvm import dense_features, parse_libsvm
 
@@ -195,6 +196,25 @@ def movie_rating_als(spark: SparkSession, base: str, output: str | None = None)
         [(counts.train, counts.validation, counts.test, err.rows, err.mse, err.rmse)], schema)
 
 
+def movie_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies that each user hasn't rated and would probably rate highest.
+
+    The model is that of :func:`movie_rating_als`, fitted on all ratings. Users who have rated
+    nearly everything get fewer movies. A movie missing in the catalogue has no title.
+    """
+    shared_dir(spark)
+    ratings = read_table(spark, base, "ratings").select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
+    folder = run_dir(spark, "recommendations")
+    models.with_dense_ids(models.with_dense_ids(ratings, "movie_id", "movie"), "user_id", "user").write.parquet(folder)
+    rated = spark.read.parquet(folder)
+    model = models.fit_als(rated, user="user", item="movie", blocks=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    best = best_unrated(model.userFactors, model.itemFactors, rated.select("user", F.col("movie").alias("item")), k)
+    movies = rated.select(F.col("movie").alias("item"), "movie_id").distinct()
+    movies = movies.join(read_table(spark, base, "movies").select("movie_id", "title"), "movie_id", "left")
+    users = rated.select("user", "user_id").distinct()
+    return best.join(movies, "item").join(users, "user").select("user_id", "rank", "movie_id", "title", "score")
+
+
 REPORT_SCHEMA = StructType([
     StructField("model", StringType()), StructField("item", StringType()), StructField("idx", IntegerType()),
     StructField("value", DoubleType()), StructField("text", StringType()),

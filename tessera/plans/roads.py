@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tessera.functions.geo import planar_length
 from tessera.operators import roads
 from tessera.session import read_table, run_dir, run_stamp, shared_dir
-from tessera.sources.sinks import read_csv_back, write_csv, write_text_lines
+from tessera.sources.sinks import write_csv, write_text_lines
 
 SEGMENT_SCHEMA = StructType(
     [
@@ -311,20 +311,12 @@ def segment_text_export(spark: SparkSession, base: str, parent: str | None = Non
     folder = os.path.join(parent, f"segments_{run_stamp() if stamp is None else stamp}")
     seg = segment_index_table(spark, base)
     header = spark.range(1).select(F.lit(0).cast("long").alias("line_no"), F.lit(roads.SEGMENT_HEADER).alias("text"))
-    lines = header.unionByName(roads.format_segments(seg))
+    # Lines are stored as rows too: a link id may hold a line break, and then text can't be told apart again.
+    stored = run_dir(spark, "segment_lines")
+    header.unionByName(roads.format_segments(seg)).write.parquet(stored)
+    lines = spark.read.parquet(stored)
     write_text_lines(lines, folder, order="line_no")
-    text = spark.read.text(folder)
-    # Line numbers come from the written order: part files are range-sorted.
-    return _number_written_lines(text)
-
-
-def _number_written_lines(text: DataFrame) -> DataFrame:
-    """Recover ``line_no`` from written segment text: header is 0, a segment is its id."""
-    first = F.split(F.col("value"), ",").getItem(0)
-    return text.select(
-        F.when(F.col("value").startswith("segment_id,"), F.lit(0)).otherwise(first.cast("long")).cast("long").alias("line_no"),
-        F.col("value").alias("text"),
-    )
+    return lines
 
 
 def link_view_query(spark: SparkSession, base: str, view: str = "road_links") -> DataFrame:
@@ -412,9 +404,11 @@ def segment_index_from_shapefiles(spark: SparkSession, folder: str, records_per_
 
     output = output or run_dir(spark, "segment_index_from_shapefiles")
     shapes = road_link_records(read_shapefiles(spark, folder, records_per_partition))
-    seg = roads.segment_index(shapes, file_col="file").select(*roads.SEGMENT_COLUMNS)
+    stored = run_dir(spark, "segment_table")
+    roads.segment_index(shapes, file_col="file").select(*roads.SEGMENT_COLUMNS).write.parquet(stored)
+    seg = spark.read.schema(SEGMENT_SCHEMA).parquet(stored)
     write_csv(seg, output)
-    return read_csv_back(spark, output, SEGMENT_SCHEMA)
+    return seg
 
 
 def cross_mesh_segments(spark: SparkSession, base: str) -> DataFrame:
