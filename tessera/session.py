@@ -41,6 +41,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written as Parquet to the new folder ``path`` and read from there.
+
+    What the query shuffled is removed as soon as it ends, and not only when the driver happens
+    to collect its garbage, so that a job of many steps needs no more disk than its largest one.
+    """
+    spark, cleanup = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def local_path(uri: str) -> str:
     """A ``file:`` URI as a plain path for Python file IO; other paths unchanged."""
     if uri.startswith("file://"):
