@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import DOWN, UP, mix
-from tessera.session import read_table, run_dir
+from tessera.session import read_table, run_dir, stored
 
 #: Bytes of a string that may stand only once, and of the grams whose hashes compete in it.
 WIDTH, GRAM = 100, 8
@@ -25,6 +25,8 @@ RUN = 47
 #: Start positions handled at a time; they fit in the bits that a gram's hash leaves free.
 PIECE, PLACE_BITS = 1 << 19, 20
 
+ROWS = "doc_id long, run long, common long, content long, gone boolean"
+
 _BYTES = np.random.default_rng(11).integers(0, 1 << 63, (2, 256), np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,18 +58,30 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
+def _settled(rows: pd.DataFrame) -> pd.DataFrame:
+    """Mark rows as ``gone`` whose ``common`` and ``content`` an earlier row of the frame has.
+
+    They need no comparison any more, so each gets a key of its own instead of meeting all its
+    copies in one task.
+    """
+    rows = rows.sort_values(["doc_id", "run"], ignore_index=True)
+    gone = rows.duplicated(["common", "content"]).to_numpy()
+    own = mix(rows["doc_id"].to_numpy().view(np.uint64) * _FACTOR + rows["run"].to_numpy().view(np.uint64)).view(np.int64)
+    return rows.assign(gone=gone, common=np.where(gone, own, rows["common"]))
+
+
 def _together(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pd.DataFrame]:
-    """Columns of many small parts as frames of some hundred thousand rows."""
+    """Columns of many small parts as :func:`_settled` frames of some hundred thousand rows."""
     held: list[dict[str, np.ndarray]] = []
     rows = 0
     for part in parts:
         held.append(part)
         rows += len(part["doc_id"])
         if rows > 300_000:
-            yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in part})
+            yield _settled(pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in part}))
             held, rows = [], 0
     if held:
-        yield pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]})
+        yield _settled(pd.DataFrame({c: np.concatenate([h[c] for h in held]) for c in held[0]}))
 
 
 def _document_runs(doc: int, data: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
@@ -108,8 +122,8 @@ def _run_strings(doc: int, data: np.ndarray, runs: np.ndarray) -> Iterator[dict[
         if len(size):
             places = np.repeat(starts[inside] - at - np.cumsum(size) + size, size) + np.arange(size.sum())
             piece = data[at:at + PIECE + RUN + WIDTH]
-            h1, h2 = (_Hashes(piece, which).at(places, WIDTH).view(np.int64) for which in (0, 1))
-            yield {"h1": h1, "h2": h2, "doc_id": np.full(len(places), doc), "run": (places + at) * WIDTH + 1}
+            common, content = (_Hashes(piece, which).at(places, WIDTH).view(np.int64) for which in (0, 1))
+            yield {"doc_id": np.full(len(places), doc), "run": (places + at) * WIDTH + 1, "common": common, "content": content}
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,6 +146,21 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _judged(rows: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``run`` and ``gone`` of the rows that repeat an earlier one, and of those that may in part.
+
+    The latter are the first ones of their ``content`` where others share only ``common``. Most
+    rows have nothing in common with any other and are left out. All are shuffled once.
+    """
+    alike = Window.partitionBy("common")
+    first = F.min(F.struct("doc_id", "run")).over(Window.partitionBy("common", "content"))
+    several = F.min("content").over(alike) != F.max("content").over(alike)
+    # Dealt out by ``common``, the rows suit both windows.
+    rows = rows.repartition("common").select("doc_id", "run", "gone", first.alias("first"), several.alias("several"))
+    gone = F.col("gone") | (F.col("doc_id") != F.col("first.doc_id")) | (F.col("run") != F.col("first.run"))
+    return stored(rows.select("doc_id", "run", gone.alias("gone"), "several").where("gone or several").drop("several"), path)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
 
@@ -142,32 +171,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Tables of runs hold start and size as one number, ``start * WIDTH + size``.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "repeats")
+    folder = run_dir(docs.sparkSession, "repeats")
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    runs = stored(docs.mapInPandas(_runs, "doc_id long, run long, common long, content long"), "runs")
-    # Most runs have nothing in common with any other; the steps after this one do without them.
-    several = runs.groupBy("common").agg(F.count("*").alias("n")).where("n > 1")
-    runs = stored(runs.join(several, "common", "left_semi"), "related")
-
-    same = ["common", "content"]
-    first = F.min(F.struct("doc_id", "run"))
-    contents = stored(runs.groupBy(*same).agg(first.alias("first"), F.count("*").alias("copies")), "contents")
-    repeated = contents.where("copies > 1").select(*same, F.col("first.doc_id").alias("d"), F.col("first.run").alias("r"))
-    later = runs.join(repeated, same).where("doc_id != d or run != r").select("doc_id", "run")
-
-    unsure = contents.groupBy("common").agg(F.count("*").alias("kinds")).where("kinds > 1")
     listed = F.collect_list("run").alias("runs")
-    firsts = contents.join(unsure, "common", "left_semi").select("first.*").groupBy("doc_id").agg(listed)
-    strings = stored(firsts.join(docs, "doc_id").mapInPandas(_strings, "h1 long, h2 long, doc_id long, run long"), "strings")
-    known = strings.groupBy("h1", "h2").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
-    known = known.select("h1", "h2", F.col("first.doc_id").alias("d"), F.col("first.run").alias("r"))
-    single = strings.join(known, ["h1", "h2"]).where("doc_id != d or run != r").select("doc_id", "run")
-    gone = later.unionByName(single).groupBy("doc_id").agg(listed)
+
+    runs = _judged(docs.mapInPandas(_runs, ROWS), f"{folder}/runs")
+    unsure = runs.where("not gone").groupBy("doc_id").agg(listed)
+    strings = _judged(unsure.join(docs, "doc_id").mapInPandas(_strings, ROWS), f"{folder}/strings")
+    gone = runs.unionByName(strings).where("gone").groupBy("doc_id").agg(listed)
     return docs.join(gone, "doc_id", "left").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
