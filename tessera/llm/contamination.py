@@ -34,11 +34,11 @@ def sketch_size(n: int, containment: float) -> int:
 def _item_shingles(containment: float):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for item, text in zip(batch["item_id"], batch["text"], strict=True):
+            for item, number, text in zip(batch["item_id"], batch["item"], batch["text"], strict=True):
                 found = shingle_hashes(text)
                 if len(found):
                     yield pd.DataFrame({
-                        "item_id": item, "size": len(found), "shingle": found.view(np.int64),
+                        "item_id": item, "item": number, "size": len(found), "shingle": found.view(np.int64),
                         "sketched": np.arange(len(found)) < sketch_size(len(found), containment),
                     })
 
@@ -77,12 +77,14 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75
     An item is contained if the document has at least that share of its distinct five-word
     shingles. An item with fewer words matches documents that consist of the same words only.
     Items and documents without words, and documents without an id, match nothing. Repeated
-    rows count once.
+    rows count once; items with one id but different texts are searched one by one, and the
+    largest share found counts.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "contamination")
-    items.where("item_id is not null").select("item_id", "text").dropDuplicates(["item_id"]).mapInPandas(
-        _item_shingles(containment), "item_id long, size long, shingle long, sketched boolean"
+    texts = items.where("item_id is not null").select("item_id", F.xxhash64("item_id", "text").alias("item"), "text").distinct()
+    texts.mapInPandas(
+        _item_shingles(containment), "item_id long, item long, size long, shingle long, sketched boolean"
     ).write.parquet(f"{folder}/items")
     wanted = spark.read.parquet(f"{folder}/items")
     # What passes the filter is the documents' share in the items and few others.
@@ -90,10 +92,10 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = 0.75
         _shingles_in(_filter_of(wanted)), "doc_id long, shingle long"
     ).write.parquet(f"{folder}/matches")
     matches = spark.read.parquet(f"{folder}/matches")
-    candidates = matches.join(wanted.where("sketched"), "shingle").select("doc_id", "item_id").distinct()
-    shared = candidates.join(wanted, "item_id").join(matches.distinct(), ["doc_id", "shingle"])
-    counted = shared.groupBy("doc_id", "item_id").agg((F.count("*") / F.max("size")).alias("containment"))
-    return counted.where(F.col("containment") >= containment)
+    candidates = matches.join(wanted.where("sketched"), "shingle").select("doc_id", "item").distinct()
+    shared = candidates.join(wanted, "item").join(matches.distinct(), ["doc_id", "shingle"])
+    counted = shared.groupBy("doc_id", "item_id", "item").agg((F.count("*") / F.max("size")).alias("containment"))
+    return counted.where(F.col("containment") >= containment).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -61,6 +61,20 @@ def test_pipeline_tells_rows_apart_without_ids(spark, tmp_path):
         [(None, prose(1)), (None, prose(2)), (5, prose(3)), (5, prose(4)), (6, prose(6))], key=key)
 
 
+def test_pipeline_keeps_columns_apart(spark, tmp_path):
+    rows = [(k, " ".join(["the and of"] + _words(80, k) + ["to in is"]), 1.5, k, "mine", None) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rate double, row long, copies string, corpus_row int")
+    for name, df in (("some", docs), ("none", docs.where("false"))):
+        df.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+        spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    out = corpus_pipeline.run(spark, f"{tmp_path}/some")
+    assert out.columns == [*docs.columns, "rate_", "copies_"]
+    kept = {r["doc_id"]: (r["rate"], r["row"], r["copies"]) for r in out.collect()}
+    assert kept == {k: (1.5, k, "mine") for k in range(3)}
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r["id"]: r["label"] for r in near.components(links, near._Store(spark)).collect()}
@@ -71,7 +85,7 @@ def test_contained_items(spark):
     item = _words(40, 3)
     most = [*item[:36], "other", "end", "of", "it"]
     texts = [" ".join([*_words(5000, 4), *item, *_words(3000, 5)]), " ".join(most), " ".join(item[:20]), None, "", "tiny item"]
-    items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "tiny item")], "item_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "tiny item"), (9, "another text")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): round(r["containment"], 3) for r in contamination.contained_items(_docs(spark, texts), items).collect()}
     assert got == {(0, 7): 1.0, (1, 7): round(32 / 36, 3), (5, 9): 1.0}
 
