@@ -134,9 +134,10 @@ def nearest_roads(points: DataFrame, segments: DataFrame) -> DataFrame:
 
     def open_cells(cells: DataFrame) -> DataFrame:
         """Only those of ``cells`` that may hold the nearest road."""
-        enough = cells.select("x", "y", "cells", F.array_min(F.transform("cells", most)).alias("enough"))
-        left = F.filter("cells", lambda c: least(c) <= F.col("enough") * (1 + 1e-9))
-        return enough.select("x", "y", F.explode(F.transform(left, lambda c: F.struct(c["cx"], c["cy"]))).alias("cell"))
+        # As the argument of a function, the bound is computed once for a row and not for each of its cells.
+        enough = F.array(F.array_min(F.transform("cells", most)) * (1 + 1e-9))
+        left = F.flatten(F.transform(enough, lambda bound: F.filter("cells", lambda c: least(c) <= bound)))
+        return cells.select("x", "y", F.explode(F.transform(left, lambda c: F.struct(c["cx"], c["cy"]))).alias("cell"))
 
     start = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in row.asDict().items()]) for row in outermost])
     points = points.where("x is not null and y is not null and not isnan(x) and not isnan(y)").select("x", "y").distinct()
