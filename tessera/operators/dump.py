@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import java_trim
-from tessera.operators.indexing import DEFAULT_BUCKET_SIZE, bucket_of, running_offsets
+from tessera.operators.indexing import stored_in_order
 
 # Statement prefix of the segment table rows in a dump.
 VERTEX_PREFIX = "INSERT INTO `vertexdata` VALUES"
@@ -165,31 +165,22 @@ def line_differences(lines: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def common_line_text(common: DataFrame, chunk: int = 1 << 16) -> DataFrame:
+def common_line_text(common: DataFrame, chunk: int = 1024) -> DataFrame:
     """Each common copy as the text line ``LINE -> LINE``.
 
-    A line common more than ``chunk`` times is cut into chunks spread over tasks
-    before its copies are written out.
+    Copies are written out in runs of at most ``chunk``. The runs are spread evenly over the
+    tasks first, so no line's copies meet in one of them.
     """
     text = F.concat_ws(" -> ", "line", "line").alias("_text")
-    light = common.where(F.col("copies") <= chunk).select(text, F.col("copies").alias("_n"))
-    heavy = common.where(F.col("copies") > chunk).select(
-        text, "copies", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(chunk).cast("long"))).alias("_c0")
-    )
-    heavy = heavy.repartition("_text", "_c0").select(
-        "_text", F.least(F.lit(chunk).cast("long"), F.col("copies") - F.col("_c0")).alias("_n"))
-    rows = light.unionByName(heavy)
-    return rows.select(F.explode(F.array_repeat(F.col("_text"), F.col("_n").cast("int"))).alias("value"))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(chunk).cast("long"))
+    runs = common.select(text, "copies", F.explode(starts).alias("_at")).repartition("_text", "_at")
+    size = F.least(F.lit(chunk).cast("long"), F.col("copies") - F.col("_at")).cast("int")
+    return runs.select(F.explode(F.array_repeat("_text", size)).alias("value"))
 
 
-def line_index(lines: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+def line_index(lines: DataFrame) -> DataFrame:
     """Gap-free 0-based index over all lines ordered by file name, then line_no."""
-    return running_offsets(
-        lines.select("file", "line_no"),
-        buckets=[("_file", F.col("file")), ("_bucket", bucket_of("line_no", bucket_size))],
-        order=["line_no"],
-        out="row_index",
-    )
+    return stored_in_order(lines.select("file", "line_no"), ["file", "line_no"], "row_index")
 
 
 def pair_by_position(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import to_double_or_zero
-from tessera.operators.indexing import running_offsets
+from tessera.operators.indexing import stored_in_order
 
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -77,11 +77,5 @@ def shuffle_key(key: str, seed: int) -> Column:
 
 
 def shuffle_positions(df: DataFrame, key: str, seed: int) -> DataFrame:
-    """A seeded random permutation: ``position`` 0..N-1 by (hash, key).
-
-    Positions come from bucketed running offsets on the hash's top 16 bits, so
-    the permutation is distributed and repeatable under any partitioning.
-    """
-    d = df.withColumn("_h", shuffle_key(key, seed))
-    out = running_offsets(d, [("_hb", F.shiftright(F.col("_h"), 44))], ["_h", key], out="position")
-    return out.drop("_h")
+    """A seeded random permutation: ``position`` 0..N-1 by (hash, key), the same under any partitioning."""
+    return stored_in_order(df, [shuffle_key(key, seed), key])

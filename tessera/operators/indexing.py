@@ -1,37 +1,23 @@
 """Gap-free numbering of ordered rows without funnelling data through one task.
 
 Spark has no distributed ``zipWithIndex`` for DataFrames, and a window with an
-ORDER BY but no PARTITION BY moves every row into a single task. Instead the
-rows are cut into order-preserving buckets derived from the data (for example
-``record_no div 65536`` or ``file, line_no div 65536``):
-
-1. each bucket is totalled (a partial/final aggregate: one small row per bucket),
-2. a running sum over that small bucket table gives every bucket its offset,
-3. a window partitioned by bucket numbers rows inside the bucket, and
-4. the offsets are joined back. The offsets table has one row per bucket, so
-   adaptive execution turns this join into a broadcast once it sees the size;
-   nothing is broadcast blindly.
-
-The order key must be unique, otherwise the numbering is not deterministic.
+ORDER BY but no PARTITION BY moves every row into a single task.
+
+* :func:`stored_in_order` sorts the rows into files once and numbers them by where they stand.
+* :func:`running_offsets` is for sums over rows that already fall into many small buckets in
+  that order: each bucket is totalled, a running sum over the totals gives each its offset, and
+  a window inside the bucket does the rest. The order key must be unique.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import run_dir
 
-DEFAULT_BUCKET_SIZE = 1 << 16
-
-
-def bucket_of(c: Column | str, size: int = DEFAULT_BUCKET_SIZE) -> Column:
-    """Order-preserving bucket of a non-negative long key: ``key div size``."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.floor(c / F.lit(size)).cast("long")
-
 
 def running_offsets(
     df: DataFrame,
@@ -83,17 +69,23 @@ def add_row_index(
     return running_offsets(df, buckets, order, None, out)
 
 
-def stored_in_order(df: DataFrame, order: Sequence[Column | str], out: str = "position") -> DataFrame:
-    """``df`` with the 0-based position of every row in ``order`` as ``out``.
+def stored_in_order(df: DataFrame, order: Sequence[Column | str], out: str = "position", first: int = 0,
+                    then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """``df`` with the position of every row in ``order`` as ``out``, counted from ``first``.
 
     The rows are sorted into files once; a position is then the number of rows in earlier files
     plus the row's place in its own. No key decides where rows go, so neither common values nor
     common prefixes pile up, and nothing is shuffled a second time. Equal rows stand in any order.
     The files stay in the session's shared folder, as the result reads them.
+
+    ``then`` may turn the sorted rows into others before they are numbered. It must keep them in
+    place, as projections, filters and ``explode`` do.
     """
     spark, folder = df.sparkSession, run_dir(df.sparkSession, "ordered")
     # The last key deals rows that are equal in all others to several tasks.
-    df.orderBy(*order, F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    df = df.orderBy(*order, F.monotonically_increasing_id())
+    df = df if then is None else then(df)
+    df.write.parquet(f"{folder}/rows")
     rows = spark.read.schema(df.schema).parquet(f"{folder}/rows").select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place")
     )
@@ -105,4 +97,4 @@ def stored_in_order(df: DataFrame, order: Sequence[Column | str], out: str = "po
     sizes.write.parquet(f"{folder}/files")
     sizes = spark.read.schema(sizes.schema).parquet(f"{folder}/files")
     found = rows.join(sizes, F.col("_file") == F.col("_of"))
-    return found.select(*[found[c] for c in df.columns], (F.col("_before") + F.col("_place")).alias(out))
+    return found.select(*[found[c] for c in df.columns], (F.col("_before") + F.col("_place") + first).alias(out))

@@ -66,13 +66,31 @@ def linear_prediction(weights: Sequence[float], features: str = "features") -> C
     return sum((F.get(features, F.lit(i)) * w for i, w in enumerate(weights)), F.lit(0.0))
 
 
-def fit_logistic(train: DataFrame, label: str = "label", features: str = "fv", reg: float = 0.1,
-                 max_iter: int = 20, tol: float = 1e-4):
-    """Binomial logistic regression: mean log loss plus ``reg/2 * |w|^2``; no intercept,
-    no standardisation (a bias feature is an ordinary, regularised weight)."""
-    lr = LogisticRegression(featuresCol=features, labelCol=label, family="binomial", maxIter=max_iter, tol=tol,
+def fit_logistic(train: DataFrame, label: str = "label", features: str = "features", reg: float = 0.1,
+                 max_iter: int = 20, tol: float = 1e-4) -> tuple[list[float], list[float]]:
+    """Weights and loss history of a binomial logistic regression on an ``array<double>`` column.
+
+    The loss is the mean log loss plus ``reg/2 * |w|^2`` over all weights, that of a constant feature
+    included; there is no intercept. Spark ML gives a constant feature no weight. A constant c and
+    the feature x of the smallest spread are therefore turned by 45 degrees into (x + c)/sqrt(2) and
+    (x - c)/sqrt(2), which both vary, and their weights are turned back. That changes neither the
+    predictions nor the norm of the weights. Further constants, and all if no feature varies, get 0.
+    """
+    rows = with_vector(train.select(label, features), features, "fv")
+    s = rows.agg(Summarizer.metrics("min", "max", "std").summary(F.col("fv")).alias("s")).select("s.*").first()
+    varying = [i for i, (low, high) in enumerate(zip(s["min"], s["max"])) if low != high]
+    constant = [i for i, low in enumerate(s["min"]) if i not in varying and low != 0]
+    values, turned = [F.get(features, F.lit(i)) for i in range(len(s["min"]))], None
+    if varying and constant:
+        turned = x, c = min(varying, key=lambda i: s["std"][i]), constant[0]
+        values[x], values[c] = (values[x] + values[c]) / 2**0.5, (values[x] - values[c]) / 2**0.5
+    lr = LogisticRegression(featuresCol="fv", labelCol=label, family="binomial", maxIter=max_iter, tol=tol,
                             regParam=reg, elasticNetParam=0.0, standardization=False, fitIntercept=False)
-    return lr.fit(train)
+    model = lr.fit(rows.select(label, array_to_vector(F.array(*values)).alias("fv")))
+    weights = [float(w) for w in model.coefficients]
+    if turned:
+        weights[x], weights[c] = (weights[x] + weights[c]) / 2**0.5, (weights[x] - weights[c]) / 2**0.5
+    return weights, [float(v) for v in model.summary.objectiveHistory]
 
 
 def fit_linear_svm(train: DataFrame, label: str = "label", features: str = "fv", reg: float = 0.01,
@@ -127,61 +145,3 @@ def margin_of(raw: str = "rawPrediction") -> Column:
 def probability_of(prob: str = "probability") -> Column:
     """The positive-class probability."""
     return vector_to_array(F.col(prob)).getItem(1)
-
-
-def _logistic_partials(w, label: str, features: str):
-    """Per-partition loss, gradient and Hessian sums for weights ``w`` (numpy in tasks)."""
-    import numpy as np
-    import pandas as pd
-
-    def partials(batches):
-        d = len(w)
-        g, h, n, loss = np.zeros(d), np.zeros((d, d)), 0, 0.0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf[features].to_numpy()).astype(float)
-            y = pdf[label].to_numpy(dtype=float)
-            m = x @ w
-            p = 1.0 / (1.0 + np.exp(-m))
-            loss += float(np.sum(np.logaddexp(0.0, m) - y * m))
-            g += x.T @ (p - y)
-            h += (x * (p * (1.0 - p))[:, None]).T @ x
-            n += len(y)
-        yield pd.DataFrame({"n": [n], "loss": [loss], "g": [g.tolist()], "h": [h.ravel().tolist()]})
-
-    return partials
-
-
-def fit_logistic_l2(train: DataFrame, dim: int, label: str = "label", features: str = "features",
-                    reg: float = 0.1, max_iter: int = 20, tol: float = 1e-4):
-    """L2 logistic regression on an ``array<double>`` feature column by Newton steps.
-
-    Minimises mean log loss plus ``reg/2 * |w|^2`` over every weight, including a
-    constant bias feature (Spark ML fixes the weight of a constant feature at
-    zero, so it cannot express this objective). Each step is one distributed
-    pass: every partition sums its loss, gradient and ``dim x dim`` Hessian with
-    numpy, and only those per-partition sums (a bounded list) reach the driver,
-    which solves the small system. Stops when the objective changes by less than
-    ``tol`` (relative). Returns ``(weights, objective_history)``.
-    """
-    import numpy as np
-
-    data = train.select(F.col(label).cast("double").alias(label), features)
-    schema = "n long, loss double, g array<double>, h array<double>"
-    w = np.zeros(dim)
-    history: list[float] = []
-    for _ in range(max_iter):
-        parts = data.mapInPandas(_logistic_partials(w.copy(), label, features), schema).collect()
-        n = float(sum(r["n"] for r in parts))
-        if n == 0:
-            raise ValueError("no training rows")
-        loss = sum(r["loss"] for r in parts)
-        g = np.sum([np.array(r["g"]) for r in parts if r["n"]], axis=0) / n + reg * w
-        h = np.sum([np.array(r["h"]).reshape(dim, dim) for r in parts if r["n"]], axis=0) / n + reg * np.eye(dim)
-        obj = loss / n + reg / 2 * float(w @ w)
-        history.append(obj)
-        if len(history) > 1 and abs(history[-2] - obj) <= tol * max(abs(obj), 1e-12):
-            break
-        w = w - np.linalg.solve(h, g)
-    return [float(v) for v in w], history

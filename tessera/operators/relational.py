@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import to_double_or_null, to_whole_or_null
-from tessera.operators.indexing import running_offsets
-
-# Rows of identical content are numbered in chunks of this many positions, so a
-# row repeated millions of times is expanded by many tasks, not one.
-EXPAND_CHUNK = 1 << 16
-# Non-numeric ids are bucketed by this many leading characters (order-preserving).
-TEXT_BUCKET_CHARS = 4
+from tessera.operators.indexing import stored_in_order
 
 
 def text_sort_key(df: DataFrame, id_col: str, others: Sequence[str]) -> list[Column]:
@@ -38,45 +32,10 @@ def preview(df: DataFrame, id_col: str, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), *df.columns)
 
 
-def total_order(df: DataFrame, id_col: str, id_bucket: int = 1 << 16, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """Every row with its 1-based position in the :func:`preview` order.
-
-    Identical rows are counted first (combined map-side), so heavy repetition
-    costs nothing in the numbering. Positions come from bucketed running
-    offsets: numeric ids by ``id div id_bucket``, other ids by their first
-    ``TEXT_BUCKET_CHARS`` characters, both order-preserving. A row with more than ``chunk`` copies is
-    cut into chunks that are spread over tasks before they are expanded.
-    """
-    cols = df.columns
-    others = [c for c in cols if c != id_col]
-    counted = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    num = to_whole_or_null(id_col)
-    keyed = counted.select(
-        "*",
-        num.alias("_num"),
-    )
-    buckets = [
-        ("_nn", F.col("_num").isNull().cast("int")),
-        ("_nb", F.floor(F.col("_num") / F.lit(id_bucket)).cast("long")),
-        ("_tb", F.when(F.col("_num").isNull(), F.substring(F.col(id_col), 1, TEXT_BUCKET_CHARS))),
-    ]
-    within = [F.col("_num").asc(), F.col(id_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]]
-    numbered = running_offsets(keyed, buckets, within, weight=F.col("_copies"), out="_start")
-
-    def expand(rows: DataFrame) -> DataFrame:
-        inner = F.sequence(F.col("_c0"), F.least(F.col("_c0") + chunk, F.col("_copies")) - 1)
-        out = rows.select(*cols, "_start", F.explode(inner).alias("_i"))
-        return out.select((F.col("_start") + F.col("_i") + 1).cast("long").alias("position"), *cols)
-
-    # Rows with at most one chunk of copies expand where they are; heavier rows
-    # are cut into chunks that are spread over tasks before expanding.
-    light = numbered.where(F.col("_copies") <= chunk).withColumn("_c0", F.lit(0).cast("long"))
-    heavy = numbered.where(F.col("_copies") > chunk).select(
-        *cols, "_start", "_copies",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(chunk).cast("long"))).alias("_c0"),
-    )
-    heavy = heavy.repartition(F.col("_start"), F.col("_c0"))
-    return expand(light.select(*cols, "_start", "_copies", "_c0")).unionByName(expand(heavy))
+def total_order(df: DataFrame, id_col: str) -> DataFrame:
+    """Every row with its 1-based position in the :func:`preview` order; equal rows take consecutive ones."""
+    ordered = stored_in_order(df, text_sort_key(df, id_col, [c for c in df.columns if c != id_col]), first=1)
+    return ordered.select("position", *df.columns)
 
 
 def numeric_text_filter(df: DataFrame, col: str, op: str, value: float) -> DataFrame:

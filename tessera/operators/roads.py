@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geo import grid_cell, mesh_id, planar_length
 from tessera.functions.text import java_trim
-from tessera.operators.indexing import DEFAULT_BUCKET_SIZE, bucket_of, running_offsets
+from tessera.operators.indexing import stored_in_order
 
 POLYLINE = 3
 NULL_SHAPE = 0
@@ -66,38 +66,28 @@ def link_segments(links: DataFrame) -> DataFrame:
     )
 
 
-def segment_index(links: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE, file_col: str | None = None) -> DataFrame:
+def segment_index(links: DataFrame, file_col: str | None = None) -> DataFrame:
     """The numbered segment table: ``segment_id`` from 1 without gaps.
 
-    Ids follow ``record_no`` (or, with ``file_col``, the file and then its
-    record number) and then vertex position. Each record contributes
-    ``max(n - 1, 0)`` ids; a running offset per record is computed with the
-    bucketed scheme of :mod:`tessera.operators.indexing`, then the pairs are
-    exploded locally and numbered ``offset + seq + 1``.
+    Ids follow ``record_no`` (or, with ``file_col``, the file and then its record number) and
+    then vertex position. Only the records are sorted; each task cuts its own into segments and
+    stores them, and a segment's place in the stored files is its number.
     """
-    keep = ["record_no", "link_id", "coords"] + ([file_col] if file_col else [])
-    recs = line_records(links).select(*keep)
-    nseg = F.greatest(F.size("coords") - 1, F.lit(0))
-    buckets = ([("_file", F.col(file_col))] if file_col else []) + [("_bucket", bucket_of("record_no", bucket_size))]
-    with_offset = running_offsets(
-        recs,
-        buckets=buckets,
-        order=["record_no"],
-        weight=nseg,
-        out="_first_id",
-    )
-    pairs = explode_pairs(with_offset, ["record_no", "link_id", "_first_id"])
-    return pairs.select(
-        (F.col("_first_id") + F.col("seq") + 1).cast("long").alias("segment_id"),
-        link_id_text().alias("link_id"),
-        F.col("p1.x").alias("vtx_1"),
-        F.col("p1.y").alias("vty_1"),
-        F.col("p2.x").alias("vtx_2"),
-        F.col("p2.y").alias("vty_2"),
-        mesh_id("p1.x", "p1.y").alias("mesh1"),
-        mesh_id("p2.x", "p2.y").alias("mesh2"),
-        "record_no",
-    )
+    order = ([file_col] if file_col else []) + ["record_no"]
+
+    def segments(recs: DataFrame) -> DataFrame:
+        return explode_pairs(recs, ["record_no", "link_id"]).select(
+            link_id_text().alias("link_id"),
+            F.col("p1.x").alias("vtx_1"),
+            F.col("p1.y").alias("vty_1"),
+            F.col("p2.x").alias("vtx_2"),
+            F.col("p2.y").alias("vty_2"),
+            mesh_id("p1.x", "p1.y").alias("mesh1"),
+            mesh_id("p2.x", "p2.y").alias("mesh2"),
+            "record_no",
+        )
+
+    return stored_in_order(line_records(links).select(*order, "link_id", "coords"), order, "segment_id", 1, segments)
 
 
 def turn_angles(links: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def _car_logistic(spark: SparkSession, base: str, seed: int = 11):
     )
     train, test = ex.where("split = 'train'"), ex.where("split = 'test'")
     train = train.persist()
-    weights, history = models.fit_logistic_l2(train, dim=len(cols) + 1)
+    weights, history = models.fit_logistic(train)
     return weights, history, train, test
 
 

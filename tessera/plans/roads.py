@@ -272,21 +272,18 @@ def _links(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_index_table(spark: SparkSession, base: str) -> DataFrame:
-    """Numbered segment table, computed (not written)."""
+    """The numbered segment table."""
     return roads.segment_index(_links(spark, base))
 
 
 def segment_index(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Build the segment table, write it as CSV under its header and return it.
 
-    The table is stored as Parquet first, so that the numbering is computed once and every
-    link id comes back as it was, line breaks and ``\\N`` included.
+    The result reads the stored segments and not the CSV, so that every link id comes back as it
+    was, line breaks and ``\\N`` included.
     """
     output = output or run_dir(spark, "segment_index")
     seg = segment_index_table(spark, base).select(*roads.SEGMENT_COLUMNS)
-    stored = run_dir(spark, "segment_table")
-    seg.write.parquet(stored)
-    seg = spark.read.schema(SEGMENT_SCHEMA).parquet(stored)
     write_csv(seg, output)
     return seg
 
@@ -404,9 +401,7 @@ def segment_index_from_shapefiles(spark: SparkSession, folder: str, records_per_
 
     output = output or run_dir(spark, "segment_index_from_shapefiles")
     shapes = road_link_records(read_shapefiles(spark, folder, records_per_partition))
-    stored = run_dir(spark, "segment_table")
-    roads.segment_index(shapes, file_col="file").select(*roads.SEGMENT_COLUMNS).write.parquet(stored)
-    seg = spark.read.schema(SEGMENT_SCHEMA).parquet(stored)
+    seg = roads.segment_index(shapes, file_col="file").select(*roads.SEGMENT_COLUMNS)
     write_csv(seg, output)
     return seg
 

@@ -71,7 +71,7 @@ def test_line_differences(spark):
 def test_line_index_independent_of_partitioning(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/segment_dump.parquet")
     a = dump.line_index(lines)
-    b = dump.line_index(lines.repartition(5), bucket_size=100)
+    b = dump.line_index(lines.repartition(5))
     assert a.exceptAll(b).count() == 0
     n = lines.count()
     assert tuple(a.agg(F.min("row_index"), F.max("row_index"), F.count_distinct("row_index")).first()) == (0, n - 1, n)

@@ -25,13 +25,13 @@ def test_least_squares_weighs_a_constant_feature(spark):
     assert np.allclose(ops.fit_least_squares(ops.with_vector(alone)), [4.0], atol=1e-8)
 
 
-def test_logistic_newton_is_stationary(spark):
+def test_logistic_fit_is_stationary(spark):
     rng = np.random.default_rng(2)
     x = np.c_[rng.normal(size=(400, 2)), np.ones(400)]
     p = 1 / (1 + np.exp(-(x @ np.array([1.5, -2.0, 0.7]))))
     y = (rng.random(400) < p).astype(float)
     df = spark.createDataFrame([(float(v), [float(a) for a in row]) for v, row in zip(y, x)], "label double, features array<double>")
-    w, hist = ops.fit_logistic_l2(df, dim=3, reg=0.1, max_iter=20, tol=1e-10)
+    w, hist = ops.fit_logistic(df, reg=0.1, max_iter=100, tol=1e-14)
     w = np.array(w)
     pr = 1 / (1 + np.exp(-(x @ w)))
     grad = x.T @ (pr - y) / len(y) + 0.1 * w

@@ -31,7 +31,7 @@ def test_text_number_filters(spark, tmp_path):
 def test_total_order_with_heavy_copies(spark):
     rows = [("10", "A", "1", "d", "c")] * 50 + [("9", "B", "1", "d", "c"), ("x1", "C", None, None, None),
                                                  ("010", "Z", "1", "d", "c"), ("-3", "N", "1", "d", "c")]
-    got = rel.total_order(_rows(spark, rows), "order_id", id_bucket=4, chunk=7).orderBy("position").collect()
+    got = rel.total_order(_rows(spark, rows), "order_id").orderBy("position").collect()
     assert [r.position for r in got] == list(range(1, 55))
     assert [r.order_id for r in got[:3]] == ["-3", "9", "010"]
     assert {r.order_id for r in got[3:53]} == {"10"}

@@ -34,7 +34,7 @@ def test_no_python_udf(spark, odd, module, name):
 def test_scan_prunes_and_pushes(spark, odd):
     # Jobs that keep a table cached (the order report) would make plans read the cache.
     spark.catalog.clearCache()
-    plan = _plan(roads.segment_index_table(spark, odd))
+    plan = _plan(roads.link_segments(spark, odd))
     assert "PushedFilters: [IsNotNull(shape_type), EqualTo(shape_type,3), IsNotNull(coords)]" in plan
     assert "road_rank" not in plan and "road_name" not in plan
     plan = _plan(orders.orders_employee_below_5(spark, odd).select("order_id"))
@@ -48,8 +48,8 @@ def test_no_broadcast_hints(spark, odd):
         assert "broadcast" not in logical.lower()
 
 
-NUMBERING_JOBS = [(roads, "segment_index_table"), (dumps, "dump_line_index"), (points, "shuffle_points"),
-                  (cars, "car_correlations"), (passengers, "fare_survival_auc")]
+NUMBERING_JOBS = [(cars, "car_correlations"), (passengers, "fare_survival_auc")]
+POSITION_JOBS = [(roads, "segment_index_table"), (dumps, "dump_line_index"), (points, "shuffle_points")]
 
 
 @pytest.mark.parametrize("module,name", NUMBERING_JOBS, ids=[n for _, n in NUMBERING_JOBS])
@@ -64,12 +64,8 @@ def test_single_partition_only_over_aggregates(spark, odd, module, name):
             assert child.startswith("HashAggregate") or child.startswith("ObjectHashAggregate"), (name, child)
 
 
-def test_total_order_single_partition_only_over_aggregates(spark):
-    from tessera.operators.relational import total_order
-
-    df = spark.createDataFrame([(str(i % 50), "c") for i in range(200)], "order_id string, other string")
-    lines = [ln.strip(" +-:") for ln in _plan(total_order(df, "order_id")).splitlines()]
-    for i, ln in enumerate(lines):
-        if ln.startswith("Exchange SinglePartition"):
-            child = next(c for c in lines[i + 1:] if c)
-            assert child.startswith("HashAggregate"), child
+@pytest.mark.parametrize("module,name", POSITION_JOBS, ids=[n for _, n in POSITION_JOBS])
+def test_positions_need_no_second_shuffle(spark, odd, module, name):
+    """Rows are sorted into files once; their numbers then come from where they stand."""
+    lines = [ln.strip(" +-:") for ln in _plan(getattr(module, name)(spark, odd)).splitlines()]
+    assert not [ln for ln in lines if ln.startswith("Exchange")]

@@ -28,12 +28,12 @@ record = st.tuples(
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(recs=st.lists(record, max_size=25), gap=st.integers(1, 5), bucket=st.sampled_from([1, 3, 1 << 16]))
-def test_segment_numbering_laws(spark, recs, gap, bucket):
+@given(recs=st.lists(record, max_size=25), gap=st.integers(1, 5))
+def test_segment_numbering_laws(spark, recs, gap):
     rows = [(i * gap, t, lid, [list(v) for v in c] if c is not None else None, [0] if c is not None else None)
             for i, (t, lid, c) in enumerate(recs)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = sorted(roads.segment_index(df, bucket_size=bucket).collect(), key=lambda r: r.segment_id)
+    got = sorted(roads.segment_index(df).collect(), key=lambda r: r.segment_id)
     lines = [(r[0], r[3]) for r in rows if r[1] == 3 and r[3] is not None]
     assert len(got) == sum(max(len(c) - 1, 0) for _, c in lines)
     assert [r.segment_id for r in got] == list(range(1, len(got) + 1))
@@ -56,11 +56,11 @@ def test_segment_numbering_laws(spark, recs, gap, bucket):
 def test_running_offsets_match_brute_force(spark, keys, size, parts, restart):
     from pyspark.sql import functions as F
 
-    from tessera.operators.indexing import bucket_of, running_offsets
+    from tessera.operators.indexing import running_offsets
 
     df = spark.createDataFrame(keys, "f string, k long, w long").repartition(parts)
     got = running_offsets(
-        df, [("_f", F.col("f")), ("_b", bucket_of("k", size))], ["k"], weight=F.col("w"), out="off",
+        df, [("_f", F.col("f")), ("_b", F.floor(F.col("k") / size))], ["k"], weight=F.col("w"), out="off",
         partition_by=["_f"] if restart else (),
     ).collect()
     ordered = sorted(keys)

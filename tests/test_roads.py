@@ -48,7 +48,7 @@ def test_mesh_edge_values(spark):
 
 
 def test_segment_index_edge_cases(spark):
-    seg = ops.segment_index(_links(spark), bucket_size=2).orderBy("segment_id").collect()
+    seg = ops.segment_index(_links(spark)).orderBy("segment_id").collect()
     assert [r.segment_id for r in seg] == list(range(1, 7))
     assert [r.link_id for r in seg] == ["11", "11", " 14 ", "11", "11", "11"]
     # The two-part line bridges its parts: record 5 keeps all three pairs.
@@ -65,7 +65,7 @@ def test_link_segments_part_break(spark):
 def test_segment_index_numbering_independent_of_partitioning(spark, sf001):
     links = spark.read.parquet(f"{sf001}/road_links.parquet")
     a = ops.segment_index(links).select("segment_id", "record_no", "vtx_1", "vty_1")
-    b = ops.segment_index(links.repartition(7, "link_id"), bucket_size=97).select("segment_id", "record_no", "vtx_1", "vty_1")
+    b = ops.segment_index(links.repartition(7, "link_id")).select("segment_id", "record_no", "vtx_1", "vty_1")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     n = a.count()
     stats = a.agg(F.min("segment_id"), F.max("segment_id"), F.count_distinct("segment_id")).first()
