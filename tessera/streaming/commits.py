@@ -1,50 +1,81 @@
-"""Exactly-once output for ``foreachBatch``: one committed folder per batch id.
+"""Exactly-once output for ``foreachBatch``: one marked folder per batch.
 
-A batch is written to a fresh staging folder and then renamed to
-``<target>/batch=<id>``; the rename is a single file-system operation, so a
-batch folder is either complete or absent. After a restart Spark replays the
-last uncommitted batch with the same input; if its folder already exists the
-write is skipped. Staging folders start with ``_`` and are ignored by readers.
+A batch is written to a fresh folder ``<target>/<batch id>-<random>``, and an empty marker file is
+added last. Readers take marked folders only, so a batch that broke off halfway is never seen, on
+object stores either, where renaming a folder is no single step. After a restart Spark replays the
+last batch with the same input; if it is marked already, nothing is written.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_COMMITTED"
 
-def _fs(spark: SparkSession, path: str):
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as its own object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def batch_path(target: str, batch_id: int) -> str:
-    return f"{target.rstrip('/')}/batch={batch_id:012d}"
+def committed(spark: SparkSession, target: str) -> dict[int, str]:
+    """Folder of every committed batch of ``target`` by its id."""
+    fs, p = file_system(spark, target)
+    if not fs.exists(p):
+        return {}
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    folders = {int(n.split("-")[0]): f"{target.rstrip('/')}/{n}" for n in names if n[:1].isdigit()
+               and fs.exists(file_system(spark, f"{target.rstrip('/')}/{n}/{MARKER}")[1])}
+    return dict(sorted(folders.items()))
 
 
-def commit_batch(df: DataFrame, target: str, batch_id: int) -> bool:
-    """Write ``df`` as batch ``batch_id`` of ``target`` once; False if already committed."""
+def commit_batch(df: DataFrame, target: str, batch_id: int) -> str | None:
+    """Write ``df`` as batch ``batch_id`` of ``target`` and return its folder; None if it was committed before."""
     spark = df.sparkSession
-    final = batch_path(target, batch_id)
-    fs, final_p = _fs(spark, final)
-    if fs.exists(final_p):
-        return False
-    staging = f"{target.rstrip('/')}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    _, staging_p = _fs(spark, staging)
-    fs.mkdirs(final_p.getParent())
-    if not fs.rename(staging_p, final_p):
-        if fs.exists(final_p):
-            return False
-        raise RuntimeError(f"could not commit batch {batch_id} to {final}")
-    return True
+    if batch_id in committed(spark, target):
+        return None
+    folder = f"{target.rstrip('/')}/{batch_id:012d}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    fs, marker = file_system(spark, f"{folder}/{MARKER}")
+    fs.create(marker).close()
+    return folder
 
 
 def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All committed batches of ``target`` with their ``batch`` id (empty if none yet)."""
-    fs, p = _fs(spark, target)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema + ", batch long")
-    return spark.read.schema(schema + ", batch long").parquet(target)
+    """The rows of all committed batches of ``target`` (empty if none yet)."""
+    folders = committed(spark, target).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+class KeyedTable:
+    """A table with one row per key that every batch is merged into.
+
+    Each committed folder of ``target`` holds the whole table after its batch, and readers take the
+    newest. ``merge`` makes one row of all that share a key; rows of a batch look like stored ones.
+    A merge reads and writes the whole table once, so batches should be large. The version before the
+    newest stays for those who still read it; older ones are deleted if this object wrote them.
+    """
+
+    def __init__(self, target: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self.target, self.schema, self.merge = target, schema, merge
+        self._written: list[str] = []
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table after the last committed batch (empty before the first)."""
+        folders = list(committed(spark, self.target).values())
+        return spark.read.schema(self.schema).parquet(folders[-1]) if folders else spark.createDataFrame([], self.schema)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch in; one that was committed before changes nothing."""
+        spark = rows.sparkSession
+        folder = commit_batch(self.merge(self.read(spark).unionByName(rows)), self.target, batch_id)
+        if folder:
+            self._written.append(folder)
+        while len(self._written) > 2:
+            fs, old = file_system(spark, self._written.pop(0))
+            fs.delete(old, True)

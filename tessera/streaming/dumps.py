@@ -4,7 +4,6 @@ segment statements quarantined."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.dump import parse_segments, quarantine
 from tessera.streaming.commits import commit_batch, read_batches
@@ -20,8 +19,8 @@ def start_dump_ingest(stream: DataFrame, segments_target: str, quarantine_target
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            commit_batch(parse_segments(batch).withColumn("batch", F.lit(batch_id).cast("long")), segments_target, batch_id)
-            commit_batch(quarantine(batch).withColumn("batch", F.lit(batch_id).cast("long")), quarantine_target, batch_id)
+            commit_batch(parse_segments(batch), segments_target, batch_id)
+            commit_batch(quarantine(batch), quarantine_target, batch_id)
         finally:
             batch.unpersist()
 
@@ -30,8 +29,8 @@ def start_dump_ingest(stream: DataFrame, segments_target: str, quarantine_target
 
 
 def ingested_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target, PARSED_SCHEMA).drop("batch")
+    return read_batches(spark, target, PARSED_SCHEMA)
 
 
 def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target, QUARANTINE_SCHEMA).drop("batch")
+    return read_batches(spark, target, QUARANTINE_SCHEMA)

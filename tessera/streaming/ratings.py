@@ -6,89 +6,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.streaming.commits import commit_batch, read_batches
+from tessera.streaming.commits import KeyedTable
 from tessera.streaming.sources import parquet_stream
 
-TOTALS_SCHEMA = "movie_id long, ratings long, rating_sum long"
-LATEST_SCHEMA = "user_id long, movie_id long, _best struct<ts:long,rating:int>, ratings long"
-
 
 def rating_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Ratings Parquet files under ``source`` as a stream (new files become new batches)."""
     return parquet_stream(spark, source, files_per_batch)
 
 
+def _upserted(changes: DataFrame, table: KeyedTable, checkpoint: str, mode: str = "append"):
+    """Start a query that merges every batch of ``changes`` into ``table``, up to the rows present now."""
+    return (changes.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+            .foreachBatch(table.upsert).trigger(availableNow=True).start())
+
+
+def _totals(target: str) -> KeyedTable:
+    # A movie's count only grows, so its newest totals are the greatest.
+    return KeyedTable(target, "movie_id long, t struct<ratings:long,rating_sum:long>",
+                      lambda rows: rows.groupBy("movie_id").agg(F.max("t").alias("t")))
+
+
 def start_running_counts(stream: DataFrame, target: str, checkpoint: str):
-    """Per-movie count and sum kept in the state store; after each batch the updated
-    totals are committed as that batch's folder of ``target``."""
-    totals = stream.groupBy("movie_id").agg(
+    """Per-movie count and sum kept in the state store; after each batch the updated totals
+    replace the old ones in ``target``."""
+    totals = stream.groupBy("movie_id").agg(F.struct(
         F.count("*").alias("ratings"), F.sum(F.col("rating").cast("long")).alias("rating_sum")
-    )
+    ).alias("t"))
+    return _upserted(totals, _totals(target), checkpoint, "update")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.withColumn("batch", F.lit(batch_id).cast("long")), target, batch_id)
 
-    return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(write).trigger(availableNow=True).start())
+def running_counts_table(spark: SparkSession, target: str) -> DataFrame:
+    """The current totals of every movie."""
+    return _totals(target).read(spark).select(
+        "movie_id", "t.ratings", "t.rating_sum", (F.col("t.rating_sum") / F.col("t.ratings")).alias("mean_rating"))
 
 
-def running_counts_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current totals: for each movie, the row of the latest committed batch."""
-    rows = read_batches(spark, target, TOTALS_SCHEMA)
-    latest = rows.groupBy("movie_id").agg(F.max_by(F.struct("ratings", "rating_sum"), "batch").alias("t"))
-    return latest.select("movie_id", "t.ratings", "t.rating_sum",
-                         (F.col("t.rating_sum") / F.col("t.ratings")).alias("mean_rating"))
+def _latest(target: str) -> KeyedTable:
+    return KeyedTable(target, "user_id long, movie_id long, best struct<ts:long,rating:int>, ratings long",
+                      lambda rows: rows.groupBy("user_id", "movie_id").agg(
+                          F.max("best").alias("best"), F.sum("ratings").alias("ratings")))
 
 
 def start_latest_upsert(stream: DataFrame, target: str, checkpoint: str):
-    """Each batch is reduced to one row per (user, movie): its latest (ts, rating) and
-    row count, and committed. Merging batches takes the maximum and the sum, so
-    the table does not depend on batch boundaries or arrival order."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy("user_id", "movie_id").agg(
-            F.max(F.struct("ts", "rating")).alias("_best"), F.count("*").alias("ratings")
-        )
-        commit_batch(reduced.withColumn("batch", F.lit(batch_id).cast("long")), target, batch_id)
+    """Merge ratings into a table of the latest (ts, rating) and the row count per (user, movie).
 
-    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-            .trigger(availableNow=True).start())
+    A maximum and a sum don't depend on batch boundaries or arrival order, so neither does the table."""
+    rows = stream.select("user_id", "movie_id", F.struct("ts", "rating").alias("best"),
+                         F.lit(1).cast("long").alias("ratings"))
+    return _upserted(rows, _latest(target), checkpoint)
 
 
 def latest_table(spark: SparkSession, target: str) -> DataFrame:
     """One row per (user, movie): greatest ts (then higher rating) and all rows received."""
-    rows = read_batches(spark, target, LATEST_SCHEMA)
-    merged = rows.groupBy("user_id", "movie_id").agg(F.max("_best").alias("b"), F.sum("ratings").alias("ratings"))
-    return merged.select("user_id", "movie_id", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"), "ratings")
+    return _latest(target).read(spark).select("user_id", "movie_id", "best.rating", "best.ts", "ratings")
 
 
-ACTIVITY_SCHEMA = "user_id long, movie_id long, n long, rating_sum long, first_ts long, last_ts long"
+def _activity(target: str) -> KeyedTable:
+    return KeyedTable(target, "user_id long, movie_id long, n long, rating_sum long, first_ts long, last_ts long",
+                      lambda rows: rows.groupBy("user_id", "movie_id").agg(
+                          F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum"),
+                          F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
 
 
 def start_user_activity(stream: DataFrame, target: str, checkpoint: str):
-    """Each batch is reduced to per-(user, movie) counts, sums and time range and
-    committed; the activity table merges all batches, so it is exact and does not
-    depend on batching or arrival order."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = batch.groupBy("user_id", "movie_id").agg(
-            F.count("*").alias("n"), F.sum(F.col("rating").cast("long")).alias("rating_sum"),
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        )
-        commit_batch(reduced.withColumn("batch", F.lit(batch_id).cast("long")), target, batch_id)
-
-    return (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-            .trigger(availableNow=True).start())
+    """Merge ratings into a table of counts, sums and time range per (user, movie), which is exact
+    under any batching and arrival order."""
+    rows = stream.select("user_id", "movie_id", F.lit(1).cast("long").alias("n"), F.col("rating").cast("long").alias("rating_sum"),
+                         F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"))
+    return _upserted(rows, _activity(target), checkpoint)
 
 
 def user_activity_table(spark: SparkSession, target: str) -> DataFrame:
     """Per user: rows, distinct movies, mean rating, first and last timestamp."""
-    rows = read_batches(spark, target, ACTIVITY_SCHEMA)
-    pairs = rows.groupBy("user_id", "movie_id").agg(
-        F.sum("n").alias("n"), F.sum("rating_sum").alias("s"), F.min("first_ts").alias("f"), F.max("last_ts").alias("l"))
-    return pairs.groupBy("user_id").agg(
-        F.sum("n").alias("ratings"), F.count("*").alias("movies"), (F.sum("s") / F.sum("n")).alias("mean_rating"),
-        F.min("f").alias("first_ts"), F.max("l").alias("last_ts"),
+    return _activity(target).read(spark).groupBy("user_id").agg(
+        F.sum("n").alias("ratings"), F.count("*").alias("movies"), (F.sum("rating_sum") / F.sum("n")).alias("mean_rating"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
     )
 
 

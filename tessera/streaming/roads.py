@@ -27,8 +27,8 @@ def start_link_segments(stream: DataFrame, segments_target: str, rejects_target:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            commit_batch(link_segments(batch).withColumn("batch", F.lit(batch_id).cast("long")), segments_target, batch_id)
-            commit_batch(rejects(batch).withColumn("batch", F.lit(batch_id).cast("long")), rejects_target, batch_id)
+            commit_batch(link_segments(batch), segments_target, batch_id)
+            commit_batch(rejects(batch), rejects_target, batch_id)
         finally:
             batch.unpersist()
 
@@ -37,11 +37,11 @@ def start_link_segments(stream: DataFrame, segments_target: str, rejects_target:
 
 
 def segments_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target, SEGMENT_SCHEMA).drop("batch")
+    return read_batches(spark, target, SEGMENT_SCHEMA)
 
 
 def rejects_table(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, target, REJECT_SCHEMA).drop("batch")
+    return read_batches(spark, target, REJECT_SCHEMA)
 
 
 def reject_counts(spark: SparkSession, target: str) -> DataFrame:

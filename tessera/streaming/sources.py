@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.streaming.commits import file_system
+
+#: Files that a batch takes at most, so that a stream with a long backlog doesn't start with one huge batch.
+FILES_PER_BATCH = 1000
+
 
 def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``path``; new files become new batches.
@@ -15,11 +20,9 @@ def parquet_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     folders.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if path.endswith(".parquet") and os.path.isfile(local):
-        folder, name = os.path.split(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
+    fs, location = file_system(spark, path)
+    if fs.getFileStatus(location).isFile():
+        folder, name = posixpath.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

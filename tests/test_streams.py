@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from tessera.plans import dumps, roads, streams
-from tessera.streaming.commits import commit_batch, read_batches
+from tessera.streaming.commits import KeyedTable, commit_batch, committed, read_batches
 from tests.conftest import assert_same
 
 
@@ -71,13 +71,27 @@ def test_link_and_dump_streams_restart(spark, odd, tmp_path):
 
 
 def test_commit_batch_is_idempotent(spark, tmp_path):
-    df = spark.createDataFrame([(1, 2)], "a long, b long").withColumn("batch", F.lit(0).cast("long"))
+    df = spark.createDataFrame([(1, 2)], "a long, b long")
     target = str(tmp_path / "t")
-    assert commit_batch(df, target, 0) is True
-    assert commit_batch(df, target, 0) is False
+    assert read_batches(spark, target, "a long, b long").count() == 0
+    assert commit_batch(df, target, 0)
+    assert commit_batch(df, target, 0) is None
     assert read_batches(spark, target, "a long, b long").count() == 1
 
 
+def test_half_written_batch_is_ignored(spark, tmp_path):
+    """A batch that broke off before its marker is not read, and its replay is merged in once."""
+    table = KeyedTable(str(tmp_path / "t"), "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    table.upsert(spark.createDataFrame([(1, 1), (1, 1), (2, 1)], table.schema), 0)
+    spark.createDataFrame([(1, 99)], table.schema).write.parquet(f"{table.target}/{1:012d}-broken")
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, 2), (2, 1)]
+    for batch in (1, 1, 2, 3):
+        table.upsert(spark.createDataFrame([(1, 1), (None, 1)], table.schema), batch)
+    stored = spark.read.parquet(committed(spark, table.target)[3])
+    assert sorted(map(tuple, stored.collect()), key=str) == [(1, 5), (2, 1), (None, 3)]
+    assert list(committed(spark, table.target)) == [2, 3]
+
+
 def test_daily_window_drops_late_rows(spark, tmp_path):
     day = 86400
     # Two rows on day 0; days 3 and 6 move the watermark past day 0, which is then
