@@ -1,7 +1,8 @@
 """Polyline shapefile sets (``.shp`` + ``.shx`` + ``.dbf``) as a partitioned Spark source.
 
 Layout follows the public ESRI Shapefile Technical Description and the dBASE III
-table format. The driver only reads file sizes: the record count of a set is
+table format. Files are read by byte ranges through a file-system layer, so a path may name
+shared storage (such as ``s3://`` or ``hdfs://``) as well as a local folder. The driver only reads file sizes: the record count of a set is
 ``(size(.shx) - 100) / 8``, which is cut into ranges of record numbers. Each task
 reads its slice of the ``.shx`` index, then the contiguous byte range of its
 records in ``.shp`` and the fixed-width rows of ``.dbf``, and yields Arrow batches.
@@ -15,8 +16,8 @@ map of attribute name to text with trailing blanks removed ('' for empty).
 
 from __future__ import annotations
 
-import os
 import struct
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,46 +39,63 @@ class ShapefileRange(InputPartition):
         self.shp, self.start, self.end = shp, start, end
 
 
-def _local(uri: str) -> str:
-    for prefix in ("file://", "file:"):
-        if uri.startswith(prefix):
-            return uri[len(prefix):]
-    return uri
+def _open(uri: str):
+    """The file system that ``uri`` names and the path on it; a plain path is a local one."""
+    from pyarrow.fs import FileSystem, LocalFileSystem
 
+    if ":" not in uri.split("/", 1)[0]:
+        return LocalFileSystem(), uri
+    return FileSystem.from_uri(quote(uri, safe="/:?=&%@+,;~"))
 
-def _sets(path: str) -> list[str]:
-    if path.lower().endswith(".shp"):
-        return [path]
-    return sorted(os.path.join(path, f) for f in os.listdir(path) if f.lower().endswith(".shp"))
+
+def _slice(uri: str, start: int, size: int) -> bytes:
+    """``size`` bytes of a file from ``start``, or fewer at its end; nothing else is read."""
+    fs, path = _open(uri)
+    with fs.open_input_file(path) as fh:
+        return fh.read_at(size, start)
+
+
+def _size(uri: str) -> int | None:
+    """Bytes of a file, or None if there is none."""
+    fs, path = _open(uri)
+    return fs.get_file_info(path).size
+
+
+def _sets(uri: str) -> list[str]:
+    if uri.lower().endswith(".shp"):
+        return [uri]
+    from pyarrow.fs import FileSelector
+
+    fs, path = _open(uri)
+    names = (f.base_name for f in fs.get_file_info(FileSelector(path)) if f.is_file)
+    return sorted(f"{uri.rstrip('/')}/{n}" for n in names if n.lower().endswith(".shp"))
 
 
 def _sibling(shp: str, ext: str) -> str:
     return shp[:-4] + ext
 
 
-def _dbf_layout(head: bytes, fh) -> tuple[int, int, int, list[tuple[str, int]]]:
-    n_rec, header_len, rec_len = struct.unpack("<IHH", head[4:12])
-    fields = []
-    fh.seek(32)
-    while True:
-        d = fh.read(32)
-        if not d or d[0] == 0x0D:
+def _dbf_layout(uri: str) -> tuple[int, int, list[tuple[str, int]]]:
+    """Header size, row size and the name and width of each field."""
+    header_len, rec_len = struct.unpack("<HH", _slice(uri, 8, 4))
+    head, fields = _slice(uri, 32, header_len - 32), []
+    for at in range(0, len(head) - 31, 32):
+        if head[at] == 0x0D:
             break
-        name = d[:11].split(b"\x00", 1)[0].decode("ascii")
-        fields.append((name, d[16]))
-    return n_rec, header_len, rec_len, fields
+        fields.append((head[at:at + 11].split(b"\x00", 1)[0].decode("ascii"), head[at + 16]))
+    return header_len, rec_len, fields
 
 
 class ShapefileReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.path = _local(options["path"])
+        self.path = options["path"]
         self.per_task = int(options.get("recordsPerPartition", "20000"))
         self.charset = options.get("charset", "utf-8")
 
     def partitions(self):
         parts = []
         for shp in _sets(self.path):
-            n = (os.path.getsize(_sibling(shp, ".shx")) - HEADER_BYTES) // 8
+            n = (_size(_sibling(shp, ".shx")) - HEADER_BYTES) // 8
             for s in range(0, n, self.per_task):
                 parts.append(ShapefileRange(shp, s, min(n, s + self.per_task)))
         return parts or [ShapefileRange("", 0, 0)]
@@ -90,15 +108,12 @@ class ShapefileReader(DataSourceReader):
             return
         start, end = partition.start, partition.end
         count = end - start
-        with open(_sibling(partition.shp, ".shx"), "rb") as fh:
-            fh.seek(HEADER_BYTES + 8 * start)
-            index = np.frombuffer(fh.read(8 * count), dtype=">i4").reshape(count, 2)
+        index = _slice(_sibling(partition.shp, ".shx"), HEADER_BYTES + 8 * start, 8 * count)
+        index = np.frombuffer(index, dtype=">i4").reshape(count, 2)
         offsets = index[:, 0].astype(np.int64) * 2
         lengths = index[:, 1].astype(np.int64) * 2
         first, last = int(offsets[0]), int(offsets[-1] + 8 + lengths[-1])
-        with open(partition.shp, "rb") as fh:
-            fh.seek(first)
-            blob = fh.read(last - first)
+        blob = _slice(partition.shp, first, last - first)
 
         shape_types = np.empty(count, dtype=np.int32)
         xs, ys, coord_off, part_vals, part_off = [], [], [0], [], [0]
@@ -138,7 +153,7 @@ class ShapefileReader(DataSourceReader):
         attrs = self._attributes(partition, start, count, pa)
         batch = pa.RecordBatch.from_arrays(
             [
-                pa.array([os.path.basename(partition.shp)] * count, type=pa.string()),
+                pa.array([partition.shp.rsplit("/", 1)[-1]] * count, type=pa.string()),
                 pa.array(np.arange(start, end, dtype=np.int64)),
                 pa.array(shape_types),
                 coords,
@@ -152,14 +167,11 @@ class ShapefileReader(DataSourceReader):
     def _attributes(self, partition: ShapefileRange, start: int, count: int, pa):
         dbf = _sibling(partition.shp, ".dbf")
         keys, vals, offs = [], [], [0]
-        if not os.path.exists(dbf):
+        if _size(dbf) is None:
             return pa.MapArray.from_arrays(pa.array([0] * (count + 1), type=pa.int32()),
                                            pa.array([], type=pa.string()), pa.array([], type=pa.string()))
-        with open(dbf, "rb") as fh:
-            head = fh.read(32)
-            _, header_len, rec_len, fields = _dbf_layout(head, fh)
-            fh.seek(header_len + rec_len * start)
-            rows = fh.read(rec_len * count)
+        header_len, rec_len, fields = _dbf_layout(dbf)
+        rows = _slice(dbf, header_len + rec_len * start, rec_len * count)
         for i in range(count):
             rec = rows[i * rec_len:(i + 1) * rec_len]
             pos = 1
