@@ -115,10 +115,7 @@ def personal_data(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     none; repeated rows are scanned each by itself.
     """
     kinds = (*BASE_KINDS, *MORE_KINDS)
-    rows = with_spans(packed(docs), {k.name: k.pattern for k in kinds}, CONTEXT, {k.name: k.needs for k in kinds})
-    rows = rows.select("doc", *[
-        F.filter(k.name, partial(_confirmed, k.name)).alias(k.name) for k in kinds
-    ])
+    rows = with_spans(packed(docs), {k.name: k.pattern for k in kinds}, CONTEXT, {k.name: k.needs for k in kinds}, _confirmed)
     rows = rows.withColumn("base", F.concat(*[tagged(k.name, i, F.col(k.name)) for i, k in enumerate(BASE_KINDS)]))
     rows = rows.withColumns({k.name: F.filter(
         k.name, partial(_free_and_likely, k, threshold)

@@ -24,6 +24,8 @@ BASE_PATTERNS = {"assign": ASSIGNED, "access": r"AKIA[A-Z0-9]{16,}+", "hex": r"[
 NEEDS = {"assign": "[:=]", "access": "AKIA"}
 #: Runs long enough for their characters to tell whether they are random.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: Words, and numbers with their separators, as they stand in any text.
+ORDINARY = r"^(?:[A-Za-z_]{6,}|\(?\+?[0-9][0-9/+_=-]+[0-9])[).,;:]?$"
 #: ASCII characters that tokens are made of.
 ALPHABET = 128
 
@@ -86,14 +88,14 @@ def _base(rows: DataFrame) -> DataFrame:
 
 
 def labelled_tokens(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
-    """Labelled samples from ``sample_docs`` documents at most: values of known forms, and ordinary words."""
+    """Labelled samples from ``sample_docs`` documents at most: values of known forms, and ordinary words and numbers."""
     sample = smallest_by_hash(docs.select("doc_id", "text"), "doc_id", sample_docs)
     found = _base(with_spans(sample.select("text", F.col("text").alias("whole")), BASE_PATTERNS, needs=NEEDS))
     secret = F.concat(
         F.transform("assign", lambda s: F.regexp_extract(s["hit"], ASSIGNED, 1)),
         F.transform(F.concat("access", "hex"), lambda s: s["hit"]),
     )
-    ordinary = F.filter(words(F.col("whole")), lambda w: w.rlike("^[A-Za-z_]{6,}$"))
+    ordinary = F.filter(words(F.col("whole")), lambda w: w.rlike(ORDINARY))
     return found.select(F.explode(F.concat(
         F.transform(secret, lambda t: F.struct(t.alias("token"), F.lit(True).alias("random"))),
         F.transform(ordinary, lambda t: F.struct(t.alias("token"), F.lit(False).alias("random"))),

@@ -6,12 +6,13 @@ text with the same matcher, so running sums of their lengths are the positions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
+SPAN = "array<struct<start:int,end:int,hit:string,i:int>>"
 #: Matches are numbered in chunks, so that a text with a million of them takes no quadratic time.
 CHUNK = 1024
 
@@ -35,16 +36,14 @@ def _around(hits: Column, gaps: Column, i: Column, context: int) -> tuple[Column
     )
 
 
-def _located(hits: Column, gaps: Column, context: int) -> Column:
+def _located(hits: Column, gaps: Column) -> Column:
     def span(i: Column, at: Column) -> Column:
         start = at + F.char_length(F.get(gaps, i))
-        before, after = _around(hits, gaps, i, context)
         return F.struct(
             start.alias("start"),
             (start + F.char_length(F.get(hits, i))).alias("end"),
             F.get(hits, i).alias("hit"),
-            before.alias("before"),
-            after.alias("after"),
+            i.alias("i"),
         )
 
     def chunk(done: Column, first: Column) -> Column:
@@ -63,15 +62,25 @@ def _located(hits: Column, gaps: Column, context: int) -> Column:
     ))).otherwise(F.array().cast(SPAN))
 
 
+def _in_context(spans: Column, hits: Column, gaps: Column, context: int) -> Column:
+    def placed(span: Column) -> Column:
+        before, after = _around(hits, gaps, span["i"], context)
+        return F.struct(*[span[c].alias(c) for c in ("start", "end", "hit")], before.alias("before"), after.alias("after"))
+
+    return F.transform(spans, placed)
+
+
 def with_spans(
-    rows: DataFrame, patterns: Mapping[str, str], context: int = 0, needs: Mapping[str, str] | None = None
+    rows: DataFrame, patterns: Mapping[str, str], context: int = 0, needs: Mapping[str, str] | None = None,
+    keep: Callable[[str, Column], Column] | None = None,
 ) -> DataFrame:
     """``rows`` with one array of spans per pattern, named as in ``patterns``, in place of ``text``.
 
     A span has its start and end in code points (end exclusive), the matched text and up to
     ``context`` characters that stand before it and after it. Matches are leftmost and don't overlap.
     A NULL text has none. ``needs`` may give a simple pattern that every match of a kind
-    contains; a text without it is not searched for that kind.
+    contains; a text without it is not searched for that kind. ``keep`` may judge a span by its kind
+    and ``hit``; only those that stay get their context, which costs far more than finding them.
     """
     kept = [c for c in rows.columns if c != "text"]
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -82,9 +91,12 @@ def with_spans(
     found = found.select(*kept, *[f"hits_{k}" for k in patterns], *[
         F.when(F.size(f"hits_{k}") > 0, F.split(f"text_{k}", p, -1)).alias(f"gaps_{k}") for k, p in patterns.items()
     ])
-    return found.select(
-        *kept, *[_located(F.col(f"hits_{k}"), F.col(f"gaps_{k}"), context).alias(k) for k in patterns]
-    )
+    spans = {k: _located(F.col(f"hits_{k}"), F.col(f"gaps_{k}")) for k in patterns}
+    if keep:
+        spans = {k: F.filter(s, partial(keep, k)) for k, s in spans.items()}
+    return found.select(*kept, *[
+        _in_context(s, F.col(f"hits_{k}"), F.col(f"gaps_{k}"), context).alias(k) for k, s in spans.items()
+    ])
 
 
 def tagged(kind: str, rank: int, spans: Column) -> Column:

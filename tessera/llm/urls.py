@@ -77,13 +77,18 @@ def with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn("best", F.greatest(none, none, *fitting)).select("*", "best.rule", "best.ruled").drop("best")
 
 
-def with_features(rows: DataFrame) -> DataFrame:
-    """Add the lexical features; the share of all URLs that have the same last host part is one of them."""
+def with_features(rows: DataFrame, suffixes: int = 1000) -> DataFrame:
+    """Add the lexical features.
+
+    One of them is the share of all URLs that have the same last host part. It is 0 for parts other
+    than the ``suffixes`` most frequent, so that the shares are a small table that every task can hold.
+    """
     url = F.coalesce("url", F.lit(""))
     rows = rows.withColumn("suffix", F.substring_index("host", ".", -1))
     total = rows.count()
     shares = rows.groupBy("suffix").agg((F.count("*") / F.lit(max(total, 1))).alias("suffix_share"))
-    return rows.join(shares, "suffix").select(
+    shares = shares.orderBy(F.col("suffix_share").desc(), "suffix").limit(suffixes)
+    return rows.join(F.broadcast(shares), "suffix", "left").select(
         *rows.columns,
         F.char_length(url).cast("double").alias("length"),
         _count(F.col("path"), "/").cast("double").alias("depth"),
@@ -91,7 +96,7 @@ def with_features(rows: DataFrame) -> DataFrame:
         _entropy(url).alias("entropy"),
         _count(url, "?&=").cast("double").alias("n_parameters"),
         F.size(F.split("host", "[.]")).cast("double").alias("host_parts"),
-        "suffix_share",
+        F.coalesce("suffix_share", F.lit(0.0)).alias("suffix_share"),
         F.char_length("suffix").cast("double").alias("suffix_length"),
     )
 
