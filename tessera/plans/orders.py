@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import to_double_or_null
@@ -70,6 +70,21 @@ SELECT ship_country, strftime(try_strptime(order_date, '%m/%d/%y'), '%Y-%m') AS
 FROM order_rows GROUP BY ALL
 """
 
+# DuckDB reference: customers by first month and months since then, empty months included.
+CUSTOMER_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', try_strptime(order_date, '%m/%d/%y')) AS month
+    FROM order_rows WHERE customer_id IS NOT NULL AND try_strptime(order_date, '%m/%d/%y') IS NOT NULL
+), firsts AS (SELECT customer_id, min(month) AS first FROM active GROUP BY customer_id),
+sizes AS (SELECT first, count(*) AS cohort_size FROM firsts GROUP BY first),
+months AS (SELECT unnest(generate_series((SELECT min(month) FROM active), (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS month)
+SELECT strftime(s.first, '%Y-%m') AS cohort, CAST(date_diff('month', s.first, m.month) AS INTEGER) AS months_later,
+       cohort_size, count(a.customer_id) AS customers, count(a.customer_id) / cohort_size AS share
+FROM sizes s JOIN months m ON m.month >= s.first
+LEFT JOIN (active JOIN firsts USING (customer_id)) a ON a.first = s.first AND a.month = m.month
+GROUP BY s.first, m.month, cohort_size
+"""
+
 # DuckDB reference: one row per order id.
 ORDERS_DEDUP_SQL = "SELECT DISTINCT * FROM order_rows"
 
@@ -133,6 +148,30 @@ def orders_by_country_month(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers of each first month order again in the months after it.
+
+    Orders without a customer or a readable date don't count. Every month up to the last one with
+    an order has a row, also where nobody ordered. Only the customers' months are shuffled, once.
+    """
+    day = F.try_to_timestamp(F.col("order_date"), F.lit("M/d/yy"))
+    active = _orders(spark, base).select("customer_id", (F.year(day) * 12 + F.month(day) - 1).alias("month"))
+    customers = active.where("customer_id IS NOT NULL AND month IS NOT NULL").groupBy("customer_id").agg(
+        F.min("month").alias("first"), F.collect_set("month").alias("months"))
+    seen = customers.select("first", F.explode("months").alias("month")).groupBy("first", "month").agg(
+        F.count("*").alias("customers"))
+    # From here on there is one row per pair of months.
+    last = seen.withColumn("last", F.max("month").over(Window.partitionBy()))
+    cohorts = last.where("month = first").select(
+        "first", F.col("customers").alias("cohort_size"), F.explode(F.sequence("first", "last")).alias("month"))
+    found = F.coalesce("customers", F.lit(0).cast("long"))
+    return cohorts.join(seen, ["first", "month"], "left").select(
+        F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+        (F.col("month") - F.col("first")).alias("months_later"), "cohort_size",
+        found.alias("customers"), (found / F.col("cohort_size")).alias("share"),
+    )
+
+
 def orders_dedup(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """One row per order id (rows sharing an id are copies), written as a table."""
     output = output or run_dir(spark, "orders_dedup")

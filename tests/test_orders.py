@@ -46,7 +46,7 @@ def test_preview_is_top_n(spark):
 
 @pytest.mark.parametrize("name", [
     "order_report", "select_order_ids", "order_id_plus_one", "orders_employee_below_5", "orders_preview",
-    "orders_by_country_month", "orders_dedup",
+    "orders_by_country_month", "orders_dedup", "customer_retention",
 ])
 def test_matches_reference(spark, odd, name):
     assert_same(getattr(orders, name)(spark, odd), odd, getattr(orders, name.upper() + "_SQL"))
