@@ -140,8 +140,3 @@ def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 20, reg: float = 0
 def margin_of(raw: str = "rawPrediction") -> Column:
     """The positive-class raw margin from a classifier's raw prediction vector."""
     return vector_to_array(F.col(raw)).getItem(1)
-
-
-def probability_of(prob: str = "probability") -> Column:
-    """The positive-class probability."""
-    return vector_to_array(F.col(prob)).getItem(1)

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tessera.functions.geo import planar_length
 from tessera.operators import roads
-from tessera.session import read_table, run_dir, run_stamp, shared_dir
+from tessera.session import read_table, run_dir, run_stamp
 from tessera.sources.sinks import write_csv, write_text_lines
 
 SEGMENT_SCHEMA = StructType(
