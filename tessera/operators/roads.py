@@ -48,10 +48,13 @@ def explode_pairs(links: DataFrame, keep: list[str]) -> DataFrame:
     return pairs.select(*keep, "seq", F.col("pair.p1").alias("p1"), F.col("pair.p2").alias("p2"))
 
 
-def link_segments(links: DataFrame) -> DataFrame:
-    """Segments keyed locally by ``(record_no, seq)``: no global numbering, no shuffle."""
-    recs = line_records(links).select("record_no", "link_id", "coords", "parts")
-    pairs = explode_pairs(recs, ["record_no", "link_id", "parts"])
+def link_segments(links: DataFrame, *keep: str) -> DataFrame:
+    """Segments keyed locally by ``(record_no, seq)``: no global numbering, no shuffle.
+
+    Further columns of ``links`` named in ``keep`` come last.
+    """
+    recs = line_records(links).select("record_no", "link_id", "coords", "parts", *keep)
+    pairs = explode_pairs(recs, ["record_no", "link_id", "parts", *keep])
     return pairs.select(
         "record_no",
         F.col("seq").cast("int").alias("seq"),
@@ -63,6 +66,7 @@ def link_segments(links: DataFrame) -> DataFrame:
         mesh_id("p1.x", "p1.y").alias("mesh1"),
         mesh_id("p2.x", "p2.y").alias("mesh2"),
         F.coalesce(F.array_contains(F.col("parts"), F.col("seq") + 1), F.lit(False)).alias("part_break"),
+        *keep,
     )
 
 

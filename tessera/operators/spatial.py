@@ -8,17 +8,19 @@ with one takes no part.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import run_dir
+from tessera.session import run_dir, stored
 
 #: Degrees. Products of differences in micro-degrees stay exact in 64 bits up to here.
 LIMIT = 1000
 #: Width of a grid cell in degrees.
 CELL = 1 / 256
 #: Cells on each side of a group of cells, and groups with which a search may begin.
-GROUP, START = 8, 64
+GROUP, START = 4, 64
 METRES_PER_DEGREE = 111195.0
 
 ENDS = ["vtx_1", "vty_1", "vtx_2", "vty_2"]
@@ -85,23 +87,24 @@ def crossings(segments: DataFrame) -> DataFrame:
     )
 
 
-def _groups(pieces: DataFrame, folder: str) -> tuple[list[DataFrame], list]:
+def _groups(pieces: DataFrame, folder: str) -> tuple[list[DataFrame], DataFrame]:
     """Bounds of occupied cells, of groups of cells, of groups of groups and so on.
 
-    Each table has a row for each group with its members. Also returns the outermost groups, ``START`` at most.
+    Each table has a row for each group with its members. Also returns the outermost groups, ``START`` at most,
+    as the ``members`` of a single row.
     """
     spark = pieces.sparkSession
     bounds = [F.min("left").alias("left"), F.min("low").alias("low"), F.max("right").alias("right"), F.max("high").alias("high")]
+    members = F.collect_list(F.struct("cx", "cy", "left", "low", "right", "high")).alias("members")
     pieces.groupBy("cx", "cy").agg(*bounds).write.parquet(f"{folder}/0")
     cells, tables = spark.read.parquet(f"{folder}/0"), []
     while cells.count() > START:
-        members = F.collect_list(F.struct("cx", "cy", "left", "low", "right", "high")).alias("members")
         wider = [F.floor(F.col(c) / GROUP).alias(f"g{c}") for c in ("cx", "cy")]
         path = f"{folder}/{len(tables) + 1}"
         cells.groupBy(*wider).agg(*bounds, members).write.parquet(path)
         tables.append(spark.read.parquet(path))
         cells = tables[-1].select(F.col("gcx").alias("cx"), F.col("gcy").alias("cy"), "left", "low", "right", "high")
-    return tables, cells.collect()
+    return tables, cells.agg(members)
 
 
 def nearest_roads(points: DataFrame, segments: DataFrame) -> DataFrame:
@@ -112,16 +115,16 @@ def nearest_roads(points: DataFrame, segments: DataFrame) -> DataFrame:
     with the latitude. Of equally near records the smallest ``record_no`` is taken. The search
     goes from large groups of cells to single cells. It follows only those whose nearest corner
     is no farther than all of another one, so its work depends on what lies near the closest
-    road, not on how far away that is. Points without a number are left out, and without any
+    road, not on how far away that is. Only cells that stay open are shuffled, and of the segments
+    in them only the nearest are sorted. Points without a number are left out, and without any
     segment there is no result.
     """
-    spark, folder = segments.sparkSession, run_dir(segments.sparkSession, "road-cells")
-    ends = F.struct("record_no", F.col("link_id"), *ENDS).alias("segment")
-    pieces = segment_pieces(segments.select("*", ends), "segment")
-    pieces.select("*", _cell("left").alias("cx"), _cell("low").alias("cy")).write.parquet(f"{folder}/pieces")
-    pieces = spark.read.parquet(f"{folder}/pieces")
+    folder = run_dir(segments.sparkSession, "road-cells")
+    pieces = segment_pieces(segments, "record_no", "link_id", *ENDS).select("*", _cell("left").alias("cx"), _cell("low").alias("cy"))
     tables, outermost = _groups(pieces, f"{folder}/groups")
     narrow = F.cos(F.radians("y"))
+    # Sums of doubles are rounded, so limits need a little room.
+    room = 1 + 1e-9
 
     def squared(dx: Column, dy: Column) -> Column:
         return F.pow(dx * narrow, 2) + F.pow(dy, 2)
@@ -132,22 +135,28 @@ def nearest_roads(points: DataFrame, segments: DataFrame) -> DataFrame:
     def most(c: Column) -> Column:
         return squared(*(F.greatest(F.abs(c[a] - F.col(v)), F.abs(c[b] - F.col(v))) for v, a, b in (("x", "left", "right"), ("y", "low", "high"))))
 
-    def open_cells(cells: DataFrame) -> DataFrame:
-        """Only those of ``cells`` that may hold the nearest road."""
+    def open_cells(groups: DataFrame) -> DataFrame:
+        """Only those ``members`` of a point's groups that may hold the nearest road."""
+
+        def within(bound: Column) -> Column:
+            near = F.transform("members", lambda c: F.struct(c["cx"], c["cy"], least(c).alias("least")))
+            return F.struct(bound.alias("bound"), F.filter(near, lambda c: c["least"] <= bound).alias("cells"))
+
         # As the argument of a function, the bound is computed once for a row and not for each of its cells.
-        enough = F.array(F.array_min(F.transform("cells", most)) * (1 + 1e-9))
-        left = F.flatten(F.transform(enough, lambda bound: F.filter("cells", lambda c: least(c) <= bound)))
-        return cells.select("x", "y", F.explode(F.transform(left, lambda c: F.struct(c["cx"], c["cy"]))).alias("cell"))
+        bound = F.array(F.least("bound", F.array_min(F.transform("members", most)) * room))
+        inside = groups.select("x", "y", F.explode(F.transform(bound, within)).alias("in"))
+        # Each group has dropped most of its members by now, before they are brought together by point.
+        both = inside.groupBy("x", "y").agg(F.min("in.bound").alias("bound"), F.flatten(F.collect_list("in.cells")).alias("cells"))
+        left = F.explode(F.filter("cells", lambda c: c["least"] <= F.col("bound"))).alias("cell")
+        return both.select("x", "y", "bound", left).select("x", "y", "bound", "cell.*")
 
-    start = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in row.asDict().items()]) for row in outermost])
     points = points.where("x is not null and y is not null and not isnan(x) and not isnan(y)").select("x", "y").distinct()
-    if not outermost:
-        points, start = points.where("false"), F.array(F.struct(*[F.lit(0.0).alias(c) for c in ("cx", "cy", "left", "low", "right", "high")]))
-    found = open_cells(points.withColumn("cells", start))
+    found = open_cells(points.withColumn("bound", F.lit(math.inf)).crossJoin(F.broadcast(outermost)))
     for groups in reversed(tables):
-        inside = found.join(groups, (F.col("cell.cx") == F.col("gcx")) & (F.col("cell.cy") == F.col("gcy")))
-        found = open_cells(inside.groupBy("x", "y").agg(F.flatten(F.collect_list("members")).alias("cells")))
-    pairs = found.join(pieces.select("cx", "cy", "segment.*"), (F.col("cell.cx") == F.col("cx")) & (F.col("cell.cy") == F.col("cy")))
+        groups = groups.select(F.col("gcx").alias("cx"), F.col("gcy").alias("cy"), "members")
+        found = open_cells(found.join(groups, ["cx", "cy"]))
+    found = stored(found.select("x", "y", "cx", "cy", "least"), f"{folder}/open")
+
     x1, y1, x2, y2 = map(F.col, ENDS)
     along = F.try_divide(
         (F.col("x") - x1) * (x2 - x1) * narrow * narrow + (F.col("y") - y1) * (y2 - y1), squared(x2 - x1, y2 - y1))
@@ -156,7 +165,16 @@ def nearest_roads(points: DataFrame, segments: DataFrame) -> DataFrame:
         # Ends are taken as they are, so that records with a common vertex are equally far.
         return F.when(F.coalesce(along, F.lit(0.0)) <= 0, a).when(along >= 1, b).otherwise(a + (b - a) * along)
 
-    pairs = pairs.select("x", "y", "record_no", "link_id", at(x1, x2).alias("road_x"), at(y1, y2).alias("road_y"))
-    distance = METRES_PER_DEGREE * F.sqrt(squared(F.col("road_x") - F.col("x"), F.col("road_y") - F.col("y")))
-    best = F.min(F.struct(distance.alias("distance_m"), "record_no", "link_id", "road_x", "road_y")).alias("best")
-    return pairs.groupBy("x", "y").agg(best).select("x", "y", "best.record_no", "best.link_id", "best.road_x", "best.road_y", "best.distance_m")
+    def measured(cells: DataFrame, *keep: str) -> DataFrame:
+        """The nearest point on every segment in the ``cells`` of a point, and how far it is."""
+        pairs = cells.join(pieces.select("cx", "cy", "record_no", "link_id", *ENDS), ["cx", "cy"])
+        pairs = pairs.select("x", "y", *keep, "record_no", "link_id", at(x1, x2).alias("road_x"), at(y1, y2).alias("road_y"))
+        distance = METRES_PER_DEGREE * F.sqrt(squared(F.col("road_x") - F.col("x"), F.col("road_y") - F.col("y")))
+        return pairs.withColumn("distance_m", distance)
+
+    # The least distance alone needs no sorting. Only segments that are as near as that are compared by record.
+    nearest = measured(found).groupBy("x", "y").agg((F.min("distance_m") * room).alias("nearest"))
+    closest = found.join(nearest, ["x", "y"]).where(F.col("least") <= F.pow(F.col("nearest") / METRES_PER_DEGREE, 2) * room)
+    best = F.min(F.struct("distance_m", "record_no", "link_id", "road_x", "road_y")).alias("best")
+    found = measured(closest, "nearest").where("distance_m <= nearest").groupBy("x", "y").agg(best)
+    return found.select("x", "y", "best.record_no", "best.link_id", "best.road_x", "best.road_y", "best.distance_m")

@@ -92,9 +92,9 @@ def place_nearest_road(spark: SparkSession, base: str) -> DataFrame:
     ``link_id`` is the record's id as stored, NULL included.
     """
     listed = places(spark, read_table(spark, base, "place_lines"))
-    links = read_table(spark, base, "road_links")
-    segments = _road_segments(spark, base).drop("link_id").join(links.select("record_no", "link_id"), "record_no")
-    found = spatial.nearest_roads(listed, segments)
+    links = read_table(spark, base, "road_links").withColumn("stored_id", F.col("link_id"))
+    segments = roads.link_segments(links, "stored_id").where("not part_break")
+    found = spatial.nearest_roads(listed, segments.drop("link_id").withColumnRenamed("stored_id", "link_id"))
     return listed.join(found, ["x", "y"], "left").select(
         "line_no", "name", "x", "y", "record_no", "link_id", "road_x", "road_y", "distance_m")
 

@@ -83,3 +83,9 @@ def assert_same(df, base, sql, digits=6):
     want = rows_of_duck(duck(base), sql, digits)
     assert len(got) == len(want), (len(got), len(want))
     assert got == want
+
+
+def shuffle_files(spark) -> dict[str, int]:
+    """Sizes of the shuffle files that a local session holds, by name."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {f.getName(): f.length() for f in (files.apply(k) for k in range(files.size())) if f.getName().endswith(".data")}

@@ -6,10 +6,11 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import driving, spatial
 from tessera.plans import network
-from tests.conftest import assert_same
+from tests.conftest import assert_same, shuffle_files
 
 SEGMENTS = "record_no long, seq int, link_id string, vtx_1 double, vty_1 double, vtx_2 double, vty_2 double"
 
@@ -56,6 +57,26 @@ def test_nearest_road_equals_brute_force(spark):
     assert spatial.nearest_roads(asked, df.where("false")).count() == 0
 
 
+def test_only_open_cells_are_shuffled(spark, monkeypatch):
+    """The bounds of a group's cells aren't sent along with every point."""
+    # Shuffle files stay as long as the frame that made them.
+    monkeypatch.setattr(spatial, "stored", lambda rows, path: rows.persist(), raising=False)
+    x, y = F.rand(1) / 2 + 127, F.rand(2) / 2 + 36
+    segments = spark.range(40000).select(F.col("id").alias("record_no"), F.lit(None).cast("string").alias("link_id"), x.alias("vtx_1"), y.alias("vty_1"))
+    segments = segments.withColumns({"vtx_2": F.col("vtx_1") + 0.001, "vty_2": F.col("vty_1") + 0.001})
+    points = spark.range(5000).select((F.rand(3) / 2 + 127).alias("x"), (F.rand(4) / 2 + 36).alias("y"))
+    before = shuffle_files(spark)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)
+    try:
+        found = spatial.nearest_roads(points, segments)
+        assert len(found.collect()) == 5000
+    finally:
+        spark.conf.unset(threshold)
+    made = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert made < 40e6, made
+
+
 def test_places_far_and_near(spark, odd):
     rows = network.place_nearest_road(spark, odd).collect()
     segments = [tuple(r[c] for c in SEGMENTS.replace(",", "").split()[::2]) for r in network._road_segments(spark, odd).collect()]
