@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.indexing import add_row_index
 
+#: Ratings in a block of ALS, which takes up to about 60 bytes for each while it is built, and the least number of blocks.
+BLOCK_RATINGS, LEAST_BLOCKS = 20_000_000, 10
+
 
 def nearest_centre(x: Column, y: Column, centres: Sequence[tuple[float, float]]) -> Column:
     """Struct ``(d2, cluster)`` of the nearest centre by squared Euclidean distance.
@@ -125,12 +128,15 @@ def with_dense_ids(rows: DataFrame, key: str, out: str) -> DataFrame:
 
 
 def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 11,
-            checkpoint_interval: int = 5, user: str = "user_id", item: str = "movie_id", blocks: int = 10):
+            checkpoint_interval: int = 5, user: str = "user_id", item: str = "movie_id", blocks: int | None = None):
     """Explicit-feedback ALS; unseen users or items get no prediction (rows dropped).
 
     Checkpoints every ``checkpoint_interval`` iterations cut the lineage; the
-    session's checkpoint folder must be set. Ratings are spread over ``blocks`` tasks.
+    session's checkpoint folder must be set. Ratings are spread over ``blocks`` tasks. Every
+    iteration sends the factors of a user to each block with one of their ratings, so there are
+    no more blocks than memory asks for: one for ``BLOCK_RATINGS`` ratings, and ``LEAST_BLOCKS`` at least.
     """
+    blocks = blocks or max(LEAST_BLOCKS, -(-train.count() // BLOCK_RATINGS))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol=user, itemCol=item, ratingCol="rating",
               numUserBlocks=blocks, numItemBlocks=blocks,
               implicitPrefs=False, coldStartStrategy="drop", seed=seed, checkpointInterval=checkpoint_interval)

@@ -15,7 +15,7 @@ from tessera.operators.features import hash_split, time_bucket_split
 from tessera.plans.cars import CAR_COLUMNS, CAR_FEATURES
 from tessera.plans.passengers import examples as passenger_examples
 from tessera.operators.recommend import best_unrated
-from tessera.session import read_table, run_dir, shared_dir
+from tessera.session import read_table, run_dir, shared_dir, stored
 from tessera.sources.libsvm import dense_features, parse_libsvm
 
 SVM_FEATURES = 200
@@ -169,6 +169,21 @@ def point_clustering(spark: SparkSession, base: str, output: str | None = None)
     return out
 
 
+def _with_als_ids(ratings: DataFrame) -> DataFrame:
+    """``ratings`` with ``user`` and ``movie``, the 32-bit ids that ALS takes.
+
+    They are the 64-bit ids themselves if all of these fit. Otherwise users and movies are numbered, and the
+    result is stored, as every rating has to be joined with its numbers.
+    """
+    ids = {"user_id": "user", "movie_id": "movie"}
+    limits = ratings.agg(*[f(c) for c in ids for f in (F.min, F.max)]).first()
+    if all(v is None or -(1 << 31) <= v < 1 << 31 for v in limits):
+        return ratings.dropna(subset=list(ids)).withColumns({out: F.col(c).cast("int") for c, out in ids.items()})
+    for c, out in ids.items():
+        ratings = models.with_dense_ids(ratings, c, out)
+    return stored(ratings, run_dir(ratings.sparkSession, "numbered-ratings"))
+
+
 def movie_rating_als(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """ALS on the train bucket; squared error on validation rows it can score.
 
@@ -204,10 +219,8 @@ def movie_recommendations(spark: SparkSession, base: str, k: int = 10) -> DataFr
     """
     shared_dir(spark)
     ratings = read_table(spark, base, "ratings").select("user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
-    folder = run_dir(spark, "recommendations")
-    models.with_dense_ids(models.with_dense_ids(ratings, "movie_id", "movie"), "user_id", "user").write.parquet(folder)
-    rated = spark.read.parquet(folder)
-    model = models.fit_als(rated, user="user", item="movie", blocks=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rated = _with_als_ids(ratings)
+    model = models.fit_als(rated, user="user", item="movie")
     best = best_unrated(model.userFactors, model.itemFactors, rated.select("user", F.col("movie").alias("item")), k)
     movies = rated.select(F.col("movie").alias("item"), "movie_id").distinct()
     movies = movies.join(read_table(spark, base, "movies").select("movie_id", "title"), "movie_id", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import recommend
 from tessera.plans.models import movie_recommendations
+from tests.conftest import shuffle_files
 
 
 def test_blocks_equal_the_whole_product(spark, monkeypatch):
@@ -25,6 +26,16 @@ def test_blocks_equal_the_whole_product(spark, monkeypatch):
     assert {(r["user"], r["item"], r["score"], r["rank"]) for r in got} == want and len(got) == len(want)
 
 
+def test_factors_are_copied_to_few_blocks(spark):
+    factors = F.array(*[F.rand(k).cast("float") for k in range(10)]).alias("features")
+    users, items = (spark.range(n).select((F.col("id") * 50).cast("int").alias("id"), factors) for n in (6000, 20000))
+    before = shuffle_files(spark)
+    found = recommend.best_unrated(users, items, spark.createDataFrame([(0, 50)], "user int, item int"), 10)
+    assert len(found.collect()) == 60000
+    made = sum(size for name, size in shuffle_files(spark).items() if name not in before)
+    assert made < 5e6, made
+
+
 def test_recommended_movies(spark, sf0001):
     """Nobody gets a movie they have rated, and recommended movies are rated higher than the others."""
     got = movie_recommendations(spark, sf0001, k=5).persist()
