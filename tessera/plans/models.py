@@ -197,14 +197,13 @@ def movie_rating_als(spark: SparkSession, base: str, output: str | None = None)
     rating_profile(spark, base).write.mode("errorifexists").parquet(f"{output}/profile")
     r = read_table(spark, base, "ratings").select(
         "user_id", "movie_id", F.col("rating").cast("float").alias("rating"), time_bucket_split("ts").alias("split"))
-    rated = models.with_dense_ids(models.with_dense_ids(r, "movie_id", "movie"), "user_id", "user")
-    train, valid = rated.where("split = 'train'").persist(), rated.where("split = 'validation'")
-    model = models.fit_als(train, user="user", item="movie", blocks=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rated = _with_als_ids(r)
+    train, valid = rated.where("split = 'train'"), rated.where("split = 'validation'")
+    model = models.fit_als(train, user="user", item="movie")
     pred = model.transform(valid).select(F.col("rating").cast("double").alias("label"),
                                          F.col("prediction").cast("double").alias("prediction"))
     err = metrics.regression_error(pred).first()
     counts = r.agg(*[F.count(F.when(F.col("split") == s, 1)).alias(s) for s in ("train", "validation", "test")]).first()
-    train.unpersist()
     schema = ("train_rows long, validation_rows long, test_rows long, scored_rows long, "
               "validation_mse double, validation_rmse double")
     return spark.createDataFrame(

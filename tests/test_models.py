@@ -91,6 +91,26 @@ def test_als_beats_mean_baseline(spark, sf001):
     assert r.train_rows >= 10000 and r.validation_rmse < base_rmse
 
 
+def test_als_blocks_follow_the_ratings(spark, sf0001, monkeypatch):
+    """More shuffle partitions don't mean more copies of the factors."""
+    made, als = [], ops.ALS
+    monkeypatch.setattr(ops, "ALS", lambda **given: made.append(given["numItemBlocks"]) or als(**given))
+    models.movie_rating_als(spark, sf0001)
+    ratings = spark.createDataFrame([(u, i, 1.0) for u in range(12) for i in range(3)], "user_id int, movie_id int, rating float")
+    monkeypatch.setattr(ops, "BLOCK_RATINGS", 3)
+    ops.fit_als(ratings, max_iter=1)
+    assert made == [10, 12]
+
+
+def test_ids_beyond_32_bits_are_numbered(spark):
+    rows = [(1 << 40, 5, 1.0), (7, 5, 2.0), (7, -3, 3.0)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating float")
+    assert {(r["user"], r["movie"]) for r in models._with_als_ids(ratings.where("user_id = 7")).collect()} == {(7, 5), (7, -3)}
+    got = models._with_als_ids(ratings).collect()
+    assert {(r["user_id"], r["movie_id"], r["rating"]) for r in got} == set(rows)
+    assert {r["user"] for r in got} == {r["movie"] for r in got} == {0, 1}
+
+
 def test_model_report(spark, sf001):
     rep = models.model_report(spark, sf001)
     items = {(r.model, r.item) for r in rep.collect()}
