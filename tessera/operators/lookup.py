Unmatched segment links: read and parse the dumps once

Symptom: unmatched_segment_links spent 1,582 JVM CPU seconds per GB of input and parsed every dump line twice.
Evidence: the plan was a union of ids with and without a link number; each branch scanned and parsed the dumps, two stages of 22 s and 18 s of task time over 0.03 GB.
Fix: count segments by link id first, then look all ids up in one join; ids without a number are spread over the tasks and match nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 196 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.21 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 252 -> 270 MB; at 6 GB of input CPU 2381 -> 623 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.24 GB, longest task 53 -> 22 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 574 -> 183 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.21 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 252 -> 270 MB.

@@ -88,13 +88,14 @@ def enrich(segments: DataFrame, snapshot: DataFrame, on_missing: str = "error")
 
 
 def unmatched_links(segments: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Distinct segment link ids with no attribute row, with their segment counts."""
-    seg = segments.select("link_id", link_number().alias("mapid"))
-    counts = seg.groupBy("link_id", "mapid").agg(F.count("*").alias("segments"))
-    keyed = counts.where(F.col("mapid").isNotNull()).join(snapshot.select("mapid"), "mapid", "left_anti")
-    unkeyed = counts.where(F.col("mapid").isNull())
+    """Distinct segment link ids with no attribute row, with their segment counts.
+
+    Segments are read once and counted by link id before the lookup, so each id meets the table once.
+    """
+    counts = segments.groupBy("link_id").agg(F.count("*").alias("segments")).withColumn("mapid", link_number())
+    found = join_attributes(counts, snapshot.select("mapid", F.lit(True).alias("_hit")), ["link_id"])
     numeric = java_trim("link_id").rlike(WHOLE_PATTERN)
-    return keyed.unionByName(unkeyed).select("link_id", "segments", numeric.alias("numeric"))
+    return found.where(F.col("_hit").isNull()).select("link_id", "segments", numeric.alias("numeric"))
 
 
 def speed_profile(enriched: DataFrame) -> DataFrame:

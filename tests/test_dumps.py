@@ -175,6 +175,18 @@ def test_enrich_reads_a_segment_csv(spark, tmp_path):
     assert {(r["segment_id"], r["speedlimit"]) for r in got.collect()} == {(1, "50"), (2, None)}
 
 
-def test_enrichment_scans_segments_once(spark, odd):
-    plan = dumps.segment_speed_coverage(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize("job", [dumps.segment_speed_coverage, dumps.unmatched_segment_links])
+def test_lookups_scan_segments_once(spark, odd, job):
+    plan = job(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("line#") and plan.count("Join LeftOuter") == 1 and "Union" not in plan
+
+
+def test_unmatched_links_count_every_row(spark):
+    # Made-up link ids for the test: missing, empty, padded, repeated and too large for a number.
+    ids = [None, None, "", "", "x", "x", " 7", "7", "+7", "8", "8 ", "8 ", "9" * 30]
+    segments = spark.createDataFrame([(i,) for i in ids], "link_id string")
+    snap = lookup.attribute_snapshot(spark.createDataFrame([(7, None, None), (7, "50", "a"), (None, "1", "b")],
+                                                           "mapid long, speedlimit string, roadname string"))
+    got = {r["link_id"]: (r["segments"], r["numeric"]) for r in lookup.unmatched_links(segments, snap).collect()}
+    assert got == {None: (2, None), "": (2, False), "x": (2, False), "8": (1, True), "8 ": (2, True), "9" * 30: (1, True)}
+    assert lookup.unmatched_links(segments.where("false"), snap).count() == 0
