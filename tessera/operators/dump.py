Dump parser: check each statement with one pattern

Symptom: most of the CPU time of unmatched_segment_links went into deciding whether a dump line is a valid statement.
Evidence: the filter trimmed each line, cut out its value list and replaced and counted its tuples again for every condition; in a local trial it took 16 us of the 30 us that a line cost.
Fix: match the whole line once against a pattern of nothing but tuples; only statements with very long numbers have these tried one by one. All jobs that parse dumps use it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 196 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.21 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 252 -> 270 MB; at 6 GB of input CPU 2381 -> 623 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.24 GB, longest task 53 -> 22 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 574 -> 183 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.21 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 252 -> 270 MB.

@@ -23,15 +23,29 @@ _INT = r"[+-]?[0-9]++"
 _NUM = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?+"
 _STR = r"'([^'\\]*+(?:(?:\\.|'')[^'\\]*+)*+)'"
 _S = r"\s*+"
-# One eight-field tuple: (segment_id,'link_id',vtx_1,vty_1,vtx_2,vty_2,mesh1,mesh2).
-TUPLE_PATTERN = (
-    r"(?s)\(" + _S + f"({_INT})" + _S + "," + _S + _STR
-    + "".join(_S + "," + _S + f"({_NUM})" for _ in range(4))
-    + "".join(_S + "," + _S + f"({_INT})" for _ in range(2))
-    + _S + r"\)"
-)
+
+
+def _tuple_pattern(whole: str) -> str:
+    """One eight-field tuple: (segment_id,'link_id',vtx_1,vty_1,vtx_2,vty_2,mesh1,mesh2)."""
+    return (
+        r"(?s)\(" + _S + f"({whole})" + _S + "," + _S + _STR
+        + "".join(_S + "," + _S + f"({_NUM})" for _ in range(4))
+        + "".join(_S + "," + _S + f"({whole})" for _ in range(2))
+        + _S + r"\)"
+    )
+
+
+def _statement_pattern(whole: str) -> str:
+    """A whole line with one statement of the segment table, whose values are nothing but tuples."""
+    one = _tuple_pattern(whole)
+    return rf"^[\x00-\x20]*+{VERTEX_PREFIX}{_S}{one}(?:{_S},{_S}{one})*+{_S};[\x00-\x20]*+\z"
+
+
+TUPLE_PATTERN = _tuple_pattern(_INT)
 # The whole numbers of a tuple by their group in the pattern.
 _INT_GROUPS = (1, 7, 8)
+# Whole numbers of up to 18 digits always fit 64 bits.
+_SHORT_INT = r"[+-]?[0-9]{1,18}+"
 
 PAIR_SUFFIX = r"_[ab]\.sql$"
 
@@ -69,24 +83,16 @@ def _unquote(raw: Column) -> Column:
 
 
 def classify_vertex_lines(lines: DataFrame) -> DataFrame:
-    """Tag segment-table statements: ``_is_vertex`` and whether the value list parses."""
-    t = java_trim("line")
-    body = F.regexp_extract(t, r"(?s)^INSERT INTO `vertexdata` VALUES(.*);\z", 1)
-    is_vertex = t.startswith(VERTEX_PREFIX)
-    # With each tuple replaced by x and blanks removed, a value list reads x,x,... and has no other x.
-    outline = F.regexp_replace(F.regexp_replace(body, TUPLE_PATTERN, "x"), r"\s+", "")
-    only_tuples = outline.rlike(r"^x(?:,x)*+\z") & (
-        F.length(outline) == 2 * F.regexp_count(body, F.lit(TUPLE_PATTERN)) - 1
-    )
-    # Only a run of 19 digits or more can exceed a 64-bit number.
-    fits = ~body.rlike("[0-9]{19}")
-    whole = F.lit(True)
+    """Tag segment-table statements: ``_is_vertex`` and whether all their values parse."""
+    is_vertex = java_trim("line").startswith(VERTEX_PREFIX)
+    # Almost every statement passes the first pattern; only others have their numbers tried one by one.
+    fits = F.col("line").rlike(_statement_pattern(_INT))
     for group in _INT_GROUPS:
-        whole = whole & F.forall(
-            F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), F.lit(group)), lambda n: n.try_cast("long").isNotNull()
+        fits = fits & F.forall(
+            F.regexp_extract_all("line", F.lit(TUPLE_PATTERN), F.lit(group)), lambda n: n.try_cast("long").isNotNull()
         )
-    ok = is_vertex & t.endswith(";") & only_tuples & (fits | whole)
-    return lines.select("*", is_vertex.alias("_is_vertex"), ok.alias("_parses"), body.alias("_body"))
+    parses = F.col("line").rlike(_statement_pattern(_SHORT_INT)) | fits
+    return lines.select("*", is_vertex.alias("_is_vertex"), parses.alias("_parses"))
 
 
 def parse_segments(lines: DataFrame, keep_tuple_no: bool = False) -> DataFrame:
@@ -94,7 +100,7 @@ def parse_segments(lines: DataFrame, keep_tuple_no: bool = False) -> DataFrame:
     tagged = classify_vertex_lines(lines).where("_parses")
     tuples = tagged.select(
         "file", "line_no",
-        F.posexplode(F.regexp_extract_all("_body", F.lit(TUPLE_PATTERN), 0)).alias("tuple_no", "_t"),
+        F.posexplode(F.regexp_extract_all("line", F.lit(TUPLE_PATTERN), 0)).alias("tuple_no", "_t"),
     )
     # Each tuple already matched the full pattern, so its layout is known: the
     # quoted link id is the only quoted text, and with it, blanks and brackets

@@ -190,3 +190,25 @@ def test_unmatched_links_count_every_row(spark):
     got = {r["link_id"]: (r["segments"], r["numeric"]) for r in lookup.unmatched_links(segments, snap).collect()}
     assert got == {None: (2, None), "": (2, False), "x": (2, False), "8": (1, True), "8 ": (2, True), "9" * 30: (1, True)}
     assert lookup.unmatched_links(segments.where("false"), snap).count() == 0
+
+
+def test_statements_are_checked_in_one_pass(spark):
+    """A statement isn't cut up once for each of its checks."""
+    # Made-up statements for the test: numbers at the limits of 64 bits, blanks in odd places, and text that is no tuple.
+    good = "(1,'7',126.5,37.5,126.6,37.6,1,2)"
+    lines = {
+        _insert(good.replace("(1,", "(9223372036854775807,")): 1,
+        _insert(good.replace("(1,", "(9223372036854775808,")): None,
+        _insert(good.replace("(1,", "(-0000000000000000000000012,")): 1,
+        _insert(good.replace("'7'", "'" + "7" * 40 + "'")): 1,
+        _insert(f" \n{good} ", f"\t{good}\r").replace(";", " ; \x00\n"): 2,
+        _insert(good) + ";": None, _insert(good)[:-1]: None, _insert(good).replace(";", "\x00;"): None,
+        _insert(good + good): None, _insert(good, ""): None, _insert("x" + good): None, _insert("x"): None, _insert(): None,
+    }
+    rows = spark.createDataFrame([("f", k, line) for k, line in enumerate([*lines, None, ""])], "file string, line_no long, line string")
+    parsed = dump.parse_segments(rows)
+    found = {r["line_no"]: r["count"] for r in parsed.groupBy("line_no").count().collect()}
+    assert found == {k: n for k, n in enumerate(lines.values()) if n}
+    assert {r["line_no"] for r in dump.quarantine(rows).collect()} == {k for k, n in enumerate(lines.values()) if not n}
+    plan = parsed.select("link_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace(line" not in plan
