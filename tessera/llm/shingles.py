Shingles: sort hashes instead of np.unique

Symptom: op7_benchmark_items used 175 Python CPU seconds per GB of documents, nearly all of its CPU time.
Evidence: in a local trial a document took about 700 us; np.unique alone took 136 us for the 500 hashes of a text, a sort and a comparison of neighbours 23 us. Finding the ends of words took 77 us on small integers and 52 us on booleans.
Fix: drop repeated hashes after a plain sort, and find word ends on booleans. All hashes and their order stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 188 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 1531 -> 798 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 160 -> 160 MB; with hot keys, at 0.6 GB of input CPU 147 -> 136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -48,9 +48,9 @@ UP, DOWN = _Powers(_BASE), _Powers(_INVERSE)
 
 
 def _piece_words(data: np.ndarray) -> np.ndarray:
-    blank = np.ones(len(data) + 2, np.int8)
+    blank = np.ones(len(data) + 2, bool)
     blank[1:-1] = _BLANK[data]
-    edges = np.flatnonzero(np.diff(blank))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[0::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * UP.first(len(data)), out=sums[1:])
@@ -70,6 +70,14 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order. For the hundreds that a text has, ``np.unique`` takes several times as long."""
+    ordered = np.sort(hashes)
+    first = np.ones(len(ordered), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[first]
+
+
 def shingle_hashes(text: str | None) -> np.ndarray:
     """The distinct shingles of a text in ascending order of their hashes.
 
@@ -83,4 +91,4 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     total = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
         total += words[k:len(words) - width + 1 + k] * _PLACE[k]
-    return np.unique(mix(total))
+    return _distinct(mix(total))

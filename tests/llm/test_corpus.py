@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from tessera.llm import contamination, lines, mixing, near, repeats
+from tessera.llm import contamination, lines, mixing, near, repeats, shingles
 
 LONG = "this line is long enough to be counted among shared ones"
 
@@ -90,6 +91,19 @@ def test_contained_items(spark):
     assert got == {(0, 7): 1.0, (1, 7): round(32 / 36, 3), (5, 9): 1.0}
 
 
+def test_shingles_are_distinct_and_sorted():
+    rng = random.Random(12)
+    blanks = [" ", "\n", "\t \x0b", "\r\f"]
+    texts = ["".join(w + rng.choice(blanks) for w in rng.choices(["a", "B", "é\xa0x", "it's", "\x00"], k=n)) for n in (1, 4, 5, 6, 300, 3000)]
+    for text in [None, "", " \n ", "a " * 50, " lead", *texts]:
+        words = [w for w in "".join(" " if c in " \t\n\x0b\f\r" else c.lower() for c in text or "").split(" ") if w]
+        width = min(5, len(words))
+        distinct = {tuple(words[k:k + width]) for k in range(len(words) - width + 1)} if words else set()
+        found = shingles.shingle_hashes(text)
+        assert found.dtype == np.uint64 and len(found) == len(distinct)
+        assert (found[1:] > found[:-1]).all()
+
+
 def test_repeated_strings(spark):
     shared = " ".join(_words(60, 6))
     texts = [f"a {shared} b", f"c{shared[7:]}é", "ab" * 300, None, "", shared[:99], "x" * 99]
