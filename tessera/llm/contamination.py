Benchmark items: hand on matches of many documents at once

Symptom: op7_benchmark_items used 112 Python CPU seconds per GB of documents.
Evidence: every document with a match made a table of its own, most with a few rows; in a local trial building one took 262 us, about as long as hashing a document.
Fix: collect the matches of a batch and hand them on in tables of about 65,000 rows, so memory stays bounded when most documents match. The position in the filter is a bit mask instead of a remainder.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 188 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 1531 -> 798 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 160 -> 160 MB; with hot keys, at 0.6 GB of input CPU 147 -> 136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tessera.llm.shingles import shingle_hashes
 from tessera.session import read_table, run_dir
 
-#: Positions in the filter that documents are read through: 2 MB, however many items there are.
+#: Positions in the filter that documents are read through: 2 MB, however many items there are. A power of two.
 FILTER_BITS = 1 << 24
+#: Matches that a task collects before it hands them on. A table for each document would take longer than its search.
+MATCHES = 1 << 16
 
 
 def sketch_size(n: int, containment: float) -> int:
@@ -58,15 +60,27 @@ def _filter_of(shingles: DataFrame) -> np.ndarray:
     return packed
 
 
+def _matches(docs: list[int], hits: list[np.ndarray]) -> pd.DataFrame:
+    return pd.DataFrame({"doc_id": np.repeat(docs, [len(h) for h in hits]), "shingle": np.concatenate(hits)})
+
+
 def _shingles_in(bits: np.ndarray):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            docs, hits, rows = [], [], 0
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = shingle_hashes(text).view(np.int64)
-                at = np.mod(found, FILTER_BITS)
+                at = found & (FILTER_BITS - 1)
                 hit = found[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0]
                 if len(hit):
-                    yield pd.DataFrame({"doc_id": doc, "shingle": hit})
+                    docs.append(doc)
+                    hits.append(hit)
+                    rows += len(hit)
+                if rows >= MATCHES:
+                    yield _matches(docs, hits)
+                    docs, hits, rows = [], [], 0
+            if rows:
+                yield _matches(docs, hits)
 
     return search
 

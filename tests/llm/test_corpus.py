@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -104,6 +105,21 @@ def test_shingles_are_distinct_and_sorted():
         assert (found[1:] > found[:-1]).all()
 
 
+def test_matches_come_in_few_tables(monkeypatch):
+    texts = [" ".join(_words(20, k)) for k in range(50)] + [None, "", "word"]
+    batch = pd.DataFrame({"doc_id": range(7, 7 + len(texts)), "text": texts})
+    expected = [(doc, h) for doc, text in zip(batch["doc_id"], texts, strict=True) for h in shingles.shingle_hashes(text).view(np.int64)]
+    everything = np.full(contamination.FILTER_BITS // 8, 255, np.uint8)
+    search = contamination._shingles_in(everything)
+    for limit, tables in ((1 << 16, 2), (400, 4)):
+        monkeypatch.setattr(contamination, "MATCHES", limit, raising=False)
+        found = list(search(iter([batch, batch[:0], batch[50:52], batch[:1]])))
+        assert len(found) == tables
+        rows = [tuple(r) for table in found for r in table.itertuples(index=False)]
+        assert rows == expected + expected[:16]
+    assert list(contamination._shingles_in(everything * 0)(iter([batch]))) == []
+
+
 def test_repeated_strings(spark):
     shared = " ".join(_words(60, 6))
     texts = [f"a {shared} b", f"c{shared[7:]}é", "ab" * 300, None, "", shared[:99], "x" * 99]
